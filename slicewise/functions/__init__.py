@@ -8,7 +8,7 @@ from slicewise.functions.delivery import (
     line_price,
     pickup_time_value,
 )
-from slicewise.functions.numeric import ratio_or_null, round_ratio_half_up, to_micros
+from slicewise.functions.numeric import div_trunc, ratio_or_null, round_ratio_half_up, to_micros
 from slicewise.functions.text import (
     blank_missing,
     distinct_id_list,
@@ -22,6 +22,7 @@ from slicewise.functions.timeutil import day_of, minutes_between
 __all__ = [
     "blank_missing",
     "day_of",
+    "div_trunc",
     "distance_value",
     "distinct_id_list",
     "duration_value",

@@ -46,3 +46,14 @@ def round_ratio_half_up(num: Column, den: Column, places: int = 2) -> Column:
 def ratio_or_null(num: Column, den: Column) -> Column:
     """``num / den`` as DOUBLE, NULL when ``den`` is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def div_trunc(num: Column, den: Column) -> Column:
+    """Integer division truncated toward zero, exact for any BIGINT operands (BIGINT result).
+
+    The remainder (which takes the sign of ``num``) is removed before dividing,
+    so the division is exact. NULL when ``den`` is 0.
+    """
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    return F.when(d != 0, ((n - n % d) / d).cast("bigint"))

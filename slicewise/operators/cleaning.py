@@ -211,5 +211,5 @@ FROM ({CLEAN_ORDER_LINES_SQL}) c
 def id_list_sql(col: str) -> str:
     return (
         f"list_filter(list_transform(list_filter(list_transform(string_split(coalesce({col}, ''), ','), "
-        f"t -> trim(t)), t -> regexp_full_match(t, '[0-9]+')), t -> TRY_CAST(t AS BIGINT)), i -> i IS NOT NULL)"
+        f"lambda t: trim(t)), lambda t: regexp_full_match(t, '[0-9]+')), lambda t: TRY_CAST(t AS BIGINT)), lambda i: i IS NOT NULL)"
     )

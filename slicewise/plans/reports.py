@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.operators import loyalty
+from slicewise.operators import deliveries, loyalty, orders, pricing
 from slicewise.sources.tables import RawTables
 
 
@@ -83,3 +83,145 @@ def monthly_member_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_loyalty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return loyalty.customer_loyalty_profile(t.purchases, t.members, t.menu)
+
+
+# --- order metrics --------------------------------------------------------
+
+def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.items_ordered(RawTables(spark, data_dir).customer_orders)
+
+
+def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.unique_orders(RawTables(spark, data_dir).customer_orders)
+
+
+def successful_orders_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.successful_orders_by_runner(RawTables(spark, data_dir).runner_orders)
+
+
+def items_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return orders.items_by_type(t.customer_orders, t.pizza_names)
+
+
+def customer_item_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_item_mix(RawTables(spark, data_dir).customer_orders)
+
+
+def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.largest_orders(RawTables(spark, data_dir).customer_orders)
+
+
+def customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_change_counts(RawTables(spark, data_dir).customer_orders)
+
+
+def items_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.items_with_both_changes(RawTables(spark, data_dir).customer_orders)
+
+
+def items_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.items_by_hour(RawTables(spark, data_dir).customer_orders)
+
+
+def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.orders_by_weekday(RawTables(spark, data_dir).customer_orders)
+
+
+def delivered_items_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return orders.delivered_items_by_type(t.customer_orders, t.runner_orders, t.pizza_names)
+
+
+def delivered_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return orders.delivered_change_counts(t.customer_orders, t.runner_orders)
+
+
+def daily_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return orders.daily_operations_summary(t.customer_orders, t.runner_orders)
+
+
+def pizza_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return orders.pizza_customer_profile(t.customer_orders, t.runner_orders, t.runner_ratings)
+
+
+# --- runner and delivery performance ---------------------------------------
+
+def runner_signups_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.runner_signups_by_week(RawTables(spark, data_dir).runners)
+
+
+def runner_signups_calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.runner_signups_calendar_weeks(RawTables(spark, data_dir).runners)
+
+
+def avg_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return deliveries.avg_pickup_minutes(t.customer_orders, t.runner_orders)
+
+
+def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return deliveries.prep_time_by_order_size(t.customer_orders, t.runner_orders)
+
+
+def avg_distance_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return deliveries.avg_distance_by_customer(t.customer_orders, t.runner_orders)
+
+
+def avg_distance_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return deliveries.avg_distance_per_order(t.customer_orders, t.runner_orders)
+
+
+def delivery_time_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_time_spread(RawTables(spark, data_dir).runner_orders)
+
+
+def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_speed(RawTables(spark, data_dir).runner_orders)
+
+
+def runner_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.runner_success_rate(RawTables(spark, data_dir).runner_orders)
+
+
+def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return deliveries.runner_scorecard(t.runners, t.customer_orders, t.runner_orders, t.runner_ratings)
+
+
+# --- pricing and ratings ----------------------------------------------------
+
+def revenue_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return pricing.revenue_by_runner(t.customer_orders, t.runner_orders)
+
+
+def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return pricing.revenue_with_extras(t.customer_orders, t.runner_orders)
+
+
+def revenue_per_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return pricing.revenue_per_extra(t.customer_orders, t.runner_orders)
+
+
+def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return pricing.total_revenue(t.customer_orders, t.runner_orders)
+
+
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return pricing.net_revenue(t.customer_orders, t.runner_orders)
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return pricing.delivery_report(t.customer_orders, t.runner_orders, t.runner_ratings)
