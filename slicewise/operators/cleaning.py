@@ -147,7 +147,9 @@ def number_order_lines(lines: DataFrame) -> DataFrame:
         "order_id",
         "customer_id",
         "pizza_id",
-        F.explode(F.sequence(F.col("_end") - F.col("_n") + 1, F.col("_end"))).cast("int").alias("pizza_num"),
+        F.explode(
+            F.sequence((F.col("_end") - F.col("_n") + 1).cast("int"), F.col("_end").cast("int"))
+        ).alias("pizza_num"),
         "exclusions",
         "extras",
         "order_time",

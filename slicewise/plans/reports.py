@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.operators import deliveries, loyalty, orders, pricing
+from slicewise.operators import cleaning, deliveries, ingredients, loyalty, orders, pricing
 from slicewise.sources.tables import RawTables
 
 
@@ -225,3 +225,92 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return pricing.delivery_report(t.customer_orders, t.runner_orders, t.runner_ratings)
+
+
+# --- ingredients --------------------------------------------------------------
+
+def numbered_lines(t: RawTables) -> DataFrame:
+    """Cleaned order lines numbered within each order."""
+    return cleaning.number_order_lines(cleaning.clean_order_lines(t.customer_orders))
+
+
+def recipe_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.recipe_ingredients(t.pizza_recipes, t.pizza_toppings)
+
+
+def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.standard_ingredients(ingredients.recipe_ingredients(t.pizza_recipes, t.pizza_toppings))
+
+
+def line_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.line_exclusions(numbered_lines(t), t.pizza_toppings)
+
+
+def line_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.line_extras(numbered_lines(t), t.pizza_toppings)
+
+
+def line_exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.line_exclusion_list(numbered_lines(t), t.pizza_toppings)
+
+
+def line_extra_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.line_extra_list(numbered_lines(t), t.pizza_toppings)
+
+
+def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.order_line_labels(numbered_lines(t), t.pizza_toppings, t.pizza_names)
+
+
+def merged_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.merged_order_line_labels(numbered_lines(t), t.pizza_toppings, t.pizza_names)
+
+
+def order_line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.order_line_ingredients(numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names)
+
+
+def order_line_ingredients_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.order_line_ingredients_applied(
+        numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names
+    )
+
+
+def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.ingredient_usage(cleaning.clean_order_lines(t.customer_orders), t.pizza_recipes, t.pizza_toppings)
+
+
+def ingredient_usage_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    delivered = cleaning.delivered_order_ids(cleaning.clean_deliveries(t.runner_orders))
+    return ingredients.ingredient_usage_applied(
+        cleaning.clean_order_lines(t.customer_orders), delivered, t.pizza_recipes, t.pizza_toppings
+    )
+
+
+def topping_demand_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.topping_demand_by_day(
+        cleaning.clean_order_lines(t.customer_orders), t.pizza_recipes, t.pizza_toppings
+    )
+
+
+def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.top_extra(t.customer_orders, t.pizza_toppings)
+
+
+def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return ingredients.top_exclusion(t.customer_orders, t.pizza_toppings)
