@@ -164,7 +164,17 @@ def missing_sql(col: str) -> str:
     return f"({col} IS NULL OR lower(trim({col})) IN ('', 'null'))"
 
 
-def _number_sql(col: str, unit: str) -> str:
+def pickup_sql(col: str) -> str:
+    """DuckDB expression: parsed pickup time, the sentinel when missing, NULL when unparseable."""
+    return (
+        f"CASE WHEN {missing_sql(col)} THEN TIMESTAMP '1900-01-01 00:00:00' "
+        f"WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN TRY_CAST(trim({col}) AS TIMESTAMP) END"
+    )
+
+
+def number_sql(col: str, unit: str) -> str:
+    """DuckDB expression: number left after removing the unit, 0.0 when missing, NULL when unparseable."""
     stripped = f"trim(regexp_replace(trim({col}), '{unit}', ''))"
     return (
         f"CASE WHEN {missing_sql(col)} THEN CAST(0.0 AS DOUBLE) "
@@ -173,6 +183,9 @@ def _number_sql(col: str, unit: str) -> str:
     )
 
 
+DISTANCE_UNIT_SQL = '(?i)[ ]*km$'
+DURATION_UNIT_SQL = '(?i)[ ]*(minutes|minute|mins)$'
+
 # Reference SQL (DuckDB) of the cleaned order lines.
 CLEAN_ORDER_LINES_SQL = f"""
 SELECT order_id, customer_id, pizza_id,
@@ -185,11 +198,9 @@ FROM customer_orders
 # Reference SQL (DuckDB) of every raw delivery parsed, NULL where unparseable.
 PARSED_DELIVERIES_SQL = f"""
 SELECT order_id, runner_id,
-       CASE WHEN {missing_sql('pickup_time')} THEN TIMESTAMP '1900-01-01 00:00:00'
-            WHEN regexp_full_match(trim(pickup_time), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-            THEN TRY_CAST(trim(pickup_time) AS TIMESTAMP) END AS pickup_time,
-       {_number_sql('distance', '(?i)[ ]*km$')} AS distance,
-       {_number_sql('duration', '(?i)[ ]*(minutes|minute|mins)$')} AS duration,
+       {pickup_sql('pickup_time')} AS pickup_time,
+       {number_sql('distance', DISTANCE_UNIT_SQL)} AS distance,
+       {number_sql('duration', DURATION_UNIT_SQL)} AS duration,
        CASE WHEN {missing_sql('cancellation')} THEN '' ELSE cancellation END AS cancellation
 FROM runner_orders
 """

@@ -35,7 +35,8 @@ def _prices(menu: DataFrame) -> DataFrame:
     return bounded_broadcast(menu.select("product_id", "product_name", "price"))
 
 
-def _points(price: Column, product_id: Column, rate: int, bonus_ids: Sequence[int], multiplier: int) -> Column:
+def purchase_points(price: Column, product_id: Column, rate: int, bonus_ids: Sequence[int], multiplier: int) -> Column:
+    """Points of one purchase: price x ``rate``, times ``multiplier`` for the bonus products."""
     base = price.cast("bigint") * F.lit(rate)
     if not bonus_ids:
         return base
@@ -158,7 +159,7 @@ def loyalty_points(
     multiplier: int = 2,
 ) -> DataFrame:
     """Points per customer: price x ``rate``, times ``multiplier`` for the bonus dishes."""
-    pts = _points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
+    pts = purchase_points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
     return (
         purchases.join(_prices(menu), "product_id")
         .groupBy("customer_id")
@@ -180,7 +181,7 @@ def loyalty_points_with_promo(
     Both ends are inclusive, so the default promotion spans eight days; the
     bonus-dish multiplier does not stack on it. Non-members earn the base rate.
     """
-    base = _points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
+    base = purchase_points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
     promo = F.col("join_date").isNotNull() & F.col("order_date").between(
         F.col("join_date"), F.date_add("join_date", promo_days)
     )
@@ -208,7 +209,7 @@ def member_points_at_cutoff(
     The promotion covers the join date and the following ``promo_days - 1``
     days. Purchases after ``as_of`` earn nothing; non-members are absent.
     """
-    base = _points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
+    base = purchase_points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
     promo = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
     pts = F.when(promo, F.col("price").cast("bigint") * F.lit(rate * multiplier)).otherwise(base)
     return (
@@ -283,7 +284,7 @@ def customer_loyalty_profile(
     the join with members and the final aggregation see at most one row per
     customer-day even for the busiest card.
     """
-    pts = _points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
+    pts = purchase_points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
     daily = (
         purchases.join(_prices(menu), "product_id", "left")
         .groupBy("customer_id", "order_date")

@@ -21,7 +21,7 @@ from slicewise.functions.delivery import is_cancelled, line_price
 from slicewise.functions.numeric import MICRO, round_ratio_half_up, to_micros
 from slicewise.functions.text import blank_missing, is_missing, list_tokens
 from slicewise.functions.timeutil import minutes_between
-from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, distinct_deliveries, missing_sql
+from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, clean_deliveries, distinct_deliveries, missing_sql
 
 
 def _uncancelled(runner_orders: DataFrame) -> DataFrame:
@@ -139,7 +139,13 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame, runner
     when the distance is 0 or the order has no lines; speed (km/h, 2 places)
     is NULL when the duration is 0.
     """
-    d = _uncancelled(runner_orders)
+    return report_from_clean(customer_orders, clean_deliveries(runner_orders), runner_ratings)
+
+
+def report_from_clean(lines: DataFrame, deliveries: DataFrame, runner_ratings: DataFrame) -> DataFrame:
+    """:func:`delivery_report` from order lines and already cleaned deliveries."""
+    customer_orders = lines
+    d = deliveries.distinct().filter(~is_cancelled("cancellation"))
     ratings = runner_ratings.select("order_id", "rating", "review").distinct()
     groups = customer_orders.groupBy("order_id", "customer_id", "order_time").agg(
         F.count(F.lit(1)).alias("pizza_count")

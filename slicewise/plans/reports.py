@@ -2,15 +2,35 @@
 
 ``data_dir`` is a folder holding one ``<table>.parquet`` per raw table. These
 functions only wire the raw tables (read with explicit schemas) into the
-operators; all the logic lives in :mod:`slicewise.operators`.
+operators and jobs; all the logic lives in :mod:`slicewise.operators`,
+:mod:`slicewise.plans.jobs` and :mod:`slicewise.streaming.jobs`.
+
+Jobs that write tables put them in the session's table store
+(:func:`slicewise.sources.store.store_root`); streaming jobs keep one
+checkpoint per source folder there, so running one again resumes where it
+stopped instead of reading everything twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.operators import cleaning, deliveries, ingredients, loyalty, orders, pricing
-from slicewise.sources.tables import RawTables
+from slicewise.operators import (
+    approx,
+    cleaning,
+    deliveries,
+    ingredients,
+    loyalty,
+    orders,
+    pricing,
+    quality,
+    trends,
+)
+from slicewise.plans import jobs
+from slicewise.sources.schemas import CLEAN_DELIVERIES_SCHEMA, CLEAN_ORDER_LINES_SCHEMA
+from slicewise.sources.store import read_merged, source_tag, table_location
+from slicewise.sources.tables import RawTables, read_raw_stream
+from slicewise.streaming import jobs as streams
 
 
 # --- restaurant loyalty -----------------------------------------------------
@@ -229,7 +249,7 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ingredients --------------------------------------------------------------
 
-def numbered_lines(t: RawTables) -> DataFrame:
+def _numbered_lines(t: RawTables) -> DataFrame:
     """Cleaned order lines numbered within each order."""
     return cleaning.number_order_lines(cleaning.clean_order_lines(t.customer_orders))
 
@@ -246,43 +266,43 @@ def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.line_exclusions(numbered_lines(t), t.pizza_toppings)
+    return ingredients.line_exclusions(_numbered_lines(t), t.pizza_toppings)
 
 
 def line_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.line_extras(numbered_lines(t), t.pizza_toppings)
+    return ingredients.line_extras(_numbered_lines(t), t.pizza_toppings)
 
 
 def line_exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.line_exclusion_list(numbered_lines(t), t.pizza_toppings)
+    return ingredients.line_exclusion_list(_numbered_lines(t), t.pizza_toppings)
 
 
 def line_extra_list(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.line_extra_list(numbered_lines(t), t.pizza_toppings)
+    return ingredients.line_extra_list(_numbered_lines(t), t.pizza_toppings)
 
 
 def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.order_line_labels(numbered_lines(t), t.pizza_toppings, t.pizza_names)
+    return ingredients.order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names)
 
 
 def merged_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.merged_order_line_labels(numbered_lines(t), t.pizza_toppings, t.pizza_names)
+    return ingredients.merged_order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names)
 
 
 def order_line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.order_line_ingredients(numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names)
+    return ingredients.order_line_ingredients(_numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names)
 
 
 def order_line_ingredients_applied(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return ingredients.order_line_ingredients_applied(
-        numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names
+        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names
     )
 
 
@@ -314,3 +334,164 @@ def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return ingredients.top_exclusion(t.customer_orders, t.pizza_toppings)
+
+
+# --- data quality, approximations and trend models ---------------------------
+
+def order_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return quality.order_data_quality_report(t.customer_orders, t.runner_orders)
+
+
+def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_unique_customers(RawTables(spark, data_dir).customer_orders)
+
+
+def approx_unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unique_orders(RawTables(spark, data_dir).customer_orders)
+
+
+def approx_delivery_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_delivery_duration_quantiles(RawTables(spark, data_dir).runner_orders)
+
+
+def approx_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_accounts(RawTables(spark, data_dir).customer_orders)
+
+
+def prep_time_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return trends.prep_time_trend_model(t.customer_orders, t.runner_orders)
+
+
+def speed_distance_trend_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.speed_distance_trend_by_runner(RawTables(spark, data_dir).runner_orders)
+
+
+# --- jobs that write tables (into the session's table store) -----------------
+
+def purchase_member_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the flagged purchases as CSV for staff and returns the rows as written."""
+    t = RawTables(spark, data_dir)
+    return jobs.publish_browsable(
+        spark,
+        loyalty.purchase_member_flag(t.purchases, t.members, t.menu),
+        table_location(spark, "browse", "purchase_member_flag"),
+        "customer_id STRING, order_date DATE, product_name STRING, price INT, member STRING",
+    )
+
+
+def member_purchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the ranked purchases as CSV for staff and returns the rows as written."""
+    t = RawTables(spark, data_dir)
+    return jobs.publish_browsable(
+        spark,
+        loyalty.member_purchase_rank(t.purchases, t.members, t.menu),
+        table_location(spark, "browse", "member_purchase_rank"),
+        "customer_id STRING, order_date DATE, product_name STRING, price INT, member STRING, ranking INT",
+    )
+
+
+def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return jobs.write_clean_order_lines(spark, t.customer_orders, table_location(spark, "clean_order_lines"))
+
+
+def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return jobs.write_clean_deliveries(
+        spark,
+        t.runner_orders,
+        table_location(spark, "clean_deliveries"),
+        table_location(spark, "delivery_quarantine"),
+    )
+
+
+def build_ingredient_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return jobs.build_ingredient_staging(
+        spark, t.customer_orders, t.pizza_recipes, t.pizza_toppings, table_location(spark, "staging")
+    )
+
+
+def load_runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return jobs.load_runner_ratings(spark, t.runner_ratings, table_location(spark, "runner_ratings"))
+
+
+def upsert_all_toppings_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return jobs.upsert_catalog_item(
+        spark,
+        t.pizza_names,
+        t.pizza_recipes,
+        table_location(spark, "catalog", "pizza_names"),
+        table_location(spark, "catalog", "pizza_recipes"),
+    )
+
+
+def delivery_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return jobs.delivery_report_refresh(
+        spark, t.customer_orders, t.runner_orders, t.runner_ratings, table_location(spark, "nightly")
+    )
+
+
+# --- streaming jobs, run until caught up with the data folder -------------------
+
+def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    return table_location(spark, "streams", name, source_tag(data_dir))
+
+
+def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "clean_order_lines", data_dir)
+    q = streams.stream_clean_order_lines(
+        read_raw_stream(spark, data_dir, "customer_orders"), f"{base}/table", f"{base}/checkpoint"
+    )
+    streams.run_to_end(q)
+    return spark.read.schema(CLEAN_ORDER_LINES_SCHEMA).parquet(f"{base}/table")
+
+
+def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "clean_deliveries", data_dir)
+    qs = streams.stream_clean_deliveries(
+        read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
+    )
+    streams.run_to_end(*qs)
+    return spark.read.schema(CLEAN_DELIVERIES_SCHEMA).parquet(f"{base}/table")
+
+
+def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "merge_delivery_updates", data_dir)
+    qs = streams.merge_delivery_updates(
+        read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
+    )
+    streams.run_to_end(*qs)
+    return read_merged(spark, f"{base}/table").select(*cleaning.DELIVERY_COLUMNS)
+
+
+def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "loyalty_points", data_dir)
+    q = streams.stream_loyalty_points(
+        read_raw_stream(spark, data_dir, "purchases"), RawTables(spark, data_dir).menu, f"{base}/table", f"{base}/checkpoint"
+    )
+    streams.run_to_end(q)
+    return read_merged(spark, f"{base}/table").select("customer_id", "total_points")
+
+
+def stream_runner_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "runner_delivery_totals", data_dir)
+    qs = streams.stream_runner_delivery_totals(
+        read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
+    )
+    streams.run_to_end(*qs)
+    return read_merged(spark, f"{base}/table").select("runner_id", "assigned_orders", "delivered_orders", "total_km")
+
+
+def stream_hourly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _stream_dir(spark, "hourly_order_counts", data_dir)
+    q = streams.stream_hourly_order_counts(
+        read_raw_stream(spark, data_dir, "customer_orders"), f"{base}/table", f"{base}/checkpoint"
+    )
+    streams.run_to_end(q)
+    return streams.read_hourly_order_counts(spark, f"{base}/table")
