@@ -19,6 +19,8 @@ from slicewise.sources.schemas import CLEAN_DELIVERIES_SCHEMA, CLEAN_ORDER_LINES
 from slicewise.sources.store import cut_lineage, read_table, replace_table
 
 RATINGS_SCHEMA = RAW_SCHEMAS["runner_ratings"]
+# How browsable CSV files spell NULL.
+NULL_MARKER = "\\N"
 
 
 def write_clean_order_lines(spark: SparkSession, customer_orders: DataFrame, path: str) -> DataFrame:
@@ -122,12 +124,14 @@ def publish_browsable(spark: SparkSession, df: DataFrame, path: str, schema: str
     """Write ``df`` as CSV with a header at ``path`` (replacing it) for spreadsheet users,
     and return the rows read back with ``schema``.
 
-    Blanks around values are kept exactly, and NULL and '' stay distinct.
+    Blanks around values are kept exactly. NULL is written as ``\\N`` (the
+    usual marker of bulk loaders) so that it stays distinct from ''.
     """
     options = {
         "header": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "nullValue": NULL_MARKER,
     }
     df.write.mode("overwrite").options(**options).csv(path)
     return spark.read.schema(schema).options(**options).csv(path)

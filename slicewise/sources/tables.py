@@ -25,15 +25,19 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
-def read_raw_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_raw_stream(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streaming read of raw table ``name``.
 
-    The file source watches ``data_dir`` and picks up every new file whose
-    name matches ``<name>.parquet``; new data for a table therefore arrives as
-    new files in that folder (or in a folder of its own, when ``data_dir`` is
-    dedicated to the table and holds part files).
+    When ``<data_dir>/<name>.parquet`` is a folder, every new part file in it
+    is picked up; otherwise the source watches ``data_dir`` for files named
+    ``<name>.parquet``. ``max_files_per_trigger`` caps the files per
+    micro-batch, which keeps batch sizes steady during a large backfill.
     """
     reader = spark.readStream.schema(schema_of(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     own = os.path.join(data_dir, f"{name}.parquet")
     if os.path.isdir(own):
         return reader.parquet(own)
