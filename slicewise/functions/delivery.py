@@ -25,11 +25,11 @@ from slicewise.functions.text import is_missing
 MISSING_PICKUP = "1900-01-01 00:00:00"
 MISSING_NUMBER = 0.0
 
-# Accepted shapes of the raw text.
+# Accepted shapes of the raw text: blanks, a plain decimal number, blanks, an
+# optional unit (any letter case), blanks.
 PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-NUMBER_PATTERN = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-DISTANCE_UNIT = r"(?i)[ ]*km$"
-DURATION_UNIT = r"(?i)[ ]*(minutes|minute|mins)$"
+DISTANCE_PATTERN = r"^[ ]*([0-9]+[.]?[0-9]*|[.][0-9]+)[ ]*(?i:km)?[ ]*$"
+DURATION_PATTERN = r"^[ ]*([0-9]+[.]?[0-9]*|[.][0-9]+)[ ]*(?i:minutes|minute|mins)?[ ]*$"
 
 
 def _parse_pickup(c: Column) -> Column:
@@ -37,9 +37,10 @@ def _parse_pickup(c: Column) -> Column:
     return F.when(t.rlike(PICKUP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
-def _parse_number(c: Column, unit_pattern: str) -> Column:
-    t = F.trim(F.regexp_replace(F.trim(c), unit_pattern, ""))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+def _parse_number(c: Column, pattern: str) -> Column:
+    # one regular expression both validates the text and extracts the number
+    number = F.regexp_extract(c, pattern, 1)
+    return F.when(number != "", number.cast("double"))
 
 
 def pickup_time_value(c: Column | str) -> Column:
@@ -54,7 +55,7 @@ def distance_value(c: Column | str) -> Column:
     """Parsed distance in km, 0.0 when missing, NULL when unparseable."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(is_missing(c), F.lit(MISSING_NUMBER)).otherwise(
-        _parse_number(c, DISTANCE_UNIT)
+        _parse_number(c, DISTANCE_PATTERN)
     )
 
 
@@ -62,7 +63,7 @@ def duration_value(c: Column | str) -> Column:
     """Parsed duration in minutes, 0.0 when missing, NULL when unparseable."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(is_missing(c), F.lit(MISSING_NUMBER)).otherwise(
-        _parse_number(c, DURATION_UNIT)
+        _parse_number(c, DURATION_PATTERN)
     )
 
 

@@ -23,6 +23,7 @@ from slicewise.functions.delivery import (
     pickup_time_value,
 )
 from slicewise.functions.text import blank_missing, is_missing
+from slicewise.sources.tables import spread
 
 ORDER_LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
@@ -48,8 +49,12 @@ def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
 
 def parse_deliveries(runner_orders: DataFrame) -> DataFrame:
     """Raw deliveries with typed ``_pickup_time``/``_distance``/``_duration``/``_cancellation``
-    and a ``_parseable`` flag, next to the untouched raw columns."""
-    parsed = runner_orders.select(
+    and a ``_parseable`` flag, next to the untouched raw columns.
+
+    Parsing is regular-expression work per row, so the input is first spread
+    over the cluster when its source is a single small split.
+    """
+    parsed = spread(runner_orders).select(
         *DELIVERY_COLUMNS,
         pickup_time_value("pickup_time").alias("_pickup_time"),
         distance_value("distance").alias("_distance"),

@@ -93,7 +93,7 @@ def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge_into(updates: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
+def merge_into(updates: DataFrame, path: str, keys: list[str], buckets: int = 32) -> None:
     """Upsert ``updates`` (at most one row per key) into the table at ``path``.
 
     The table is partitioned by ``pmod(xxhash64(keys), buckets)``. Only the
@@ -101,7 +101,8 @@ def merge_into(updates: DataFrame, path: str, keys: list[str], buckets: int = 64
     keys dropped, new rows added) and rewritten with dynamic partition
     overwrite; other buckets are untouched. Keys compare NULL-safe. Merging
     the same updates twice leaves the same table, so a replayed micro-batch
-    is harmless.
+    is harmless. ``buckets`` is also the write parallelism of a merge: size
+    it so that one bucket of the table fits comfortably in one task.
     """
     spark = updates.sparkSession
     bucketed = updates.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
@@ -117,8 +118,10 @@ def merge_into(updates: DataFrame, path: str, keys: list[str], buckets: int = 64
         merged = kept.unionByName(bucketed)
         # the merged rows are read from the table about to be overwritten
         merged = cut_lineage(merged)
+    # one task and one file per rewritten bucket
     (
-        merged.write.mode("overwrite")
+        merged.repartition(buckets, BUCKET_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
         .parquet(path)

@@ -111,7 +111,7 @@ def merge_delivery_updates(
     table_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    buckets: int = 64,
+    buckets: int = 32,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
@@ -153,7 +153,7 @@ def stream_loyalty_points(
     rate: int = 10,
     bonus_ids: tuple[int, ...] = (1,),
     multiplier: int = 2,
-    buckets: int = 64,
+    buckets: int = 32,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -186,7 +186,7 @@ def stream_runner_delivery_totals(
     table_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    buckets: int = 64,
+    buckets: int = 32,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
@@ -241,10 +241,11 @@ def stream_hourly_order_counts(
     """Pizzas and distinct orders per one-hour window of order time, late lines included.
 
     Each micro-batch stores its partial counts per (window, order) under
-    ``<table_dir>/partials/batch_id=<n>/order_day=<d>`` (a replay overwrites
-    the same folder), then recomputes the windows of just the days it
-    touched from all partials of those days and overwrites those day
-    partitions of ``<table_dir>/windows``.
+    ``<table_dir>/partials/batch_id=<n>/order_month=<m>`` (a replay
+    overwrites the same folder), then recomputes the windows of just the
+    months it touched from all partials of those months and overwrites those
+    month partitions of ``<table_dir>/windows``. Months keep the number of
+    files per batch small while still bounding how much a late row rewrites.
     """
     partials_path = os.path.join(table_dir, "partials")
     windows_path = os.path.join(table_dir, "windows")
@@ -253,24 +254,27 @@ def stream_hourly_order_counts(
         spark = batch.sparkSession
         w = F.window("order_time", "1 hour")
         partial = batch.groupBy(
-            F.col("order_time").cast("date").alias("order_day"), w.start.alias("window_start"), "order_id"
+            F.trunc(F.col("order_time").cast("date"), "month").alias("order_month"),
+            w.start.alias("window_start"),
+            "order_id",
         ).agg(F.count(F.lit(1)).alias("lines"))
-        partial.write.mode("overwrite").partitionBy("order_day").parquet(
+        partial.repartition("order_month").write.mode("overwrite").partitionBy("order_month").parquet(
             os.path.join(partials_path, f"batch_id={batch_id}")
         )
-        # the days a batch touches are bounded by the calendar, not by the data volume
-        days = [r.order_day for r in partial.select("order_day").distinct().collect()]
-        if not days:
+        # the months a batch touches are bounded by the calendar, not by the data volume
+        months = [r.order_month for r in partial.select("order_month").distinct().collect()]
+        if not months:
             return
-        touched = spark.read.parquet(partials_path).filter(F.col("order_day").isin(days))
-        windows = touched.groupBy("order_day", "window_start").agg(
+        touched = spark.read.parquet(partials_path).filter(F.col("order_month").isin(months))
+        windows = touched.groupBy("order_month", "window_start").agg(
             F.sum("lines").cast("bigint").alias("pizza_count"),
             F.count_distinct("order_id").alias("order_count"),
         )
         (
-            windows.write.mode("overwrite")
+            windows.repartition("order_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_day")
+            .partitionBy("order_month")
             .parquet(windows_path)
         )
 
