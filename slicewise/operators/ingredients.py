@@ -30,6 +30,10 @@ from slicewise.operators.cleaning import (
 from slicewise.sources.tables import bounded_broadcast
 
 LINE_KEY = ["order_id", "pizza_id", "pizza_num"]
+# Lookup tables derived per distinct list text or change combination are
+# broadcast to the lines when they hold at most this many rows; beyond it the
+# join falls back to a shuffle.
+LOOKUP_MAX_ROWS = 200_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -43,6 +47,10 @@ def _toppings(pizza_toppings: DataFrame) -> DataFrame:
     return bounded_broadcast(pizza_toppings.select("topping_id", "topping_name"))
 
 
+def _lookup(df: DataFrame) -> DataFrame:
+    return bounded_broadcast(df, LOOKUP_MAX_ROWS)
+
+
 def _listagg(value: str, order: str) -> Column:
     return F.expr(f"listagg({value}, ', ') WITHIN GROUP (ORDER BY {order})")
 
@@ -106,24 +114,39 @@ def _known_items_per_text(lines: DataFrame, pizza_toppings: DataFrame, column: s
     )
 
 
-def line_exclusion_list(numbered: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
-    """One row per numbered line: its known excluded topping names (id order) or NULL."""
-    names = _name_list_per_text(numbered, pizza_toppings, "exclusions", "_list")
+def line_exclusion_list(
+    numbered: DataFrame, pizza_toppings: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    """One row per numbered line: its known excluded topping names (id order) or NULL.
+
+    ``lines`` are the same order lines before numbering, when at hand: the
+    distinct list texts are read from them so the numbering is not computed
+    a second time for that branch.
+    """
+    names = _lookup(_name_list_per_text(_source(numbered, lines), pizza_toppings, "exclusions", "_list"))
     return _null_safe_join(numbered, names, ["exclusions"], "left").select(
         *LINE_KEY, F.col("_list").alias("exclusions")
     )
 
 
-def line_extra_list(numbered: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+def line_extra_list(numbered: DataFrame, pizza_toppings: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """One row per numbered line and known extra (id and name); one NULL row for a line without."""
-    items = _known_items_per_text(numbered, pizza_toppings, "extras")
+    items = _lookup(_known_items_per_text(_source(numbered, lines), pizza_toppings, "extras"))
     return _null_safe_join(numbered, items, ["extras"], "left").select(
         *LINE_KEY, F.col("_id").alias("extra_id"), F.col("_name").alias("extras")
     )
 
 
+def _source(numbered: DataFrame, lines: DataFrame | None) -> DataFrame:
+    return numbered if lines is None else lines
+
+
+def _names(pizza_names: DataFrame) -> DataFrame:
+    return bounded_broadcast(pizza_names.select("pizza_id", "pizza_name"))
+
+
 def _with_names(numbered: DataFrame, pizza_names: DataFrame) -> DataFrame:
-    return numbered.join(bounded_broadcast(pizza_names.select("pizza_id", "pizza_name")), "pizza_id")
+    return numbered.join(_names(pizza_names), "pizza_id")
 
 
 def _label(pizza_name: Column, exclusions: Column, extras: Column) -> Column:
@@ -135,12 +158,15 @@ def _label(pizza_name: Column, exclusions: Column, extras: Column) -> Column:
     )
 
 
-def order_line_labels(numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame) -> DataFrame:
+def order_line_labels(
+    numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """'Name - Exclude A, B - Extra C' per named line and known extra (one row per extra)."""
-    lines = _with_names(numbered, pizza_names)
-    excl = _name_list_per_text(lines, pizza_toppings, "exclusions", "_excl")
-    extras = _known_items_per_text(lines, pizza_toppings, "extras")
-    j = _null_safe_join(_null_safe_join(lines, excl, ["exclusions"], "left"), extras, ["extras"], "left")
+    texts = _source(numbered, lines)
+    named = _with_names(numbered, pizza_names)
+    excl = _lookup(_name_list_per_text(texts, pizza_toppings, "exclusions", "_excl"))
+    extras = _lookup(_known_items_per_text(texts, pizza_toppings, "extras"))
+    j = _null_safe_join(_null_safe_join(named, excl, ["exclusions"], "left"), extras, ["extras"], "left")
     return j.select(
         *LINE_KEY,
         F.col("_excl").alias("exclusions"),
@@ -149,12 +175,15 @@ def order_line_labels(numbered: DataFrame, pizza_toppings: DataFrame, pizza_name
     )
 
 
-def merged_order_line_labels(numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame) -> DataFrame:
+def merged_order_line_labels(
+    numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """One label per named line listing all its known exclusions and all its known extras."""
-    lines = _with_names(numbered, pizza_names)
-    excl = _name_list_per_text(lines, pizza_toppings, "exclusions", "_excl")
-    extras = _name_list_per_text(lines, pizza_toppings, "extras", "_extras")
-    j = _null_safe_join(_null_safe_join(lines, excl, ["exclusions"], "left"), extras, ["extras"], "left")
+    texts = _source(numbered, lines)
+    named = _with_names(numbered, pizza_names)
+    excl = _lookup(_name_list_per_text(texts, pizza_toppings, "exclusions", "_excl"))
+    extras = _lookup(_name_list_per_text(texts, pizza_toppings, "extras", "_extras"))
+    j = _null_safe_join(_null_safe_join(named, excl, ["exclusions"], "left"), extras, ["extras"], "left")
     return j.select(
         *LINE_KEY,
         F.col("_excl").alias("exclusions"),
@@ -228,21 +257,27 @@ def _applied_quantities(combos: DataFrame, pizza_recipes: DataFrame, pizza_toppi
 
 
 def order_line_ingredients(
-    numbered: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame
+    numbered: DataFrame,
+    pizza_recipes: DataFrame,
+    pizza_toppings: DataFrame,
+    pizza_names: DataFrame,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Per named line: 'Name - 2xBacon, Beef, ...' from the recipe plus known extras in it.
 
     Entries sort by lower-cased name; a pizza without recipe gives 'Name - '.
     """
-    lines = _with_names(numbered, pizza_names)
-    combos = lines.select("pizza_id", "extras").distinct()
+    named = _with_names(numbered, pizza_names)
+    combos = _source(numbered, lines).join(_names(pizza_names), "pizza_id", "left_semi").select(
+        "pizza_id", "extras"
+    ).distinct()
     q = _recipe_quantities(combos, pizza_recipes, pizza_toppings)
-    lists = (
+    lists = _lookup(
         q.withColumn("entry", _entry(F.col("qty"), F.col("topping_name")))
         .groupBy("pizza_id", "extras")
         .agg(_listagg("entry", "lower(topping_name), topping_name").alias("_list"))
     )
-    j = lines.join(lists, ["pizza_id", "extras"], "left")
+    j = named.join(lists, ["pizza_id", "extras"], "left")
     return j.select(
         *LINE_KEY,
         F.concat(F.col("pizza_name"), F.lit(" - "), F.coalesce(F.col("_list"), F.lit(""))).alias("ingredient_list"),
@@ -250,18 +285,24 @@ def order_line_ingredients(
 
 
 def order_line_ingredients_applied(
-    numbered: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame
+    numbered: DataFrame,
+    pizza_recipes: DataFrame,
+    pizza_toppings: DataFrame,
+    pizza_names: DataFrame,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Per named line: 'Name: 2xBacon, Beef, ...' after removing exclusions and adding extras."""
-    lines = _with_names(numbered, pizza_names)
-    combos = lines.select("pizza_id", "exclusions", "extras").distinct()
+    named = _with_names(numbered, pizza_names)
+    combos = _source(numbered, lines).join(_names(pizza_names), "pizza_id", "left_semi").select(
+        "pizza_id", "exclusions", "extras"
+    ).distinct()
     q = _applied_quantities(combos, pizza_recipes, pizza_toppings)
-    lists = (
+    lists = _lookup(
         q.withColumn("entry", _entry(F.col("qty"), F.col("topping_name")))
         .groupBy("pizza_id", "exclusions", "extras")
         .agg(_listagg("entry", "lower(topping_name), topping_name").alias("_list"))
     )
-    j = _null_safe_join(lines, lists, ["pizza_id", "exclusions", "extras"], "left")
+    j = _null_safe_join(named, lists, ["pizza_id", "exclusions", "extras"], "left")
     return j.select(
         *LINE_KEY,
         F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce(F.col("_list"), F.lit(""))).alias("ingredient_list"),
@@ -276,7 +317,7 @@ def ingredient_usage(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings:
     """
     combos = lines.groupBy("pizza_id", "extras").agg(F.count(F.lit(1)).alias("_m"))
     q = _recipe_quantities(combos.select("pizza_id", "extras"), pizza_recipes, pizza_toppings)
-    used = q.join(combos, ["pizza_id", "extras"])
+    used = combos.join(q, ["pizza_id", "extras"])
     return (
         used.groupBy("topping_name")
         .agg(F.sum(F.col("qty") * F.col("_m")).cast("bigint").alias("frequency"))
@@ -288,6 +329,7 @@ def _applied_totals(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings:
     keys = ["pizza_id", "exclusions", "extras"]
     counted = lines.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_m"))
     q = _applied_quantities(counted.select(*keys).distinct(), pizza_recipes, pizza_toppings)
+    # both sides are aggregates, small next to the lines
     used = _null_safe_join(counted, q, keys)
     return (
         used.groupBy(*by, "topping_name")

@@ -59,12 +59,17 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _first_choice(df: DataFrame, latest: bool = False) -> Column:
-    """Aggregate picking one purchase: earliest (or latest) date, smallest product id, NULL id last."""
-    pid = F.col("product_id")
-    if latest:
-        return F.max(F.struct(F.col("order_date"), pid.isNotNull(), -pid, pid.alias("pick")))
-    return F.min(F.struct(F.col("order_date"), pid.isNull(), pid, pid.alias("pick")))
+def _pick_item(purchases: DataFrame, latest: bool = False) -> DataFrame:
+    """One product per customer: the earliest (or latest) day, then the smallest id, NULL last.
+
+    Two hash aggregations with fixed-width buffers, both combined map-side:
+    the smallest product id per customer and day (NULL only when all are
+    NULL), then ``min_by``/``max_by`` over the days. Returns
+    ``customer_id, product_id``.
+    """
+    daily = purchases.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("_pid"))
+    pick = F.max_by if latest else F.min_by
+    return daily.groupBy("customer_id").agg(pick("_pid", "order_date").alias("product_id"))
 
 
 def customer_first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -73,10 +78,7 @@ def customer_first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     The pick happens before the menu lookup, so a customer whose pick is not on
     the menu is absent.
     """
-    first = purchases.groupBy("customer_id").agg(_first_choice(purchases).alias("_c"))
-    return first.select("customer_id", F.col("_c.pick").alias("product_id")).join(
-        _prices(menu), "product_id"
-    ).select("customer_id", "product_name")
+    return _pick_item(purchases).join(_prices(menu), "product_id").select("customer_id", "product_name")
 
 
 def top_selling_item(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
@@ -105,10 +107,7 @@ def first_item_as_member(purchases: DataFrame, members: DataFrame, menu: DataFra
     p = purchases.join(member_join_dates(members), "customer_id").filter(
         F.col("order_date") >= F.col("join_date")
     )
-    first = p.groupBy("customer_id").agg(_first_choice(p).alias("_c"))
-    return first.select("customer_id", F.col("_c.pick").alias("product_id")).join(
-        _prices(menu), "product_id"
-    ).select("customer_id", "product_name")
+    return _pick_item(p).join(_prices(menu), "product_id").select("customer_id", "product_name")
 
 
 def last_item_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
@@ -116,10 +115,7 @@ def last_item_before_joining(purchases: DataFrame, members: DataFrame, menu: Dat
     p = purchases.join(member_join_dates(members), "customer_id").filter(
         F.col("order_date") < F.col("join_date")
     )
-    last = p.groupBy("customer_id").agg(_first_choice(p, latest=True).alias("_c"))
-    return last.select("customer_id", F.col("_c.pick").alias("product_id")).join(
-        _prices(menu), "product_id"
-    ).select("customer_id", "product_name")
+    return _pick_item(p, latest=True).join(_prices(menu), "product_id").select("customer_id", "product_name")
 
 
 def _before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:

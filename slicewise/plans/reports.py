@@ -249,9 +249,13 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- ingredients --------------------------------------------------------------
 
+def _cleaned_lines(t: RawTables) -> DataFrame:
+    return cleaning.clean_order_lines(t.customer_orders)
+
+
 def _numbered_lines(t: RawTables) -> DataFrame:
     """Cleaned order lines numbered within each order."""
-    return cleaning.number_order_lines(cleaning.clean_order_lines(t.customer_orders))
+    return cleaning.number_order_lines(_cleaned_lines(t))
 
 
 def recipe_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,33 +280,37 @@ def line_extras(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.line_exclusion_list(_numbered_lines(t), t.pizza_toppings)
+    return ingredients.line_exclusion_list(_numbered_lines(t), t.pizza_toppings, _cleaned_lines(t))
 
 
 def line_extra_list(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.line_extra_list(_numbered_lines(t), t.pizza_toppings)
+    return ingredients.line_extra_list(_numbered_lines(t), t.pizza_toppings, _cleaned_lines(t))
 
 
 def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names)
+    return ingredients.order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names, _cleaned_lines(t))
 
 
 def merged_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.merged_order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names)
+    return ingredients.merged_order_line_labels(
+        _numbered_lines(t), t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
+    )
 
 
 def order_line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
-    return ingredients.order_line_ingredients(_numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names)
+    return ingredients.order_line_ingredients(
+        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
+    )
 
 
 def order_line_ingredients_applied(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RawTables(spark, data_dir)
     return ingredients.order_line_ingredients_applied(
-        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names
+        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
     )
 
 
