@@ -44,26 +44,6 @@ def read_raw_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster when its source gives fewer partitions than cores.
-
-    A scan splits by file and Parquet row group; a small table stored as one
-    file is read by a single task, and any per-row parsing before the first
-    shuffle would then run on one core. Rows are hash-partitioned on all
-    columns, which is deterministic under task retries without the sort that
-    a round-robin repartition needs (identical rows land together, which is
-    harmless for row-wise work). Large tables arrive in many files and pass
-    through unchanged, so this costs nothing at scale; so do streams, whose
-    micro-batches are split by file.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, *df.columns)
-    return df
-
-
 # Outcome of size checks already made, per session and query plan.
 _size_checks: dict[tuple[int, int, int], bool] = {}
 
