@@ -229,6 +229,29 @@ def runner_scorecard(
     )
 
 
+def runner_daily_load(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Per runner and order day: assigned and delivered orders, delivered km and busy minutes.
+
+    An order's day is the date of its earliest order line; deliveries of
+    orders without lines have no day and are left out. Re-sent copies of a
+    delivery count once; delivered means a recorded distance and no
+    cancellation, and km and minutes add up the delivered rows only (km
+    exactly, in micro-units). Lines are reduced to one row per order before
+    the join, and the busiest runner is spread over its days.
+    """
+    days = customer_orders.groupBy("order_id").agg(F.min("order_time").cast("date").alias("order_day"))
+    d = distinct_deliveries(runner_orders).join(days, "order_id")
+    delivered = (F.col("distance") != 0) & ~is_cancelled("cancellation")
+    return d.groupBy("runner_id", "order_day").agg(
+        F.count(F.lit(1)).alias("assigned_orders"),
+        F.count_if(delivered).alias("delivered_orders"),
+        (F.coalesce(F.sum(F.when(delivered, to_micros("distance"))), F.lit(0)).cast("double") / F.lit(float(MICRO))).alias(
+            "delivered_km"
+        ),
+        F.coalesce(F.sum(F.when(delivered, F.col("duration"))), F.lit(0.0)).alias("busy_minutes"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for each report, over tables registered by name.
 # ---------------------------------------------------------------------------
@@ -357,3 +380,16 @@ LEFT JOIN pk ON ids.runner_id = pk.runner_id
 LEFT JOIN rv ON ids.runner_id = rv.runner_id
 LEFT JOIN rt ON ids.runner_id = rt.runner_id
 """
+
+RUNNER_DAILY_LOAD_SQL = f"""
+WITH o AS (SELECT order_id, CAST(min(order_time) AS DATE) AS order_day FROM customer_orders GROUP BY order_id),
+     d AS (SELECT x.*, x.distance <> 0 AND NOT (lower(trim(x.cancellation)) LIKE '%cancellation') AS delivered
+           FROM ({_DISTINCT}) x)
+SELECT d.runner_id, o.order_day,
+       count(*) AS assigned_orders,
+       count(*) FILTER (WHERE delivered) AS delivered_orders,
+       CAST(coalesce(sum(CASE WHEN delivered THEN CAST(d.distance AS DECIMAL(24,6)) END), 0) AS DOUBLE) AS delivered_km,
+       coalesce(sum(CASE WHEN delivered THEN d.duration END), 0.0) AS busy_minutes
+FROM d JOIN o ON d.order_id = o.order_id
+GROUP BY d.runner_id, o.order_day
+"""

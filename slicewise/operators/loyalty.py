@@ -304,6 +304,37 @@ def customer_loyalty_profile(
     )
 
 
+def customer_retention_by_join_month(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Loyalty cohorts: per join month and months since joining, how many members bought.
+
+    A member's cohort is the month of their (earliest) join date. For every
+    month offset from 0 up, ``active_members`` counts cohort members with at
+    least one purchase in that calendar month and ``retention`` divides it by
+    the cohort size. Purchases are first reduced to distinct customer-months
+    (map-side), so the join with members sees one row per customer and month.
+    """
+    cohorts = member_join_dates(members).select("customer_id", F.trunc("join_date", "month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = purchases.select("customer_id", F.trunc("order_date", "month").alias("_month")).distinct()
+    offset = (
+        (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
+    ).cast("int")
+    active = (
+        months.join(cohorts, "customer_id")
+        .select("cohort_month", offset.alias("month_offset"))
+        .filter(F.col("month_offset") >= 0)
+        .groupBy("cohort_month", "month_offset")
+        .agg(F.count(F.lit(1)).alias("active_members"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "month_offset",
+        "cohort_size",
+        "active_members",
+        (F.col("active_members") / F.col("cohort_size")).cast("double").alias("retention"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for each report, over tables registered by name.
 # ---------------------------------------------------------------------------
@@ -458,3 +489,19 @@ SELECT customer_id,
          AS member_spend
 FROM p GROUP BY customer_id
 """
+
+CUSTOMER_RETENTION_BY_JOIN_MONTH_SQL = f"""
+WITH md AS ({_MEMBER_DATES}),
+     c AS (SELECT customer_id, CAST(date_trunc('month', join_date) AS DATE) AS cohort_month FROM md),
+     s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month),
+     m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS mo FROM purchases),
+     a AS (SELECT c.cohort_month,
+                  CAST((year(m.mo) - year(c.cohort_month)) * 12 + month(m.mo) - month(c.cohort_month) AS INTEGER)
+                    AS month_offset
+           FROM m JOIN c ON m.customer_id = c.customer_id)
+SELECT a.cohort_month, a.month_offset, s.cohort_size, count(*) AS active_members,
+       CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM a JOIN s ON a.cohort_month = s.cohort_month
+WHERE a.month_offset >= 0
+GROUP BY a.cohort_month, a.month_offset, s.cohort_size
+"""

@@ -105,6 +105,11 @@ def customer_loyalty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.customer_loyalty_profile(t.purchases, t.members, t.menu)
 
 
+def customer_retention_by_join_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return loyalty.customer_retention_by_join_month(t.purchases, t.members)
+
+
 # --- order metrics --------------------------------------------------------
 
 def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +220,11 @@ def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.runner_scorecard(t.runners, t.customer_orders, t.runner_orders, t.runner_ratings)
 
 
+def runner_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = RawTables(spark, data_dir)
+    return deliveries.runner_daily_load(t.customer_orders, t.runner_orders)
+
+
 # --- pricing and ratings ----------------------------------------------------
 
 def revenue_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
