@@ -22,7 +22,7 @@ from slicewise.functions.delivery import (
     is_cancelled,
     pickup_time_value,
 )
-from slicewise.functions.text import blank_missing, is_missing
+from slicewise.functions.text import blank_missing
 
 ORDER_LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]

@@ -21,12 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.text import distinct_id_list, id_list
-from slicewise.operators.cleaning import (
-    CLEAN_DELIVERIES_SQL,
-    CLEAN_ORDER_LINES_SQL,
-    NUMBERED_LINES_SQL,
-    id_list_sql,
-)
+from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, NUMBERED_LINES_SQL, id_list_sql
 from slicewise.sources.tables import bounded_broadcast
 
 LINE_KEY = ["order_id", "pizza_id", "pizza_num"]
@@ -544,6 +539,3 @@ SELECT t.topping_name, count(*) AS exclusions_count
 FROM (SELECT unnest({_IDS_EXCL}) AS id FROM customer_orders) x JOIN pizza_toppings t ON x.id = t.topping_id
 GROUP BY t.topping_name ORDER BY exclusions_count DESC, t.topping_name LIMIT 1
 """
-
-# Cleaned order lines, for the reports that start from them.
-CLEANED_LINES_SQL = CLEAN_ORDER_LINES_SQL

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-import pytest
 
 from slicewise.operators import catalog, cleaning, loyalty
 from slicewise.plans import jobs, reports

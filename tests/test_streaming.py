@@ -6,7 +6,6 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from oracle import assert_same
 from slicewise.operators import cleaning, loyalty
