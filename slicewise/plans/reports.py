@@ -36,76 +36,91 @@ from slicewise.streaming import jobs as streams
 # --- restaurant loyalty -----------------------------------------------------
 
 def customer_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total menu price of each customer's purchases (off-menu products ignored)."""
     t = RawTables(spark, data_dir)
     return loyalty.customer_total_spend(t.purchases, t.menu)
 
 
 def customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct purchase days per customer."""
     t = RawTables(spark, data_dir)
     return loyalty.customer_visit_days(t.purchases)
 
 
 def customer_first_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first item: earliest date, then smallest product id."""
     t = RawTables(spark, data_dir)
     return loyalty.customer_first_item(t.purchases, t.menu)
 
 
 def top_selling_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` most purchased menu items; ties go to the smaller product id."""
     t = RawTables(spark, data_dir)
     return loyalty.top_selling_item(t.purchases, t.menu)
 
 
 def customer_favorite_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most purchased products, all ties kept, menu items only."""
     t = RawTables(spark, data_dir)
     return loyalty.customer_favorite_items(t.purchases, t.menu)
 
 
 def first_item_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's first item bought on or after joining (as-of lookup forward)."""
     t = RawTables(spark, data_dir)
     return loyalty.first_item_as_member(t.purchases, t.members, t.menu)
 
 
 def last_item_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's last item bought strictly before joining (as-of lookup backward)."""
     t = RawTables(spark, data_dir)
     return loyalty.last_item_before_joining(t.purchases, t.members, t.menu)
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's spend on menu items strictly before joining; members with none are absent."""
     t = RawTables(spark, data_dir)
     return loyalty.spend_before_joining(t.purchases, t.members, t.menu)
 
 
 def spend_and_items_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's item count and spend strictly before joining."""
     t = RawTables(spark, data_dir)
     return loyalty.spend_and_items_before_joining(t.purchases, t.members, t.menu)
 
 
 def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points per customer: price x ``rate``, times ``multiplier`` for the bonus dishes."""
     t = RawTables(spark, data_dir)
     return loyalty.loyalty_points(t.purchases, t.menu)
 
 
 def loyalty_points_with_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points where everything earns ``multiplier`` x from the join date to ``promo_days`` later."""
     t = RawTables(spark, data_dir)
     return loyalty.loyalty_points_with_promo(t.purchases, t.members, t.menu)
 
 
 def member_points_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' points up to ``as_of``, everything doubled for ``promo_days`` days from joining."""
     t = RawTables(spark, data_dir)
     return loyalty.member_points_at_cutoff(t.purchases, t.members, t.menu)
 
 
 def monthly_member_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and member flag: items, revenue and distinct customers."""
     t = RawTables(spark, data_dir)
     return loyalty.monthly_member_sales(t.purchases, t.members, t.menu)
 
 
 def customer_loyalty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer: purchases, spend, visit days, points, join date, first/last date, member spend."""
     t = RawTables(spark, data_dir)
     return loyalty.customer_loyalty_profile(t.purchases, t.members, t.menu)
 
 
 def customer_retention_by_join_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyalty cohorts: per join month and months since joining, how many members bought."""
     t = RawTables(spark, data_dir)
     return loyalty.customer_retention_by_join_month(t.purchases, t.members)
 
@@ -113,62 +128,76 @@ def customer_retention_by_join_month(spark: SparkSession, data_dir: str) -> Data
 # --- order metrics --------------------------------------------------------
 
 def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of order lines (pizzas), whatever their state. 0 on an empty table."""
     return orders.items_ordered(RawTables(spark, data_dir).customer_orders)
 
 
 def unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-null order ids."""
     return orders.unique_orders(RawTables(spark, data_dir).customer_orders)
 
 
 def successful_orders_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw delivery rows per runner whose cancellation does not end in ' cancellation'."""
     return orders.successful_orders_by_runner(RawTables(spark, data_dir).runner_orders)
 
 
 def items_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per named pizza type, cancelled orders included."""
     t = RawTables(spark, data_dir)
     return orders.items_by_type(t.customer_orders, t.pizza_names)
 
 
 def customer_item_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, lines of pizza 1 and of pizza 2 side by side (a two-value pivot)."""
     return orders.customer_item_mix(RawTables(spark, data_dir).customer_orders)
 
 
 def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with the most lines, every tie kept."""
     return orders.largest_orders(RawTables(spark, data_dir).customer_orders)
 
 
 def customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, lines with any exclusion or extra against lines with none."""
     return orders.customer_change_counts(RawTables(spark, data_dir).customer_orders)
 
 
 def items_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with both an exclusion and an extra. NULL on an empty table."""
     return orders.items_with_both_changes(RawTables(spark, data_dir).customer_orders)
 
 
 def items_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per hour of day of the recorded order time; empty hours absent."""
     return orders.items_by_hour(RawTables(spark, data_dir).customer_orders)
 
 
 def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per full English weekday name of the order time."""
     return orders.orders_by_weekday(RawTables(spark, data_dir).customer_orders)
 
 
 def delivered_items_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of delivered orders per named pizza type."""
     t = RawTables(spark, data_dir)
     return orders.delivered_items_by_type(t.customer_orders, t.runner_orders, t.pizza_names)
 
 
 def delivered_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, changed against unchanged lines of delivered orders."""
     t = RawTables(spark, data_dir)
     return orders.delivered_change_counts(t.customer_orders, t.runner_orders)
 
 
 def daily_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day: orders, pizzas, delivered and cancelled orders, delivered revenue."""
     t = RawTables(spark, data_dir)
     return orders.daily_operations_summary(t.customer_orders, t.runner_orders)
 
 
 def pizza_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ordering customer: orders, pizzas, changes, delivered and cancelled orders, rating, dates."""
     t = RawTables(spark, data_dir)
     return orders.pizza_customer_profile(t.customer_orders, t.runner_orders, t.runner_ratings)
 
@@ -176,51 +205,62 @@ def pizza_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- runner and delivery performance ---------------------------------------
 
 def runner_signups_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per ``days``-day bucket from ``origin``; non-empty buckets numbered 1, 2, ..."""
     return deliveries.runner_signups_by_week(RawTables(spark, data_dir).runners)
 
 
 def runner_signups_calendar_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per calendar week from ``origin`` (week 1 starts on it), empty weeks kept as 0."""
     return deliveries.runner_signups_calendar_weeks(RawTables(spark, data_dir).runners)
 
 
 def avg_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner, whole minutes from order to pickup averaged over orders, truncated toward zero."""
     t = RawTables(spark, data_dir)
     return deliveries.avg_pickup_minutes(t.customer_orders, t.runner_orders)
 
 
 def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average whole minutes from order to pickup by number of pizzas in the order (truncated)."""
     t = RawTables(spark, data_dir)
     return deliveries.prep_time_by_order_size(t.customer_orders, t.runner_orders)
 
 
 def avg_distance_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery distance per customer where a trip counts once per pizza (line-weighted)."""
     t = RawTables(spark, data_dir)
     return deliveries.avg_distance_by_customer(t.customer_orders, t.runner_orders)
 
 
 def avg_distance_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery distance per customer counting each delivered order (delivery row) once."""
     t = RawTables(spark, data_dir)
     return deliveries.avg_distance_per_order(t.customer_orders, t.runner_orders)
 
 
 def delivery_time_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest minus shortest recorded (non-zero) duration, in minutes; NULL if none."""
     return deliveries.delivery_time_spread(RawTables(spark, data_dir).runner_orders)
 
 
 def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct delivery with a duration: hours and km/h, both rounded to 2 places."""
     return deliveries.delivery_speed(RawTables(spark, data_dir).runner_orders)
 
 
 def runner_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner, percentage of distinct delivery rows with a recorded distance."""
     return deliveries.runner_success_rate(RawTables(spark, data_dir).runner_orders)
 
 
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per runner: registration, assignments, success rate, pickup, speed, revenue, rating."""
     t = RawTables(spark, data_dir)
     return deliveries.runner_scorecard(t.runners, t.customer_orders, t.runner_orders, t.runner_ratings)
 
 
 def runner_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner and order day: assigned and delivered orders, delivered km and busy minutes."""
     t = RawTables(spark, data_dir)
     return deliveries.runner_daily_load(t.customer_orders, t.runner_orders)
 
@@ -228,31 +268,37 @@ def runner_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- pricing and ratings ----------------------------------------------------
 
 def revenue_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncancelled revenue per runner as dollar text such as '$70'."""
     t = RawTables(spark, data_dir)
     return pricing.revenue_by_runner(t.customer_orders, t.runner_orders)
 
 
 def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`revenue_by_runner` plus :func:`extras_character_fee` per line, as dollar text."""
     t = RawTables(spark, data_dir)
     return pricing.revenue_with_extras(t.customer_orders, t.runner_orders)
 
 
 def revenue_per_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runner revenue with ``extra_fee`` per listed extra (every non-empty token counts), as numbers."""
     t = RawTables(spark, data_dir)
     return pricing.revenue_per_extra(t.customer_orders, t.runner_orders)
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-wide uncancelled revenue as one number; 0 when nothing qualifies."""
     t = RawTables(spark, data_dir)
     return pricing.total_revenue(t.customer_orders, t.runner_orders)
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue minus ``pay_per_km`` per km, over uncancelled delivery rows whose order has lines."""
     t = RawTables(spark, data_dir)
     return pricing.net_revenue(t.customer_orders, t.runner_orders)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per uncancelled delivery, rating of its order and customer/order-time of its lines."""
     t = RawTables(spark, data_dir)
     return pricing.delivery_report(t.customer_orders, t.runner_orders, t.runner_ratings)
 
@@ -269,41 +315,49 @@ def _numbered_lines(t: RawTables) -> DataFrame:
 
 
 def recipe_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One named row per topping id listed in each recipe; repeats kept, unknown ids dropped."""
     t = RawTables(spark, data_dir)
     return ingredients.recipe_ingredients(t.pizza_recipes, t.pizza_toppings)
 
 
 def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recipe's topping names joined by ', ' in ascending topping id order."""
     t = RawTables(spark, data_dir)
     return ingredients.standard_ingredients(ingredients.recipe_ingredients(t.pizza_recipes, t.pizza_toppings))
 
 
 def line_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numbered line's distinct known excluded toppings, one named row each."""
     t = RawTables(spark, data_dir)
     return ingredients.line_exclusions(_numbered_lines(t), t.pizza_toppings)
 
 
 def line_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numbered line's distinct known extra toppings, one named row each."""
     t = RawTables(spark, data_dir)
     return ingredients.line_extras(_numbered_lines(t), t.pizza_toppings)
 
 
 def line_exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per numbered line: its known excluded topping names (id order) or NULL."""
     t = RawTables(spark, data_dir)
     return ingredients.line_exclusion_list(_numbered_lines(t), t.pizza_toppings, _cleaned_lines(t))
 
 
 def line_extra_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per numbered line and known extra (id and name); one NULL row for a line without."""
     t = RawTables(spark, data_dir)
     return ingredients.line_extra_list(_numbered_lines(t), t.pizza_toppings, _cleaned_lines(t))
 
 
 def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'Name - Exclude A, B - Extra C' per named line and known extra (one row per extra)."""
     t = RawTables(spark, data_dir)
     return ingredients.order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names, _cleaned_lines(t))
 
 
 def merged_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per named line listing all its known exclusions and all its known extras."""
     t = RawTables(spark, data_dir)
     return ingredients.merged_order_line_labels(
         _numbered_lines(t), t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
@@ -311,6 +365,7 @@ def merged_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per named line: 'Name - 2xBacon, Beef, ...' from the recipe plus known extras in it."""
     t = RawTables(spark, data_dir)
     return ingredients.order_line_ingredients(
         _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
@@ -318,6 +373,7 @@ def order_line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_ingredients_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per named line: 'Name: 2xBacon, Beef, ...' after removing exclusions and adding extras."""
     t = RawTables(spark, data_dir)
     return ingredients.order_line_ingredients_applied(
         _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
@@ -325,11 +381,13 @@ def order_line_ingredients_applied(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total recipe-based quantity per topping over all lines, most used first."""
     t = RawTables(spark, data_dir)
     return ingredients.ingredient_usage(cleaning.clean_order_lines(t.customer_orders), t.pizza_recipes, t.pizza_toppings)
 
 
 def ingredient_usage_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total quantity per topping used in delivered pizzas after applying exclusions and extras."""
     t = RawTables(spark, data_dir)
     delivered = cleaning.delivered_order_ids(cleaning.clean_deliveries(t.runner_orders))
     return ingredients.ingredient_usage_applied(
@@ -338,6 +396,7 @@ def ingredient_usage_applied(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topping_demand_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day and topping: quantity needed for that day's pizzas after changes."""
     t = RawTables(spark, data_dir)
     return ingredients.topping_demand_by_day(
         cleaning.clean_order_lines(t.customer_orders), t.pizza_recipes, t.pizza_toppings
@@ -345,11 +404,13 @@ def topping_demand_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` most added known toppings (a repeat within one list counts twice)."""
     t = RawTables(spark, data_dir)
     return ingredients.top_extra(t.customer_orders, t.pizza_toppings)
 
 
 def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` most excluded known toppings (a repeat within one list counts twice)."""
     t = RawTables(spark, data_dir)
     return ingredients.top_exclusion(t.customer_orders, t.pizza_toppings)
 
@@ -357,32 +418,39 @@ def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- data quality, approximations and trend models ---------------------------
 
 def order_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per table, column and status of the raw change lists and delivery fields."""
     t = RawTables(spark, data_dir)
     return quality.order_data_quality_report(t.customer_orders, t.runner_orders)
 
 
 def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day, estimated distinct ordering customers (HLL sketch of 2**``lg_k`` buckets)."""
     return approx.approx_daily_unique_customers(RawTables(spark, data_dir).customer_orders)
 
 
 def approx_unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct non-null order ids (HLL sketch of 2**``lg_k`` buckets)."""
     return approx.approx_unique_orders(RawTables(spark, data_dir).customer_orders)
 
 
 def approx_delivery_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner, the number of distinct timed deliveries and approximate duration quantiles."""
     return approx.approx_delivery_duration_quantiles(RawTables(spark, data_dir).runner_orders)
 
 
 def approx_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts holding more than ``share`` of all order lines, with estimated line counts."""
     return approx.approx_top_accounts(RawTables(spark, data_dir).customer_orders)
 
 
 def prep_time_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS line of minutes-to-pickup against pizzas in the order: n, slope, intercept, r2."""
     t = RawTables(spark, data_dir)
     return trends.prep_time_trend_model(t.customer_orders, t.runner_orders)
 
 
 def speed_distance_trend_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner, OLS line of speed (km/h) against distance (km) over distinct moving deliveries."""
     return trends.speed_distance_trend_by_runner(RawTables(spark, data_dir).runner_orders)
 
 
@@ -411,11 +479,13 @@ def member_purchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean raw order lines and replace the table at ``path``; returns the stored rows."""
     t = RawTables(spark, data_dir)
     return jobs.write_clean_order_lines(spark, t.customer_orders, table_location(spark, "clean_order_lines"))
 
 
 def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw deliveries into the stored clean table; unparseable rows go, unchanged, to the quarantine."""
     t = RawTables(spark, data_dir)
     return jobs.write_clean_deliveries(
         spark,
@@ -426,6 +496,7 @@ def clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_ingredient_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ingredient staging tables under ``out_dir`` and return the numbered lines."""
     t = RawTables(spark, data_dir)
     return jobs.build_ingredient_staging(
         spark, t.customer_orders, t.pizza_recipes, t.pizza_toppings, table_location(spark, "staging")
@@ -433,11 +504,13 @@ def build_ingredient_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the typed ratings table at ``path`` with ``runner_ratings``; return it as stored."""
     t = RawTables(spark, data_dir)
     return jobs.load_runner_ratings(spark, t.runner_ratings, table_location(spark, "runner_ratings"))
 
 
 def upsert_all_toppings_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace or insert pizza ``new_id`` whose recipe lists every topping of the other recipes."""
     t = RawTables(spark, data_dir)
     return jobs.upsert_catalog_item(
         spark,
@@ -449,6 +522,7 @@ def upsert_all_toppings_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly job: clean and store lines and deliveries, then build, store and return the delivery report."""
     t = RawTables(spark, data_dir)
     return jobs.delivery_report_refresh(
         spark, t.customer_orders, t.runner_orders, t.runner_ratings, table_location(spark, "nightly")
@@ -462,6 +536,7 @@ def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append cleaned order lines (missing change lists set to '') to the table at ``table_path``."""
     base = _stream_dir(spark, "clean_order_lines", data_dir)
     q = streams.stream_clean_order_lines(
         read_raw_stream(spark, data_dir, "customer_orders"), f"{base}/table", f"{base}/checkpoint"
@@ -471,6 +546,7 @@ def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append parsed deliveries to ``table_path`` and unparseable raw rows to ``quarantine_path``."""
     base = _stream_dir(spark, "clean_deliveries", data_dir)
     qs = streams.stream_clean_deliveries(
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
@@ -480,6 +556,7 @@ def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert arriving deliveries, cleaned, into a table keyed by ``order_id``."""
     base = _stream_dir(spark, "merge_delivery_updates", data_dir)
     qs = streams.merge_delivery_updates(
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
@@ -489,6 +566,7 @@ def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a running points balance per customer as purchases arrive."""
     base = _stream_dir(spark, "loyalty_points", data_dir)
     q = streams.stream_loyalty_points(
         read_raw_stream(spark, data_dir, "purchases"), RawTables(spark, data_dir).menu, f"{base}/table", f"{base}/checkpoint"
@@ -498,6 +576,7 @@ def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_runner_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-runner assigned and delivered counts and delivered km, re-sent rows counted once."""
     base = _stream_dir(spark, "runner_delivery_totals", data_dir)
     qs = streams.stream_runner_delivery_totals(
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
@@ -507,6 +586,7 @@ def stream_runner_delivery_totals(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_hourly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pizzas and distinct orders per one-hour window of order time, late lines included."""
     base = _stream_dir(spark, "hourly_order_counts", data_dir)
     q = streams.stream_hourly_order_counts(
         read_raw_stream(spark, data_dir, "customer_orders"), f"{base}/table", f"{base}/checkpoint"
