@@ -11,6 +11,8 @@ values (for example one line numbering for every staging table).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,17 @@ RATINGS_SCHEMA = RAW_SCHEMAS["runner_ratings"]
 NULL_MARKER = "\\N"
 
 
+def run_together(*steps: Callable[[], object]) -> list[object]:
+    """Run independent steps as concurrent Spark jobs and return their results in order.
+
+    Each step is submitted from its own driver thread, so the scheduler can
+    run their stages side by side; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def write_clean_order_lines(spark: SparkSession, customer_orders: DataFrame, path: str) -> DataFrame:
     """Clean raw order lines and replace the table at ``path``; returns the stored rows."""
     replace_table(cleaning.clean_order_lines(customer_orders), path)
@@ -35,7 +48,8 @@ def write_clean_deliveries(
     """Parse raw deliveries into the table at ``path``; unparseable rows go, unchanged,
     to ``quarantine_path``. Both tables are replaced; returns the stored clean rows.
 
-    The parse runs once: its result is cached for the two writes.
+    The parse runs once: its result is cached for the two writes, which run
+    as concurrent jobs.
     """
     parsed = cleaning.parse_deliveries(runner_orders).persist()
     try:
@@ -47,8 +61,8 @@ def write_clean_deliveries(
             parsed["_duration"].alias("duration"),
             parsed["_cancellation"].alias("cancellation"),
         )
-        replace_table(clean, path)
-        replace_table(parsed.filter(~parsed["_parseable"]).select(*cleaning.DELIVERY_COLUMNS), quarantine_path)
+        bad = parsed.filter(~parsed["_parseable"]).select(*cleaning.DELIVERY_COLUMNS)
+        run_together(lambda: replace_table(clean, path), lambda: replace_table(bad, quarantine_path))
     finally:
         parsed.unpersist()
     return read_table(spark, path, CLEAN_DELIVERIES_SCHEMA)
@@ -66,7 +80,8 @@ def build_ingredient_staging(
     Tables: ``numbered_lines``, ``recipe_ingredients``, ``line_exclusions``,
     ``line_exclusion_list``, ``line_extras``, ``line_extra_list``. The numbered
     lines are written first and every other table is derived from the stored
-    copy, so all of them share one line numbering.
+    copy, so all of them share one line numbering; those five tables are
+    written as concurrent jobs.
     """
     numbered_path = os.path.join(out_dir, "numbered_lines")
     numbered = cleaning.number_order_lines(cleaning.clean_order_lines(customer_orders)).select(
@@ -74,11 +89,16 @@ def build_ingredient_staging(
     )
     replace_table(numbered, numbered_path)
     stored = spark.read.parquet(numbered_path)
-    replace_table(ingredients.recipe_ingredients(pizza_recipes, pizza_toppings), os.path.join(out_dir, "recipe_ingredients"))
-    replace_table(ingredients.line_exclusions(stored, pizza_toppings), os.path.join(out_dir, "line_exclusions"))
-    replace_table(ingredients.line_exclusion_list(stored, pizza_toppings), os.path.join(out_dir, "line_exclusion_list"))
-    replace_table(ingredients.line_extras(stored, pizza_toppings), os.path.join(out_dir, "line_extras"))
-    replace_table(ingredients.line_extra_list(stored, pizza_toppings), os.path.join(out_dir, "line_extra_list"))
+    tables = {
+        "recipe_ingredients": ingredients.recipe_ingredients(pizza_recipes, pizza_toppings),
+        "line_exclusions": ingredients.line_exclusions(stored, pizza_toppings),
+        "line_exclusion_list": ingredients.line_exclusion_list(stored, pizza_toppings),
+        "line_extras": ingredients.line_extras(stored, pizza_toppings),
+        "line_extra_list": ingredients.line_extra_list(stored, pizza_toppings),
+    }
+    run_together(
+        *[lambda df=df, name=name: replace_table(df, os.path.join(out_dir, name)) for name, df in tables.items()]
+    )
     return stored
 
 
@@ -151,12 +171,14 @@ def delivery_report_refresh(
     ``delivery_quarantine`` and ``delivery_report``; each replaces its
     earlier version, so running the job twice gives the same tables.
     """
-    lines = write_clean_order_lines(spark, customer_orders, os.path.join(out_dir, "clean_order_lines"))
-    deliveries = write_clean_deliveries(
-        spark,
-        runner_orders,
-        os.path.join(out_dir, "clean_deliveries"),
-        os.path.join(out_dir, "delivery_quarantine"),
+    lines, deliveries = run_together(
+        lambda: write_clean_order_lines(spark, customer_orders, os.path.join(out_dir, "clean_order_lines")),
+        lambda: write_clean_deliveries(
+            spark,
+            runner_orders,
+            os.path.join(out_dir, "clean_deliveries"),
+            os.path.join(out_dir, "delivery_quarantine"),
+        ),
     )
     report = pricing.report_from_clean(lines, deliveries, runner_ratings)
     report_path = os.path.join(out_dir, "delivery_report")
