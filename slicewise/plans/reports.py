@@ -13,6 +13,8 @@ stopped instead of reading everything twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators import (
@@ -531,13 +533,13 @@ def delivery_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming jobs, run until caught up with the data folder -------------------
 
-def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    return table_location(spark, "streams", name, source_tag(data_dir))
+def _stream_dir(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
+    return table_location(spark, "streams", name, source_tag(os.path.join(data_dir, f"{table}.parquet")))
 
 
 def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append cleaned order lines (missing change lists set to '') to the table at ``table_path``."""
-    base = _stream_dir(spark, "clean_order_lines", data_dir)
+    base = _stream_dir(spark, "clean_order_lines", data_dir, "customer_orders")
     q = streams.stream_clean_order_lines(
         read_raw_stream(spark, data_dir, "customer_orders"), f"{base}/table", f"{base}/checkpoint"
     )
@@ -547,7 +549,7 @@ def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append parsed deliveries to ``table_path`` and unparseable raw rows to ``quarantine_path``."""
-    base = _stream_dir(spark, "clean_deliveries", data_dir)
+    base = _stream_dir(spark, "clean_deliveries", data_dir, "runner_orders")
     qs = streams.stream_clean_deliveries(
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )
@@ -557,7 +559,7 @@ def stream_clean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert arriving deliveries, cleaned, into a table keyed by ``order_id``."""
-    base = _stream_dir(spark, "merge_delivery_updates", data_dir)
+    base = _stream_dir(spark, "merge_delivery_updates", data_dir, "runner_orders")
     qs = streams.merge_delivery_updates(
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )
@@ -567,7 +569,7 @@ def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running points balance per customer as purchases arrive."""
-    base = _stream_dir(spark, "loyalty_points", data_dir)
+    base = _stream_dir(spark, "loyalty_points", data_dir, "purchases")
     q = streams.stream_loyalty_points(
         read_raw_stream(spark, data_dir, "purchases"), RawTables(spark, data_dir).menu, f"{base}/table", f"{base}/checkpoint"
     )
@@ -577,7 +579,7 @@ def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_runner_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-runner assigned and delivered counts and delivered km, re-sent rows counted once."""
-    base = _stream_dir(spark, "runner_delivery_totals", data_dir)
+    base = _stream_dir(spark, "runner_delivery_totals", data_dir, "runner_orders")
     qs = streams.stream_runner_delivery_totals(
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )
@@ -587,7 +589,7 @@ def stream_runner_delivery_totals(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_hourly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pizzas and distinct orders per one-hour window of order time, late lines included."""
-    base = _stream_dir(spark, "hourly_order_counts", data_dir)
+    base = _stream_dir(spark, "hourly_order_counts", data_dir, "customer_orders")
     q = streams.stream_hourly_order_counts(
         read_raw_stream(spark, data_dir, "customer_orders"), f"{base}/table", f"{base}/checkpoint"
     )

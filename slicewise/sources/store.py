@@ -48,8 +48,18 @@ def table_location(spark: SparkSession, *parts: str) -> str:
 
 
 def source_tag(path: str) -> str:
-    """Short stable tag of a source path, to keep per-source state apart."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    """Short stable tag of a streaming source, to keep per-source state apart.
+
+    A folder of part files is identified by its path, so new parts continue
+    the same stream. A single file is identified by path, size and
+    modification time: replacing it starts a fresh stream rather than being
+    mistaken for data already read.
+    """
+    ident = os.path.abspath(path)
+    if os.path.isfile(path):
+        st = os.stat(path)
+        ident = f"{ident}:{st.st_size}:{st.st_mtime_ns}"
+    return hashlib.sha1(ident.encode()).hexdigest()[:12]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
