@@ -11,7 +11,7 @@ key. Joins between lines and deliveries are made on per-order aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.functions.delivery import line_price
@@ -185,6 +185,57 @@ def pizza_customer_profile(customer_orders: DataFrame, runner_orders: DataFrame,
     )
 
 
+def _seconds_between(start, end):
+    """Whole seconds from ``start`` to ``end`` on zone-less timestamps (no session time zone)."""
+    def of_day(c):
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
+    return days * 86400 + (of_day(end) - of_day(start)).cast("bigint")
+
+
+def repeat_order_intervals(customer_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per ordering customer: orders, median and 90th-percentile days between consecutive orders,
+    and the last order time.
+
+    An order's time is the earliest time of its lines; orders are taken in
+    time order (ties by order id). The predecessor of each order is found
+    without putting a customer into one task: the customer's orders are
+    range-partitioned into chunks, ``lag`` runs inside each chunk, and the
+    first order of a chunk takes the last time of the customer's previous
+    chunk from a per-chunk table (at most one row per partition for any
+    customer). Quantiles come from a mergeable sketch (``percentile_approx``,
+    rank error below 1 / ``accuracy`` of the gaps); they are NULL for a
+    customer with a single order.
+    """
+    orders = customer_orders.groupBy("customer_id", "order_id").agg(F.min("order_time").alias("_t"))
+    parts = customer_orders.sparkSession.sparkContext.defaultParallelism
+    chunked = orders.repartitionByRange(parts, "customer_id", "_t", "order_id").withColumn(
+        "_chunk", F.spark_partition_id()
+    )
+    within = Window.partitionBy("_chunk", "customer_id").orderBy("_t", "order_id")
+    local = chunked.withColumn("_prev", F.lag("_t").over(within))
+    last_of_chunk = chunked.groupBy("_chunk", "customer_id").agg(F.max("_t").alias("_last"))
+    before = Window.partitionBy("customer_id").orderBy("_chunk")
+    carried = last_of_chunk.select("_chunk", "customer_id", F.lag("_last").over(before).alias("_carried"))
+    linked = local.join(carried, ["_chunk", "customer_id"]).withColumn(
+        "_prev", F.coalesce(F.col("_prev"), F.col("_carried"))
+    )
+    gap_days = _seconds_between(F.col("_prev"), F.col("_t")).cast("double") / F.lit(86400.0)
+    q = F.percentile_approx(gap_days, [0.5, 0.9], accuracy)
+    return (
+        linked.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("order_count"), q.alias("_q"), F.max("_t").alias("last_order_time"))
+        .select(
+            "customer_id",
+            "order_count",
+            F.col("_q")[0].alias("median_gap_days"),
+            F.col("_q")[1].alias("p90_gap_days"),
+            "last_order_time",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for each report, over tables registered by name.
 # ---------------------------------------------------------------------------

@@ -204,6 +204,11 @@ def pizza_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.pizza_customer_profile(t.customer_orders, t.runner_orders, t.runner_ratings)
 
 
+def repeat_order_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ordering customer: orders, median and 90th-percentile days between consecutive orders."""
+    return orders.repeat_order_intervals(RawTables(spark, data_dir).customer_orders)
+
+
 # --- runner and delivery performance ---------------------------------------
 
 def runner_signups_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
