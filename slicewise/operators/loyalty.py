@@ -9,7 +9,10 @@ Skew: one loyalty card may hold a large share of all purchases. Per-customer
 results are therefore built from aggregations (which combine map-side
 before the shuffle) rather than windows over raw purchases; the only
 windows run over already-aggregated rows (per customer and product, or per
-customer and day).
+customer and day). Reports that only need totals count purchases per
+customer, day and product before joining the members; the row-level
+datasets (flagged and ranked purchases) rely on adaptive execution's
+skew-join splitting for that join.
 """
 
 from __future__ import annotations
@@ -31,6 +34,16 @@ def member_join_dates(members: DataFrame) -> DataFrame:
     )
 
 
+def daily_items(purchases: DataFrame) -> DataFrame:
+    """Purchases counted per customer, day and product (``_n``), combined map-side.
+
+    Reports that only need totals join this to the members instead of the raw
+    purchases, so even the busiest loyalty card brings at most one row per day
+    and product into the join.
+    """
+    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _prices(menu: DataFrame) -> DataFrame:
     return bounded_broadcast(menu.select("product_id", "product_name", "price"))
 
@@ -104,7 +117,7 @@ def customer_favorite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def first_item_as_member(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Each member's first item bought on or after joining (as-of lookup forward)."""
-    p = purchases.join(member_join_dates(members), "customer_id").filter(
+    p = daily_items(purchases).join(member_join_dates(members), "customer_id").filter(
         F.col("order_date") >= F.col("join_date")
     )
     return _pick_item(p).join(_prices(menu), "product_id").select("customer_id", "product_name")
@@ -112,7 +125,7 @@ def first_item_as_member(purchases: DataFrame, members: DataFrame, menu: DataFra
 
 def last_item_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Each member's last item bought strictly before joining (as-of lookup backward)."""
-    p = purchases.join(member_join_dates(members), "customer_id").filter(
+    p = daily_items(purchases).join(member_join_dates(members), "customer_id").filter(
         F.col("order_date") < F.col("join_date")
     )
     return _pick_item(p, latest=True).join(_prices(menu), "product_id").select("customer_id", "product_name")
@@ -120,7 +133,8 @@ def last_item_before_joining(purchases: DataFrame, members: DataFrame, menu: Dat
 
 def _before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     return (
-        purchases.join(member_join_dates(members), "customer_id")
+        daily_items(purchases)
+        .join(member_join_dates(members), "customer_id")
         .filter(F.col("order_date") < F.col("join_date"))
         .join(_prices(menu), "product_id")
     )
@@ -131,7 +145,7 @@ def spend_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFra
     return (
         _before_joining(purchases, members, menu)
         .groupBy("customer_id")
-        .agg(F.sum("price").cast("bigint").alias("total_spent"))
+        .agg(F.sum(F.col("price").cast("bigint") * F.col("_n")).cast("bigint").alias("total_spent"))
     )
 
 
@@ -141,8 +155,8 @@ def spend_and_items_before_joining(purchases: DataFrame, members: DataFrame, men
         _before_joining(purchases, members, menu)
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("total_items"),
-            F.sum("price").cast("bigint").alias("total_spent"),
+            F.sum("_n").cast("bigint").alias("total_items"),
+            F.sum(F.col("price").cast("bigint") * F.col("_n")).cast("bigint").alias("total_spent"),
         )
     )
 
@@ -183,10 +197,11 @@ def loyalty_points_with_promo(
     )
     pts = F.when(promo, F.col("price").cast("bigint") * F.lit(rate * multiplier)).otherwise(base)
     return (
-        purchases.join(_prices(menu), "product_id")
+        daily_items(purchases)
+        .join(_prices(menu), "product_id")
         .join(member_join_dates(members), "customer_id", "left")
         .groupBy("customer_id")
-        .agg(F.sum(pts).cast("bigint").alias("total_points"))
+        .agg(F.sum(pts * F.col("_n")).cast("bigint").alias("total_points"))
     )
 
 
@@ -209,11 +224,11 @@ def member_points_at_cutoff(
     promo = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
     pts = F.when(promo, F.col("price").cast("bigint") * F.lit(rate * multiplier)).otherwise(base)
     return (
-        purchases.filter(F.col("order_date") <= F.lit(as_of).cast("date"))
+        daily_items(purchases.filter(F.col("order_date") <= F.lit(as_of).cast("date")))
         .join(_prices(menu), "product_id")
         .join(member_join_dates(members), "customer_id")
         .groupBy("customer_id")
-        .agg(F.sum(pts).cast("bigint").alias("total_points"))
+        .agg(F.sum(pts * F.col("_n")).cast("bigint").alias("total_points"))
     )
 
 
@@ -257,11 +272,20 @@ def member_purchase_rank(purchases: DataFrame, members: DataFrame, menu: DataFra
 
 
 def monthly_member_sales(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """Per month and member flag: items, revenue and distinct customers."""
-    flags = purchase_member_flag(purchases, members, menu)
-    return flags.groupBy(F.trunc("order_date", "month").alias("month_start"), "member").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.sum("price").cast("bigint").alias("revenue"),
+    """Per month and member flag: items, revenue and distinct customers.
+
+    Built from per-customer-day-product counts, so the join with members
+    sees each customer at most once per day and product.
+    """
+    priced = daily_items(purchases).join(_prices(menu), "product_id").join(
+        member_join_dates(members), "customer_id", "left"
+    )
+    member = F.when(
+        F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date")), F.lit("Y")
+    ).otherwise(F.lit("N"))
+    return priced.groupBy(F.trunc("order_date", "month").alias("month_start"), member.alias("member")).agg(
+        F.sum("_n").cast("bigint").alias("items"),
+        F.sum(F.col("price").cast("bigint") * F.col("_n")).cast("bigint").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
 
