@@ -455,7 +455,7 @@ _RECIPE_NAME_COUNTS = f"""
 SELECT pizza_id, topping_name, count(*) AS rc FROM ({RECIPE_INGREDIENTS_SQL}) r GROUP BY pizza_id, topping_name
 """
 
-_REFERENCE_QTY = f"""
+_RECIPE_QTY = f"""
 SELECT n.order_id, n.pizza_id, n.pizza_num, r.topping_name,
        r.rc + CASE WHEN x.topping_name IS NOT NULL THEN 1 ELSE 0 END AS qty
 FROM n JOIN ({_RECIPE_NAME_COUNTS}) r ON n.pizza_id = r.pizza_id
@@ -465,7 +465,7 @@ LEFT JOIN (SELECT DISTINCT order_id, pizza_num, topping_name FROM ({_EXTRA_ROWS}
 
 ORDER_LINE_INGREDIENTS_SQL = f"""
 WITH n AS ({NUMBERED_LINES_SQL}),
-     q AS ({_REFERENCE_QTY}),
+     q AS ({_RECIPE_QTY}),
      s AS (SELECT order_id, pizza_num,
                   string_agg(CASE WHEN qty = 1 THEN topping_name ELSE CAST(qty AS VARCHAR) || 'x' || topping_name END,
                              ', ' ORDER BY lower(topping_name), topping_name) AS lst
@@ -476,7 +476,7 @@ LEFT JOIN s ON n.order_id = s.order_id AND n.pizza_num = s.pizza_num
 """
 
 INGREDIENT_USAGE_SQL = f"""
-WITH n AS ({NUMBERED_LINES_SQL}), q AS ({_REFERENCE_QTY})
+WITH n AS ({NUMBERED_LINES_SQL}), q AS ({_RECIPE_QTY})
 SELECT topping_name, CAST(sum(qty) AS BIGINT) AS frequency FROM q GROUP BY topping_name
 """
 

@@ -1,8 +1,8 @@
-"""The small case-study tables used by the worked examples in the tests.
+"""Small illustrative tables used by the worked examples in the tests.
 
-These are the classic seed rows of the restaurant and pizza-delivery case
-studies (illustrative data, not real customers), written as Parquet files
-with the raw schemas so that every report can be run on them end to end.
+The rows are made up for the tests (not real customers or couriers) and are
+written as Parquet files with the raw schemas, so every report can be run on
+them end to end and checked against values worked out by hand.
 """
 
 from __future__ import annotations

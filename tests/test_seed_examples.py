@@ -1,4 +1,4 @@
-"""Worked examples: every report on the case-study seed rows against values computed by hand."""
+"""Worked examples: every report on small illustrative tables against values computed by hand."""
 
 from __future__ import annotations
 
