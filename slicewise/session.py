@@ -20,6 +20,35 @@ SQL_SETTINGS = {
 }
 
 
+def cluster_settings(total_cores: int, partition_mb: int = 128) -> dict[str, str]:
+    """Settings for a large cluster, to pass to the session builder or ``spark-submit --conf``.
+
+    * shuffles start with about three partitions per core and adaptive
+      execution coalesces them toward ``partition_mb`` each, so a stage
+      neither spills on huge inputs nor schedules thousands of empty tasks
+      on small ones;
+    * scans split files at twice that size;
+    * a join partition five times the median and above 256 MB is split by the
+      skew-join rule (one loyalty card or account can hold a large share);
+    * streaming state lives in RocksDB, which keeps large deduplication and
+      aggregation state off the JVM heap.
+    """
+    settings = dict(SQL_SETTINGS)
+    settings.update(
+        {
+            "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{partition_mb}m",
+            "spark.sql.files.maxPartitionBytes": f"{2 * partition_mb}m",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
+        }
+    )
+    return settings
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply :data:`SQL_SETTINGS` to ``spark`` and return it."""
     for key, value in SQL_SETTINGS.items():
