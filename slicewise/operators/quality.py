@@ -37,7 +37,7 @@ def value_status(value: Column, valid: Column) -> Column:
     )
 
 
-def _checks(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
+def _status_rows(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
     items = F.array(
         *[
             F.struct(F.lit(name).alias("column_name"), value_status(F.col(name), valid).alias("status"))
@@ -51,7 +51,7 @@ def _checks(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFrame:
 
 def order_data_quality_report(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Counts per table, column and status of the raw change lists and delivery fields."""
-    lines = _checks(
+    lines = _status_rows(
         customer_orders,
         "customer_orders",
         {
@@ -59,7 +59,7 @@ def order_data_quality_report(customer_orders: DataFrame, runner_orders: DataFra
             "extras": F.col("extras").rlike(ID_LIST_PATTERN),
         },
     )
-    deliveries = _checks(
+    deliveries = _status_rows(
         runner_orders,
         "runner_orders",
         {
