@@ -248,14 +248,19 @@ def member_purchase_rank(purchases: DataFrame, members: DataFrame, menu: DataFra
 
     Equal dates share a rank and gaps follow (``rank()`` semantics); 'N' rows
     have NULL. The rank of a date is 1 + the number of member purchases on
-    earlier dates, so it is computed on per-day counts and joined back:
-    a customer's window holds one row per day, not one per purchase.
+    earlier dates, so it is computed on per-day counts (built from purchases
+    counted per customer, day and product) and joined back: a customer's
+    window holds one row per day, not one per purchase.
     """
     flags = purchase_member_flag(purchases, members, menu)
+    # member purchases per customer and day, from the pre-aggregated counts
     per_day = (
-        flags.filter(F.col("member") == "Y")
+        daily_items(purchases)
+        .join(_prices(menu).select("product_id"), "product_id")
+        .join(member_join_dates(members), "customer_id")
+        .filter(F.col("order_date") >= F.col("join_date"))
         .groupBy("customer_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
     )
     earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, -1
