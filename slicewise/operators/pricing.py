@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicewise.functions.delivery import is_cancelled, line_price
@@ -28,11 +28,11 @@ def _uncancelled(runner_orders: DataFrame) -> DataFrame:
     return distinct_deliveries(runner_orders).filter(~is_cancelled("cancellation"))
 
 
-def _order_amounts(customer_orders: DataFrame, amount) -> DataFrame:
+def _order_amounts(customer_orders: DataFrame, amount: Column) -> DataFrame:
     return customer_orders.groupBy("order_id").agg(F.sum(amount).cast("bigint").alias("_amount"))
 
 
-def _runner_totals(customer_orders: DataFrame, runner_orders: DataFrame, amount) -> DataFrame:
+def _runner_totals(customer_orders: DataFrame, runner_orders: DataFrame, amount: Column) -> DataFrame:
     return (
         _uncancelled(runner_orders)
         .join(_order_amounts(customer_orders, amount), "order_id")
@@ -41,7 +41,7 @@ def _runner_totals(customer_orders: DataFrame, runner_orders: DataFrame, amount)
     )
 
 
-def extras_character_fee(extras, fee: int = 1):
+def extras_character_fee(extras: Column, fee: int = 1) -> Column:
     """The extras charge per line: ``fee`` per character left once ', ' is removed
     from the list and trailing blanks are dropped (so '10' costs 2, '1,5' costs 3)."""
     chars = F.length(F.rtrim(F.replace(blank_missing(extras), F.lit(", "), F.lit(""))))
