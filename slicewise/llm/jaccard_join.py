@@ -3,12 +3,13 @@
 Two documents link when their sets of five-word shingles overlap by at least
 80 % of their union. The join never compares all pairs:
 
-1. **Order.** Shingles are put in one global order, rare ones first. Of a
-   set, only the first fifth (plus one), its *prefix*, is indexed: two sets
-   that link always share a shingle there, whatever the order is.
+1. **Order.** Shingles are put in one global order, the most common ones last.
+   Of a set, only the first quarter, its *prefix*, is indexed. Whatever the
+   order is, two sets that link share at least one shingle in twenty there:
+   at most a fifth of either set lies outside the other.
 2. **Group.** Documents with the same prefix and set size collapse into one
    group, which is indexed once.
-3. **Filter.** Groups that meet in no indexed shingle are dropped.
+3. **Filter.** Groups that share too few indexed shingles with any other are dropped.
 4. **Expand and verify.** Members of the remaining groups are compared by
    their whole sets. Comparing first with one leader per shingle joins large
    groups of copies in linear time; the pairs that could still connect two
@@ -25,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from slicewise.llm.batches import long_lists, read_documents, text_slices
 from slicewise.llm.components import connected_components
@@ -36,14 +38,20 @@ PERCENT = 80
 #: Shingles counted at once in a task, and the most common ones that are put last in the order (16 bytes each).
 COUNT_BLOCK = 4_000_000
 COMMON_SHINGLES = 1_000_000
-COMMON_FROM = 12
+COMMON_FROM = 3
+#: Linked sets share one indexed shingle in this many of their size, and one more.
+SHARED = 20
+#: Hashes of sets that a task remembers, to send copies once.
+REMEMBERED = 1_000_000
+#: Bits of the filter that tells which sets are needed; its size is fixed, and a crowded one lets more sets through.
+FILTER_BITS = 1 << 26
 
 
 def _count_repeats(width: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def repeats(held: list[np.ndarray]) -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts > 2
+            often = counts > 1
             return pa.RecordBatch.from_arrays(
                 [pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["token", "n"]
             )
@@ -85,20 +93,29 @@ def _set_hash(values: np.ndarray) -> np.uint64:
     return mix(values * np.uint64(3)).sum(dtype=np.uint64)
 
 
+def _least(size, percent: int):
+    """The smallest overlap with a set of ``size``, and so the smallest set, that can link to it."""
+    return -(-size * percent // 100)
+
+
 def _index_sets(common, width: int, percent: int):
-    """Per document its set size, set hash, group and the prefix that is indexed."""
+    """Per document its set size, set hash, group and the prefix that is indexed.
+
+    A task gives the prefix of each group once, so copies are combined before the shuffle.
+    """
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = common.value
         by_value = np.argsort(last)
         values = last[by_value]
+        seen: set[int] = set()
         for batch in text_slices(batches):
             sizes, sets, groups, prefixes = [], [], [], []
             for own in shingle_sets(batch.column("text"), width):
                 n = len(own)
                 sizes.append(n)
                 sets.append(_set_hash(own))
-                keep = n - -(-n * percent // 100) + 1 if n else 0
+                keep = n - _least(n, percent) + 1 + n // SHARED if n else 0
                 head = own[:keep]
                 if len(values) and n:
                     at = np.minimum(np.searchsorted(values, own), len(values) - 1)
@@ -106,8 +123,11 @@ def _index_sets(common, width: int, percent: int):
                     rare = own[~is_common][:keep]
                     late = own[is_common][np.argsort(by_value[at[is_common]])][: keep - len(rare)]
                     head = np.concatenate([rare, late])
-                prefixes.append(head)
                 groups.append(_set_hash(head + np.uint64(n)))
+                prefixes.append(head[:0] if int(groups[-1]) in seen else head)
+                seen.add(int(groups[-1]))
+            if len(seen) > REMEMBERED:
+                seen.clear()
             lengths = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -123,18 +143,37 @@ def _index_sets(common, width: int, percent: int):
     return indexed
 
 
-def _whole_sets(width: int):
+def _whole_sets(width: int, needed):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, seen = needed.value, set()
         for batch in text_slices(batches):
-            own = shingle_sets(batch.column("text"), width)
-            ids = np.array([_set_hash(x) for x in own], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array([x.tobytes() for x in own], pa.binary())], ["set_id", "shingles"]
-            )
+            ids, own = [], []
+            for x in shingle_sets(batch.column("text"), width):
+                set_id = int(_set_hash(x).view(np.int64))
+                place = set_id % FILTER_BITS
+                if bits[place // 8] >> place % 8 & 1 and set_id not in seen:
+                    seen.add(set_id)
+                    ids.append(set_id)
+                    own.append(x.tobytes())
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(own, pa.binary())], ["set_id", "shingles"])
 
     return sets
 
 
+def _filter_of(set_ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for each of ``set_ids``."""
+    place = F.pmod("set_id", F.lit(FILTER_BITS)) + 1  # Spark counts bits from one
+    parts = set_ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, data in parts.collect():
+        bits[(part - 1) * len(data) : part * len(data)] = np.frombuffer(data, np.uint8)
+    return bits
+
+
 def _linked(percent: int):
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,20 +253,28 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     )
     full = indexed.filter("n_shingles > 0")
 
-    groups = full.groupBy("group_id").agg(F.first("prefix").alias("prefix"))
-    index = groups.select("group_id", F.explode("prefix").alias("token"))
-    shared = index.groupBy("token").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).filter("low != high")
-    meeting = index.join(shared.select("token"), "token")
-    sets_of = full.groupBy("set_id", "group_id").agg(F.first("n_shingles").alias("size"))
-    alike = sets_of.groupBy("group_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low != high")
-    postings = meeting.union(alike.select("group_id", F.col("group_id").alias("token"))).join(sets_of, "group_id")
-    postings = cut_lineage(postings.select("token", "set_id", "size"))
-
-    wanted = postings.select("set_id").distinct()
-    one_each = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id")
-    sources = docs.join(one_each, docs.doc_id.eqNullSafe(one_each.doc_id), "left_semi").select("text")
-    sets = sources.mapInArrow(_whole_sets(width), "set_id long, shingles binary").dropDuplicates(["set_id"])
-    sets = cut_lineage(sets.join(wanted, "set_id", "left_semi"))
+    index = full.select("group_id", F.explode("prefix").alias("token"))
+    posting = Window.partitionBy("token")
+    shared = (
+        index.withColumns({"low": F.min("group_id").over(posting), "high": F.max("group_id").over(posting)})
+        .filter("low != high")
+        .select("group_id", "token")
+        .distinct()
+    )
+    sets_of = cut_lineage(full.groupBy("set_id", "group_id").agg(F.first("n_shingles").alias("size")))
+    meeting = shared.withColumn("met", F.count("*").over(Window.partitionBy("group_id"))).join(sets_of, "group_id")
+    smallest = F.ceil(F.col("size") * percent / 100)
+    alike = sets_of.withColumn("sets", F.count("*").over(Window.partitionBy("group_id"))).filter("sets > 1")
+    postings = cut_lineage(
+        meeting.filter(F.col("met") >= 1 + F.floor(smallest / SHARED))
+        .select("token", "set_id", "size")
+        .union(alike.select(F.col("group_id").alias("token"), "set_id", "size"))
+    )
+
+    wanted = cut_lineage(postings.select("set_id").distinct())
+    needed = spark.sparkContext.broadcast(_filter_of(wanted))
+    sets = docs.select("text").mapInArrow(_whole_sets(width, needed), "set_id long, shingles binary")
+    sets = cut_lineage(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
     links = None
     current = postings.withColumn("component", F.col("set_id"))

@@ -14,6 +14,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from slicewise.llm.batches import long_lists, read_documents, text_slices
 
 MARK = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -188,6 +189,12 @@ class PieceEncoder:
         return start[stop - widths], end[stop - 1]
 
 
+@cache
+def _encoder(model: bytes) -> PieceEncoder:
+    """One encoder per worker process, so that tasks share its words."""
+    return PieceEncoder(model)
+
+
 def load_model(path: str | None = None) -> bytes:
     """A model file's bytes; by default ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -196,7 +203,7 @@ def load_model(path: str | None = None) -> bytes:
 
 def _encode(model):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model.value)
+        encoder = _encoder(model.value)
         end = np.array([encoder.library.eos_id()], np.int32)
         for batch in text_slices(batches):
             ids, starts, ends, decoded = [], [], [], []

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from slicewise.sources.store import table_location
 
 SHARD_TOKENS = 1 << 20
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 #: Ones are counted up to every 512th bit.
 STEP = 512
 
@@ -156,6 +157,12 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
+@cache
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per worker process, so that tasks share its words."""
+    return WordEncoder(definition)
+
+
 def load_tokenizer(path: str | None = None) -> str:
     """A tokenizer definition; by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -170,7 +177,7 @@ _SHARD = (
 
 def _shards(definition, end_id: int, shard_tokens: int):
     def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = _encoder(definition.value)
         end = np.uint32(end_id).tobytes()
         part, number, before = TaskContext.get().partitionId(), 0, 0
 
