@@ -127,47 +127,11 @@ def number_order_lines(lines: DataFrame) -> DataFrame:
 
     Lines are numbered in ascending order of pizza_id (NULL first), then
     exclusions, extras, customer_id and order_time; identical lines are
-    interchangeable. The numbering is a distributed prefix sum that no single
-    order can overload:
-
-    1. identical lines are counted once (map-side combine);
-    2. the distinct lines are range-partitioned on the numbering order, so a
-       huge order is split over several partitions (chunks);
-    3. within each (partition, order) chunk a running count gives local
-       positions;
-    4. per chunk totals (at most one row per partition for any order) give
-       each chunk's offset within its order;
-    5. offset + local position, expanded back to one row per identical line.
-
-    The result depends only on the data, so recomputing it in another branch
-    of a plan gives the same keys.
+    interchangeable. An order holds few lines, so each is numbered in one task.
     """
-    order = [F.col("order_id")] + [F.col(c).asc_nulls_first() for c in LINE_NUMBER_ORDER]
-    groups = lines.groupBy("order_id", *LINE_NUMBER_ORDER).agg(F.count(F.lit(1)).alias("_n"))
-    parts = lines.sparkSession.sparkContext.defaultParallelism
-    chunked = groups.repartitionByRange(parts, *order).withColumn("_chunk", F.spark_partition_id())
-    within = (
-        Window.partitionBy("_chunk", "order_id")
-        .orderBy(*[F.col(c).asc_nulls_first() for c in LINE_NUMBER_ORDER])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = chunked.withColumn("_end", F.sum("_n").over(within))
-    totals = chunked.groupBy("_chunk", "order_id").agg(F.sum("_n").alias("_total"))
-    earlier = Window.partitionBy("order_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_chunk", "order_id", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
-    )
-    ends = local.join(offsets, ["_chunk", "order_id"]).withColumn("_end", F.col("_end") + F.col("_offset"))
-    return ends.select(
-        "order_id",
-        "customer_id",
-        "pizza_id",
-        F.explode(
-            F.sequence((F.col("_end") - F.col("_n") + 1).cast("int"), F.col("_end").cast("int"))
-        ).alias("pizza_num"),
-        "exclusions",
-        "extras",
-        "order_time",
+    within = Window.partitionBy("order_id").orderBy(*[F.col(c).asc_nulls_first() for c in LINE_NUMBER_ORDER])
+    return lines.withColumn("pizza_num", F.row_number().over(within)).select(
+        "order_id", "customer_id", "pizza_id", "pizza_num", "exclusions", "extras", "order_time"
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slicewise.functions.delivery import is_cancelled, line_price
 from slicewise.functions.numeric import MICRO, div_trunc, round_ratio_half_up, to_micros
 from slicewise.functions.timeutil import minutes_between
-from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, distinct_deliveries
+from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, clean_deliveries, distinct_deliveries
 
 
 def _days_from(origin: str):
@@ -141,7 +141,7 @@ def avg_distance_per_order(customer_orders: DataFrame, runner_orders: DataFrame)
 
 def delivery_time_spread(runner_orders: DataFrame) -> DataFrame:
     """Longest minus shortest recorded (non-zero) duration, in minutes; NULL if none."""
-    d = distinct_deliveries(runner_orders).filter(F.col("duration") != 0)
+    d = clean_deliveries(runner_orders).filter(F.col("duration") != 0)
     return d.agg((F.max("duration") - F.min("duration")).alias("difference_delivery_time"))
 
 

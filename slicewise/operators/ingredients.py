@@ -22,13 +22,8 @@ from pyspark.sql import functions as F
 
 from slicewise.functions.text import distinct_id_list, id_list
 from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, NUMBERED_LINES_SQL, id_list_sql
-from slicewise.sources.tables import bounded_broadcast
 
 LINE_KEY = ["order_id", "pizza_id", "pizza_num"]
-# Lookup tables derived per distinct list text or change combination are
-# broadcast to the lines when they hold at most this many rows; beyond it the
-# join falls back to a shuffle.
-LOOKUP_MAX_ROWS = 200_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -39,11 +34,24 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
 
 
 def _toppings(pizza_toppings: DataFrame) -> DataFrame:
-    return bounded_broadcast(pizza_toppings.select("topping_id", "topping_name"))
+    return pizza_toppings.select("topping_id", "topping_name")
 
 
-def _lookup(df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df, LOOKUP_MAX_ROWS)
+def _topping_names(pizza_toppings: DataFrame) -> Column:
+    """The catalogue's names by topping id, as one map: its size does not grow with the orders."""
+    entries = F.collect_set(F.struct("topping_id", "topping_name"))
+    return pizza_toppings.filter("topping_id is not null").agg(F.map_from_entries(entries)).scalar()
+
+
+def _known(column: str) -> Column:
+    """Ids of a list column that the map ``_topping`` names, in order."""
+    return F.array_sort(F.array_intersect(distinct_id_list(column), F.map_keys("_topping")))
+
+
+def _name_list(column: str) -> Column:
+    """Known topping names of a list column in id order joined by ', ', NULL if none."""
+    names = F.transform(_known(column), lambda i: F.element_at("_topping", i))
+    return F.when(F.size(names) > 0, F.array_join(names, ", "))
 
 
 def _listagg(value: str, order: str) -> Column:
@@ -86,58 +94,22 @@ def line_extras(numbered: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     return _line_split(numbered, pizza_toppings, "extras", "extra_id")
 
 
-def _name_list_per_text(lines: DataFrame, pizza_toppings: DataFrame, column: str, out: str) -> DataFrame:
-    """Per distinct list text: known topping names in id order joined by ', ', NULL if none."""
-    texts = lines.select(column).distinct()
-    ids = texts.select(column, F.explode_outer(distinct_id_list(column)).alias("_id"))
-    named = ids.join(_toppings(pizza_toppings), ids["_id"] == F.col("topping_id"), "left")
-    return named.groupBy(column).agg(_listagg("topping_name", "_id").alias(out))
+def line_exclusion_list(numbered: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """One row per numbered line: its known excluded topping names (id order) or NULL."""
+    named = numbered.withColumn("_topping", _topping_names(pizza_toppings))
+    return named.select(*LINE_KEY, _name_list("exclusions").alias("exclusions"))
 
 
-def _known_items_per_text(lines: DataFrame, pizza_toppings: DataFrame, column: str) -> DataFrame:
-    """Per distinct list text: one row per known distinct id (``_id``, ``_name``), or one NULL row."""
-    texts = lines.select(column).distinct()
-    ids = texts.select(column, F.explode_outer(distinct_id_list(column)).alias("_id"))
-    named = ids.join(_toppings(pizza_toppings), ids["_id"] == F.col("topping_id"), "left")
-    known = named.groupBy(column).agg(
-        F.collect_list(
-            F.when(F.col("topping_name").isNotNull(), F.struct(F.col("_id"), F.col("topping_name").alias("_name")))
-        ).alias("_items")
-    )
-    return known.select(column, F.explode_outer("_items").alias("_item")).select(
-        column, F.col("_item._id").alias("_id"), F.col("_item._name").alias("_name")
-    )
-
-
-def line_exclusion_list(
-    numbered: DataFrame, pizza_toppings: DataFrame, lines: DataFrame | None = None
-) -> DataFrame:
-    """One row per numbered line: its known excluded topping names (id order) or NULL.
-
-    ``lines`` are the same order lines before numbering, when at hand: the
-    distinct list texts are read from them so the numbering is not computed
-    a second time for that branch.
-    """
-    names = _lookup(_name_list_per_text(_source(numbered, lines), pizza_toppings, "exclusions", "_list"))
-    return _null_safe_join(numbered, names, ["exclusions"], "left").select(
-        *LINE_KEY, F.col("_list").alias("exclusions")
-    )
-
-
-def line_extra_list(numbered: DataFrame, pizza_toppings: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def line_extra_list(numbered: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """One row per numbered line and known extra (id and name); one NULL row for a line without."""
-    items = _lookup(_known_items_per_text(_source(numbered, lines), pizza_toppings, "extras"))
-    return _null_safe_join(numbered, items, ["extras"], "left").select(
-        *LINE_KEY, F.col("_id").alias("extra_id"), F.col("_name").alias("extras")
+    named = numbered.withColumn("_topping", _topping_names(pizza_toppings))
+    return named.select(*LINE_KEY, "_topping", F.explode_outer(_known("extras")).alias("extra_id")).select(
+        *LINE_KEY, "extra_id", F.element_at("_topping", F.col("extra_id")).alias("extras")
     )
 
 
-def _source(numbered: DataFrame, lines: DataFrame | None) -> DataFrame:
-    return numbered if lines is None else lines
-
-
 def _names(pizza_names: DataFrame) -> DataFrame:
-    return bounded_broadcast(pizza_names.select("pizza_id", "pizza_name"))
+    return pizza_names.select("pizza_id", "pizza_name")
 
 
 def _with_names(numbered: DataFrame, pizza_names: DataFrame) -> DataFrame:
@@ -153,37 +125,22 @@ def _label(pizza_name: Column, exclusions: Column, extras: Column) -> Column:
     )
 
 
-def order_line_labels(
-    numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame, lines: DataFrame | None = None
-) -> DataFrame:
+def order_line_labels(numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """'Name - Exclude A, B - Extra C' per named line and known extra (one row per extra)."""
-    texts = _source(numbered, lines)
-    named = _with_names(numbered, pizza_names)
-    excl = _lookup(_name_list_per_text(texts, pizza_toppings, "exclusions", "_excl"))
-    extras = _lookup(_known_items_per_text(texts, pizza_toppings, "extras"))
-    j = _null_safe_join(_null_safe_join(named, excl, ["exclusions"], "left"), extras, ["extras"], "left")
-    return j.select(
-        *LINE_KEY,
-        F.col("_excl").alias("exclusions"),
-        F.col("_name").alias("extras"),
-        _label(F.col("pizza_name"), F.col("_excl"), F.col("_name")).alias("order_name"),
+    named = _with_names(numbered, pizza_names).withColumn("_topping", _topping_names(pizza_toppings))
+    return named.select(
+        *LINE_KEY, "pizza_name", "_topping", _name_list("exclusions").alias("exclusions"), F.explode_outer(_known("extras")).alias("_id")
+    ).withColumn("extras", F.element_at("_topping", F.col("_id"))).select(
+        *LINE_KEY, "exclusions", "extras", _label(F.col("pizza_name"), F.col("exclusions"), F.col("extras")).alias("order_name")
     )
 
 
-def merged_order_line_labels(
-    numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame, lines: DataFrame | None = None
-) -> DataFrame:
+def merged_order_line_labels(numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """One label per named line listing all its known exclusions and all its known extras."""
-    texts = _source(numbered, lines)
-    named = _with_names(numbered, pizza_names)
-    excl = _lookup(_name_list_per_text(texts, pizza_toppings, "exclusions", "_excl"))
-    extras = _lookup(_name_list_per_text(texts, pizza_toppings, "extras", "_extras"))
-    j = _null_safe_join(_null_safe_join(named, excl, ["exclusions"], "left"), extras, ["extras"], "left")
-    return j.select(
-        *LINE_KEY,
-        F.col("_excl").alias("exclusions"),
-        F.col("_extras").alias("extras"),
-        _label(F.col("pizza_name"), F.col("_excl"), F.col("_extras")).alias("order_name"),
+    named = _with_names(numbered, pizza_names).withColumn("_topping", _topping_names(pizza_toppings))
+    lists = named.select(*LINE_KEY, "pizza_name", _name_list("exclusions").alias("exclusions"), _name_list("extras").alias("extras"))
+    return lists.select(
+        *LINE_KEY, "exclusions", "extras", _label(F.col("pizza_name"), F.col("exclusions"), F.col("extras")).alias("order_name")
     )
 
 
@@ -200,7 +157,7 @@ def _recipe_quantities(combos: DataFrame, pizza_recipes: DataFrame, pizza_toppin
     recipe = recipe_ingredients(pizza_recipes, pizza_toppings).groupBy("pizza_id", "topping_name").agg(
         F.count(F.lit(1)).alias("_rc")
     )
-    base = combos.join(bounded_broadcast(recipe), "pizza_id")
+    base = combos.join(recipe, "pizza_id")
     extra_names = (
         combos.select("pizza_id", "extras", F.explode(distinct_id_list("extras")).alias("topping_id"))
         .join(_toppings(pizza_toppings), "topping_id")
@@ -228,7 +185,7 @@ def _applied_quantities(combos: DataFrame, pizza_recipes: DataFrame, pizza_toppi
         .groupBy("pizza_id", "topping_id")
         .agg(F.count(F.lit(1)).alias("_rc"))
     )
-    from_recipe = combos.join(bounded_broadcast(recipe), "pizza_id").select(
+    from_recipe = combos.join(recipe, "pizza_id").select(
         *keys, "topping_id", "_rc", F.lit(0).alias("_e")
     )
     from_extras = (
@@ -252,57 +209,46 @@ def _applied_quantities(combos: DataFrame, pizza_recipes: DataFrame, pizza_toppi
 
 
 def order_line_ingredients(
-    numbered: DataFrame,
-    pizza_recipes: DataFrame,
-    pizza_toppings: DataFrame,
-    pizza_names: DataFrame,
-    lines: DataFrame | None = None,
+    numbered: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame
 ) -> DataFrame:
     """Per named line: 'Name - 2xBacon, Beef, ...' from the recipe plus known extras in it.
 
     Entries sort by lower-cased name; a pizza without recipe gives 'Name - '.
     """
-    named = _with_names(numbered, pizza_names)
-    combos = _source(numbered, lines).join(_names(pizza_names), "pizza_id", "left_semi").select(
-        "pizza_id", "extras"
-    ).distinct()
-    q = _recipe_quantities(combos, pizza_recipes, pizza_toppings)
-    lists = _lookup(
-        q.withColumn("entry", _entry(F.col("qty"), F.col("topping_name")))
-        .groupBy("pizza_id", "extras")
-        .agg(_listagg("entry", "lower(topping_name), topping_name").alias("_list"))
+    listed = recipe_ingredients(pizza_recipes, pizza_toppings).groupBy("pizza_id", "topping_name").agg(F.count("*").alias("n"))
+    recipe = listed.groupBy("pizza_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.lower("topping_name").alias("key"), F.col("topping_name").alias("name"), "n"))).alias("_recipe")
     )
-    j = named.join(lists, ["pizza_id", "extras"], "left")
-    return j.select(
-        *LINE_KEY,
-        F.concat(F.col("pizza_name"), F.lit(" - "), F.coalesce(F.col("_list"), F.lit(""))).alias("ingredient_list"),
+    named = _with_names(numbered, pizza_names).withColumn("_topping", _topping_names(pizza_toppings))
+    extra = named.withColumn("_extra", F.transform(_known("extras"), lambda i: F.element_at("_topping", i)))
+    entry = lambda t: _entry(t["n"] + F.coalesce(F.array_contains("_extra", t["name"]).cast("int"), F.lit(0)), t["name"])
+    items = F.coalesce(F.array_join(F.transform("_recipe", entry), ", "), F.lit(""))
+    return extra.join(recipe, "pizza_id", "left").select(
+        *LINE_KEY, F.concat(F.col("pizza_name"), F.lit(" - "), items).alias("ingredient_list")
     )
 
 
 def order_line_ingredients_applied(
-    numbered: DataFrame,
-    pizza_recipes: DataFrame,
-    pizza_toppings: DataFrame,
-    pizza_names: DataFrame,
-    lines: DataFrame | None = None,
+    numbered: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame
 ) -> DataFrame:
     """Per named line: 'Name: 2xBacon, Beef, ...' after removing exclusions and adding extras."""
-    named = _with_names(numbered, pizza_names)
-    combos = _source(numbered, lines).join(_names(pizza_names), "pizza_id", "left_semi").select(
-        "pizza_id", "exclusions", "extras"
-    ).distinct()
-    q = _applied_quantities(combos, pizza_recipes, pizza_toppings)
-    lists = _lookup(
-        q.withColumn("entry", _entry(F.col("qty"), F.col("topping_name")))
-        .groupBy("pizza_id", "exclusions", "extras")
-        .agg(_listagg("entry", "lower(topping_name), topping_name").alias("_list"))
-    )
-    j = _null_safe_join(named, lists, ["pizza_id", "exclusions", "extras"], "left")
-    return j.select(
-        *LINE_KEY,
-        F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce(F.col("_list"), F.lit(""))).alias("ingredient_list"),
+    recipe = recipe_ingredients(pizza_recipes, pizza_toppings).groupBy("pizza_id").agg(F.collect_list("topping_id").alias("_recipe"))
+    every = F.collect_set(F.struct(F.lower("topping_name").alias("key"), F.col("topping_name").alias("name"), F.col("topping_id").alias("id")))
+    lines = _with_names(numbered, pizza_names).join(recipe, "pizza_id", "left").select(
+        *LINE_KEY, "pizza_name", F.coalesce("_recipe", F.array().cast("array<bigint>")).alias("_recipe"),
+        F.coalesce(distinct_id_list("exclusions"), F.array().cast("array<bigint>")).alias("_out"),
+        F.coalesce(distinct_id_list("extras"), F.array().cast("array<bigint>")).alias("_in"),
+        pizza_toppings.agg(F.sort_array(every)).scalar().alias("_toppings"),
     )
 
+    def counted(t: Column) -> Column:
+        listed = F.when(F.array_contains("_out", t["id"]), 0).otherwise(F.size(F.filter("_recipe", lambda i: i == t["id"])))
+        return F.struct(t["name"].alias("name"), (listed + F.array_contains("_in", t["id"]).cast("int")).alias("n"))
+
+    used = F.filter(F.transform("_toppings", counted), lambda t: t["n"] > 0)
+    items = F.array_join(F.transform(used, lambda t: _entry(t["n"], t["name"])), ", ")
+    return lines.select(*LINE_KEY, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
+
 
 def ingredient_usage(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Total recipe-based quantity per topping over all lines, most used first.

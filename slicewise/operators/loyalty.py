@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicewise.sources.tables import bounded_broadcast
 
 
 def member_join_dates(members: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def daily_items(purchases: DataFrame) -> DataFrame:
 
 
 def _prices(menu: DataFrame) -> DataFrame:
-    return bounded_broadcast(menu.select("product_id", "product_name", "price"))
+    return menu.select("product_id", "product_name", "price")
 
 
 def purchase_points(price: Column, product_id: Column, rate: int, bonus_ids: Sequence[int], multiplier: int) -> Column:

@@ -24,7 +24,6 @@ from slicewise.operators.cleaning import (
     delivery_status,
     missing_sql,
 )
-from slicewise.sources.tables import bounded_broadcast
 
 
 def _changed():
@@ -59,7 +58,7 @@ def successful_orders_by_runner(runner_orders: DataFrame) -> DataFrame:
 def items_by_type(customer_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Lines per named pizza type, cancelled orders included."""
     return (
-        customer_orders.join(bounded_broadcast(pizza_names), "pizza_id")
+        customer_orders.join(pizza_names, "pizza_id")
         .groupBy("pizza_name")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
@@ -133,6 +132,16 @@ def delivered_change_counts(customer_orders: DataFrame, runner_orders: DataFrame
     return customer_change_counts(_delivered_lines(customer_orders, runner_orders))
 
 
+def largest_delivered_orders(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Delivered orders with the most lines, every tie kept."""
+    return largest_orders(_delivered_lines(customer_orders, runner_orders))
+
+
+def delivered_items_with_both_changes(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Lines of delivered orders with both an exclusion and an extra. NULL without delivered lines."""
+    return items_with_both_changes(_delivered_lines(customer_orders, runner_orders))
+
+
 def daily_operations_summary(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per order day: orders, pizzas, delivered and cancelled orders, delivered revenue.
 
@@ -200,27 +209,23 @@ def repeat_order_intervals(customer_orders: DataFrame, accuracy: int = 10_000) -
 
     An order's time is the earliest time of its lines; orders are taken in
     time order (ties by order id). The predecessor of each order is found
-    without putting a customer into one task: the customer's orders are
-    range-partitioned into chunks, ``lag`` runs inside each chunk, and the
-    first order of a chunk takes the last time of the customer's previous
-    chunk from a per-chunk table (at most one row per partition for any
-    customer). Quantiles come from a mergeable sketch (``percentile_approx``,
-    rank error below 1 / ``accuracy`` of the gaps); they are NULL for a
-    customer with a single order.
+    without putting a customer into one task: ``lag`` runs inside each of the
+    customer's days, and the first order of a day takes the last time of the
+    customer's previous day from a per-day table. Quantiles come from a
+    mergeable sketch (``percentile_approx``, rank error below 1 /
+    ``accuracy`` of the gaps); they are NULL for a customer with a single
+    order.
     """
     orders = customer_orders.groupBy("customer_id", "order_id").agg(F.min("order_time").alias("_t"))
-    parts = customer_orders.sparkSession.sparkContext.defaultParallelism
-    chunked = orders.repartitionByRange(parts, "customer_id", "_t", "order_id").withColumn(
-        "_chunk", F.spark_partition_id()
-    )
-    within = Window.partitionBy("_chunk", "customer_id").orderBy("_t", "order_id")
-    local = chunked.withColumn("_prev", F.lag("_t").over(within))
-    last_of_chunk = chunked.groupBy("_chunk", "customer_id").agg(F.max("_t").alias("_last"))
-    before = Window.partitionBy("customer_id").orderBy("_chunk")
-    carried = last_of_chunk.select("_chunk", "customer_id", F.lag("_last").over(before).alias("_carried"))
-    linked = local.join(carried, ["_chunk", "customer_id"]).withColumn(
-        "_prev", F.coalesce(F.col("_prev"), F.col("_carried"))
+    dated = orders.withColumn("_day", F.col("_t").cast("date"))
+    local = dated.withColumn("_prev", F.lag("_t").over(Window.partitionBy("customer_id", "_day").orderBy("_t", "order_id")))
+    last_of_day = dated.groupBy("customer_id", "_day").agg(F.max("_t").alias("_last"))
+    before = Window.partitionBy("customer_id").orderBy("_day")
+    carried = last_of_day.select(
+        F.col("customer_id").alias("_customer"), F.col("_day").alias("_on"), F.lag("_last").over(before).alias("_carried")
     )
+    same_day = local["customer_id"].eqNullSafe(carried["_customer"]) & local["_day"].eqNullSafe(carried["_on"])
+    linked = local.join(carried, same_day).withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carried")))
     gap_days = _seconds_between(F.col("_prev"), F.col("_t")).cast("double") / F.lit(86400.0)
     q = F.percentile_approx(gap_days, [0.5, 0.9], accuracy)
     return (
@@ -313,6 +318,17 @@ WHERE c.order_id IN ({_DELIVERED_IDS})
 GROUP BY n.pizza_name
 """
 
+LARGEST_DELIVERED_ORDERS_SQL = f"""
+WITH c AS (SELECT order_id, count(*) AS total_pizza_count FROM customer_orders
+           WHERE order_id IN ({_DELIVERED_IDS}) GROUP BY order_id)
+SELECT order_id, total_pizza_count FROM c
+WHERE total_pizza_count = (SELECT max(total_pizza_count) FROM c)
+"""
+
+DELIVERED_ITEMS_WITH_BOTH_CHANGES_SQL = f"""
+{ITEMS_WITH_BOTH_CHANGES_SQL} WHERE order_id IN ({_DELIVERED_IDS})
+"""
+
 DELIVERED_CHANGE_COUNTS_SQL = f"""
 SELECT customer_id,
        count(*) FILTER (WHERE {_CHANGED}) AS changed_pizza_count,

@@ -147,8 +147,11 @@ def report_from_clean(lines: DataFrame, deliveries: DataFrame, runner_ratings: D
     customer_orders = lines
     d = deliveries.distinct().filter(~is_cancelled("cancellation"))
     ratings = runner_ratings.select("order_id", "rating", "review").distinct()
-    groups = customer_orders.groupBy("order_id", "customer_id", "order_time").agg(
-        F.count(F.lit(1)).alias("pizza_count")
+    # The count covers all of a customer's lines, whatever their times.
+    groups = (
+        customer_orders.groupBy("order_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("pizza_count"), F.collect_set(F.struct("order_time")).alias("_times"))
+        .select("order_id", "customer_id", "pizza_count", F.inline("_times"))
     )
     j = d.join(ratings, "order_id", "left").join(groups, "order_id", "left")
     timed = (F.col("distance") != 0) & F.col("pizza_count").isNotNull()
@@ -216,8 +219,9 @@ FROM ({_UNCANCELLED_SQL}) d JOIN g ON d.order_id = g.order_id
 """
 
 DELIVERY_REPORT_SQL = f"""
-WITH g AS (SELECT order_id, customer_id, order_time, count(*) AS pizza_count
-           FROM customer_orders GROUP BY order_id, customer_id, order_time),
+WITH g AS (SELECT DISTINCT order_id, customer_id, order_time,
+                  count(*) OVER (PARTITION BY order_id, customer_id) AS pizza_count
+           FROM customer_orders),
      r AS (SELECT DISTINCT order_id, rating, review FROM runner_ratings)
 SELECT g.customer_id, d.order_id, d.runner_id, r.rating, coalesce(r.review, '') AS review,
        CASE WHEN d.distance <> 0 AND g.pizza_count IS NOT NULL THEN g.order_time END AS order_time,

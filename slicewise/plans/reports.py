@@ -170,6 +170,18 @@ def items_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.items_with_both_changes(RawTables(spark, data_dir).customer_orders)
 
 
+def largest_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders with the most lines, every tie kept."""
+    t = RawTables(spark, data_dir)
+    return orders.largest_delivered_orders(t.customer_orders, t.runner_orders)
+
+
+def delivered_items_with_both_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of delivered orders with both an exclusion and an extra."""
+    t = RawTables(spark, data_dir)
+    return orders.delivered_items_with_both_changes(t.customer_orders, t.runner_orders)
+
+
 def items_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per hour of day of the recorded order time; empty hours absent."""
     return orders.items_by_hour(RawTables(spark, data_dir).customer_orders)
@@ -348,26 +360,26 @@ def line_extras(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per numbered line: its known excluded topping names (id order) or NULL."""
     t = RawTables(spark, data_dir)
-    return ingredients.line_exclusion_list(_numbered_lines(t), t.pizza_toppings, _cleaned_lines(t))
+    return ingredients.line_exclusion_list(_numbered_lines(t), t.pizza_toppings)
 
 
 def line_extra_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per numbered line and known extra (id and name); one NULL row for a line without."""
     t = RawTables(spark, data_dir)
-    return ingredients.line_extra_list(_numbered_lines(t), t.pizza_toppings, _cleaned_lines(t))
+    return ingredients.line_extra_list(_numbered_lines(t), t.pizza_toppings)
 
 
 def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """'Name - Exclude A, B - Extra C' per named line and known extra (one row per extra)."""
     t = RawTables(spark, data_dir)
-    return ingredients.order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names, _cleaned_lines(t))
+    return ingredients.order_line_labels(_numbered_lines(t), t.pizza_toppings, t.pizza_names)
 
 
 def merged_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per named line listing all its known exclusions and all its known extras."""
     t = RawTables(spark, data_dir)
     return ingredients.merged_order_line_labels(
-        _numbered_lines(t), t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
+        _numbered_lines(t), t.pizza_toppings, t.pizza_names
     )
 
 
@@ -375,7 +387,7 @@ def order_line_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per named line: 'Name - 2xBacon, Beef, ...' from the recipe plus known extras in it."""
     t = RawTables(spark, data_dir)
     return ingredients.order_line_ingredients(
-        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
+        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names
     )
 
 
@@ -383,7 +395,7 @@ def order_line_ingredients_applied(spark: SparkSession, data_dir: str) -> DataFr
     """Per named line: 'Name: 2xBacon, Beef, ...' after removing exclusions and adding extras."""
     t = RawTables(spark, data_dir)
     return ingredients.order_line_ingredients_applied(
-        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names, _cleaned_lines(t)
+        _numbered_lines(t), t.pizza_recipes, t.pizza_toppings, t.pizza_names
     )
 
 

@@ -39,11 +39,6 @@ CLEAN_DELIVERIES_SCHEMA = (
     "distance DOUBLE, duration DOUBLE, cancellation STRING"
 )
 
-# The catalogue tables are small lookups that do not grow with the business.
-# Joins against them are broadcast, but only after checking that they really
-# are below this many rows (see sources.tables.bounded_broadcast).
-CATALOGUE_MAX_ROWS = 100_000
-
 
 def schema_of(name: str) -> StructType:
     """Return the StructType of raw table ``name``."""

@@ -95,8 +95,10 @@ def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when it does not exist yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):

@@ -11,9 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from slicewise.sources.schemas import CATALOGUE_MAX_ROWS, schema_of
+from slicewise.sources.schemas import schema_of
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,47 +29,22 @@ def read_raw_stream(
 ) -> DataFrame:
     """Streaming read of raw table ``name``.
 
-    When ``<data_dir>/<name>.parquet`` is a folder, every new part file in it
-    is picked up; otherwise the source watches ``data_dir`` for files named
-    ``<name>.parquet``. ``max_files_per_trigger`` caps the files per
-    micro-batch, which keeps batch sizes steady during a large backfill.
+    ``<data_dir>/<name>.parquet`` may be a file or a folder, in any storage
+    that Spark reads; new part files of a folder are picked up.
+    ``max_files_per_trigger`` caps the files per micro-batch, which keeps
+    batch sizes steady during a large backfill.
     """
     reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    own = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.isdir(own):
-        return reader.parquet(own)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-
-
-# Outcome of size checks already made, per session and query plan.
-_size_checks: dict[tuple[int, int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = CATALOGUE_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check runs a cheap ``limit(max_rows + 1).count()`` so it stops early
-    on a large input. Beyond the bound the frame is returned unchanged and the
-    optimizer picks a shuffle join instead. The outcome is remembered for the
-    session and the same plan (``semanticHash``), so a report that joins one
-    catalogue several times checks it once.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    fits = _size_checks.get(key)
-    if fits is None:
-        fits = df.limit(max_rows + 1).count() <= max_rows
-        _size_checks[key] = fits
-    return F.broadcast(df) if fits else df
+    # A pattern makes the source look at the file or folder itself instead of requiring a folder.
+    return reader.parquet(os.path.join(data_dir, f"{name}.parque[t]"))
 
 
 class RawTables:
     """Lazy access to the raw tables of one data folder.
 
     ``tables.purchases`` reads ``<data_dir>/purchases.parquet`` on first use.
-    Catalogue tables are available size-checked for broadcast joins via
-    :meth:`catalogue`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -84,7 +58,3 @@ class RawTables:
         if name not in self._cache:
             self._cache[name] = read_raw(self.spark, self.data_dir, name)
         return self._cache[name]
-
-    def catalogue(self, name: str) -> DataFrame:
-        """A catalogue table, broadcast when its size is within the bound."""
-        return bounded_broadcast(getattr(self, name))

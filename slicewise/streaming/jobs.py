@@ -34,7 +34,6 @@ from slicewise.functions.numeric import MICRO, to_micros
 from slicewise.operators import cleaning
 from slicewise.operators.loyalty import purchase_points
 from slicewise.sources.store import merge_into
-from slicewise.sources.tables import bounded_broadcast
 
 
 def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
@@ -163,7 +162,7 @@ def stream_loyalty_points(
     in the query's state store and each batch's changed balances are merged
     into ``table_path`` by ``customer_id``.
     """
-    priced = purchases.join(bounded_broadcast(menu.select("product_id", "price")), "product_id")
+    priced = purchases.join(menu.select("product_id", "price"), "product_id")
     totals = priced.groupBy("customer_id").agg(
         F.sum(purchase_points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)).cast("bigint").alias(
             "total_points"

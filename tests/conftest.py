@@ -12,14 +12,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from slicewise.session import SQL_SETTINGS
-
+from sample_data import data_root
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01, sf0.1 and odd")
-    return root
+from slicewise.session import SQL_SETTINGS
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from sample_data import data_root
 from slicewise.operators import approx, cleaning
 from slicewise.sources.tables import RawTables
 

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from sample_data import data_root
 from oracle import assert_same
 from slicewise.plans import reports
 

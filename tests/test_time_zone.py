@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from sample_data import data_root
 from oracle import assert_same
 from slicewise.operators import deliveries, loyalty, orders, pricing
 from slicewise.plans import reports
