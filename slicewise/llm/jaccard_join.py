@@ -41,6 +41,8 @@ COMMON_SHINGLES = 1_000_000
 COMMON_FROM = 3
 #: Linked sets share one indexed shingle in this many of their size, and one more.
 SHARED = 20
+#: Leaders that each posting is compared with before all its open pairs are.
+LEADERS = 3
 #: Hashes of sets that a task remembers, to send copies once.
 REMEMBERED = 1_000_000
 #: Bits of the filter that tells which sets are needed; its size is fixed, and a crowded one lets more sets through.
@@ -203,9 +205,16 @@ def _close_in_size(percent: int):
     return 100 * small >= percent * large
 
 
-def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Every member of a posting with the posting's first member."""
-    first = postings.groupBy("token").agg(F.min(F.struct("component", "set_id", "size")).alias("first"))
+def _leader_pairs(postings: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Every member of a posting with one leader, another one each turn, unless they are connected already.
+
+    The first leader is the member that shares most of its indexed shingles:
+    an original is closer to its altered copies than these are to each other.
+    """
+    rank = F.xxhash64("set_id", F.lit(turn))
+    first = postings.groupBy("token").agg(
+        F.max(F.struct(*([rank] if turn else ["met", rank]), "set_id", "size", "component")).alias("first")
+    )
     pairs = postings.join(first, "token").select(
         F.col("set_id").alias("a"), F.col("size").alias("size_a"), "component",
         F.col("first.set_id").alias("b"), F.col("first.size").alias("size_b"), F.col("first.component").alias("other"),
@@ -253,22 +262,23 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     )
     full = indexed.filter("n_shingles > 0")
 
-    index = full.select("group_id", F.explode("prefix").alias("token"))
+    index = full.select("group_id", F.posexplode("prefix").alias("at", "token"))
     posting = Window.partitionBy("token")
     shared = (
         index.withColumns({"low": F.min("group_id").over(posting), "high": F.max("group_id").over(posting)})
         .filter("low != high")
-        .select("group_id", "token")
+        .select("group_id", "at", "token")
         .distinct()
     )
     sets_of = cut_lineage(full.groupBy("set_id", "group_id").agg(F.first("n_shingles").alias("size")))
     meeting = shared.withColumn("met", F.count("*").over(Window.partitionBy("group_id"))).join(sets_of, "group_id")
     smallest = F.ceil(F.col("size") * percent / 100)
     alike = sets_of.withColumn("sets", F.count("*").over(Window.partitionBy("group_id"))).filter("sets > 1")
+    # Sets that share enough also share one of the rarer shingles, which are fewer to pair up in.
     postings = cut_lineage(
-        meeting.filter(F.col("met") >= 1 + F.floor(smallest / SHARED))
-        .select("token", "set_id", "size")
-        .union(alike.select(F.col("group_id").alias("token"), "set_id", "size"))
+        meeting.filter((F.col("met") >= 1 + F.floor(smallest / SHARED)) & (F.col("at") <= F.col("size") - smallest))
+        .select("token", "set_id", "size", "met")
+        .union(alike.select(F.col("group_id").alias("token"), "set_id", "size", "sets"))
     )
 
     wanted = cut_lineage(postings.select("set_id").distinct())
@@ -278,12 +288,13 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     links = None
     current = postings.withColumn("component", F.col("set_id"))
-    for pairs_of in (_leader_pairs, _leader_pairs, _remaining_pairs):
-        found = _verify(pairs_of(current, percent), sets, percent)
+    for turn in range(LEADERS + 1):
+        pairs = _leader_pairs(current, percent, turn) if turn < LEADERS else _remaining_pairs(current, percent)
+        found = _verify(pairs, sets, percent)
         links = cut_lineage(found if links is None else links.union(found))
         parts = cut_lineage(connected_components(links))
         current = postings.join(parts, postings.set_id == parts.node, "left").select(
-            "token", "set_id", "size", F.coalesce("component", "set_id").alias("component")
+            "token", "set_id", "size", "met", F.coalesce("component", "set_id").alias("component")
         )
     labelled = indexed.join(parts, indexed.set_id == parts.node, "left").select(
         "doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("component")
