@@ -1,7 +1,7 @@
 """Small illustrative tables used by the worked examples in the tests.
 
-The rows are made up for the tests (not real customers or couriers) and are
-written as Parquet files with the raw schemas, so every report can be run on
+The rows are published sample rows of a practice exercise, not real customers
+or couriers. They are written as Parquet files with the raw schemas, so every report can be run on
 them end to end and checked against values worked out by hand.
 """
 
