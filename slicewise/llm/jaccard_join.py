@@ -9,17 +9,21 @@ Two documents link when their sets of five-word shingles overlap by at least
    at most a fifth of either set lies outside the other.
 2. **Group.** Documents with the same prefix and set size collapse into one
    group, which is indexed once.
-3. **Filter.** Groups that share too few indexed shingles with any other are dropped.
-4. **Expand and verify.** Members of the remaining groups are compared by
-   their whole sets. Comparing first with one leader per shingle joins large
-   groups of copies in linear time; the pairs that could still connect two
-   components are then all compared, so no link between components is lost.
+3. **Filter.** Groups that share too few indexed shingles with any other are
+   dropped. Two sets meet only in a shingle that both hold early enough: all
+   they share lies from their first common shingle on, and must be enough.
+4. **Expand and verify.** Members of the remaining groups are compared, first
+   by short signatures that bound how much two sets differ, then by their
+   whole sets. Comparing with a few leaders per shingle joins large groups of
+   copies in linear time; the pairs that could still connect two components
+   are then all compared, so no link between components is lost.
 
 The shingle order only decides how much work is done, never the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +46,11 @@ COMMON_FROM = 3
 #: Linked sets share one indexed shingle in this many of their size, and one more.
 SHARED = 20
 #: Leaders that each posting is compared with before all its open pairs are.
-LEADERS = 3
+LEADERS = 2
+#: Length of a set's signature, of which each bit tells whether an odd number of shingles falls on it.
+SIGNATURE_BITS = 1024
+#: Set sizes within this factor form a class; sets are paired up by the classes that they can link to.
+SIZE_STEP = 1.08
 #: Hashes of sets that a task remembers, to send copies once.
 REMEMBERED = 1_000_000
 #: Bits of the filter that tells which sets are needed; its size is fixed, and a crowded one lets more sets through.
@@ -95,13 +103,19 @@ def _set_hash(values: np.ndarray) -> np.uint64:
     return mix(values * np.uint64(3)).sum(dtype=np.uint64)
 
 
+def _signature(values: np.ndarray) -> np.ndarray:
+    """Two sets differ in at least as many shingles as their signatures do in bits."""
+    places = (values % np.uint64(SIGNATURE_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=SIGNATURE_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _least(size, percent: int):
     """The smallest overlap with a set of ``size``, and so the smallest set, that can link to it."""
     return -(-size * percent // 100)
 
 
 def _index_sets(common, width: int, percent: int):
-    """Per document its set size, set hash, group and the prefix that is indexed.
+    """Per document its set size, set hash, signature, group and the prefix that is indexed.
 
     A task gives the prefix of each group once, so copies are combined before the shuffle.
     """
@@ -112,11 +126,12 @@ def _index_sets(common, width: int, percent: int):
         values = last[by_value]
         seen: set[int] = set()
         for batch in text_slices(batches):
-            sizes, sets, groups, prefixes = [], [], [], []
+            sizes, sets, signatures, groups, prefixes = [], [], [], [], []
             for own in shingle_sets(batch.column("text"), width):
                 n = len(own)
                 sizes.append(n)
                 sets.append(_set_hash(own))
+                signatures.append(_signature(own))
                 keep = n - _least(n, percent) + 1 + n // SHARED if n else 0
                 head = own[:keep]
                 if len(values) and n:
@@ -136,10 +151,11 @@ def _index_sets(common, width: int, percent: int):
                     batch.column("doc_id"),
                     pa.array(np.array(sizes, np.int64)),
                     pa.array(np.array(sets, np.uint64).view(np.int64)),
+                    long_lists(np.concatenate(signatures), np.full(len(sets), SIGNATURE_BITS // 64)),
                     pa.array(np.array(groups, np.uint64).view(np.int64)),
                     long_lists(np.concatenate(prefixes).view(np.int64), lengths),
                 ],
-                ["doc_id", "n_shingles", "set_id", "group_id", "prefix"],
+                ["doc_id", "n_shingles", "set_id", "signature", "group_id", "prefix"],
             )
 
     return indexed
@@ -193,52 +209,90 @@ def _linked(percent: int):
     return linked
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets overlap enough."""
+def _similar(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose signatures differ no more than those of linked sets can."""
+    side = lambda name: signatures.select(
+        F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("signature").alias(f"signature_{name}")
+    )
+    bits = F.zip_with("signature_a", "signature_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    close = differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(close).select("a", "b")
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose whole sets overlap enough; only sets that occur in a pair are moved."""
+    pairs = cut_lineage(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    needed = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted))
+    sets = docs.select("text").mapInArrow(_whole_sets(width, needed), "set_id long, shingles binary")
+    sets = cut_lineage(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked(percent), "a long, b long")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return cut_lineage(both.mapInArrow(_linked(percent), "a long, b long"))
 
 
-def _close_in_size(percent: int):
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    return 100 * small >= percent * large
+def _largest_partner(size, at, percent: int):
+    """The largest set that can link to one of ``size`` if the first shingle they share is its ``at``-th (from 0)."""
+    return F.floor((size - at) * (100 + percent) / percent) - size
 
 
-def _leader_pairs(postings: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Every member of a posting with one leader, another one each turn, unless they are connected already.
+def _may_link(percent: int):
+    """Whether sets a and b, which meet in a shingle, can link if it is the first that they share."""
+    return (F.col("size_b") <= _largest_partner(F.col("size_a"), F.col("at_a"), percent)) & (
+        F.col("size_a") <= _largest_partner(F.col("size_b"), F.col("at_b"), percent)
+    )
+
+
+def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Every member of a posting with each of its leaders.
 
     The first leader is the member that shares most of its indexed shingles:
     an original is closer to its altered copies than these are to each other.
+    The others are chosen by a hash, so that postings of one group agree.
     """
-    rank = F.xxhash64("set_id", F.lit(turn))
-    first = postings.groupBy("token").agg(
-        F.max(F.struct(*([rank] if turn else ["met", rank]), "set_id", "size", "component")).alias("first")
+    member = F.struct("set_id", "size", "at")
+    leaders = [
+        F.max(F.struct((F.lit(0) if turn else F.col("met")).cast("long").alias("met"), F.xxhash64("set_id", F.lit(turn)).alias("rank"), member.alias("of")))
+        for turn in range(LEADERS)
+    ]
+    chosen = postings.groupBy("token").agg(F.array(*leaders).alias("leaders")).select("token", F.explode("leaders.of").alias("leader"))
+    pairs = postings.join(chosen, "token").select(
+        F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("at").alias("at_a"),
+        F.col("leader.set_id").alias("b"), F.col("leader.size").alias("size_b"), F.col("leader.at").alias("at_b"),
     )
-    pairs = postings.join(first, "token").select(
-        F.col("set_id").alias("a"), F.col("size").alias("size_a"), "component",
-        F.col("first.set_id").alias("b"), F.col("first.size").alias("size_b"), F.col("first.component").alias("other"),
-    )
-    return pairs.filter((F.col("component") != F.col("other")) & _close_in_size(percent)).select("a", "b").distinct()
+    return pairs.filter((F.col("a") != F.col("b")) & _may_link(percent)).select("a", "b").distinct()
 
 
 def _remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Every pair that meets in a posting and lies in two components.
+    """Every pair that can link, meets in a posting and lies in two components.
 
-    One side of the join holds only members outside the posting's first component.
+    Each side of the join is keyed by its own size class and those it can link
+    to, so sets that are alike but hold the shingle too late never meet. One
+    side holds only members outside the posting's first component.
     """
+    size_class = lambda size: F.floor(F.log(size) / math.log(SIZE_STEP))
     first = postings.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-    open_postings = postings.join(first.filter("main != last"), "token")
+    most = _largest_partner(F.col("size"), F.col("at"), percent)
+    least = F.ceil(F.col("size") * percent / 100)
+    open_postings = (
+        postings.join(first.filter("main != last"), "token")
+        .filter(most >= least)
+        .withColumns({"own": size_class(F.col("size")), "partner": F.explode(F.sequence(size_class(least), size_class(most)))})
+    )
     odd = open_postings.filter("component != main").select(
-        "token", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a")
+        "token", F.col("own").alias("class_a"), F.col("partner").alias("class_b"),
+        F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("at").alias("at_a"), F.col("component").alias("component_a"),
     )
     other = open_postings.select(
-        "token", "main", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b")
+        "token", F.col("partner").alias("class_a"), F.col("own").alias("class_b"), "main",
+        F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("at").alias("at_b"), F.col("component").alias("component_b"),
     )
-    meet = odd.join(other, "token").filter(
+    meet = odd.join(other, ["token", "class_a", "class_b"]).filter(
         (F.col("component_a") != F.col("component_b"))
         & ((F.col("component_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & _close_in_size(percent)
+        & _may_link(percent)
     )
     return meet.select("a", "b").distinct()
 
@@ -256,7 +310,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     common = spark.sparkContext.broadcast(common_shingles(docs, width))
-    schema = "doc_id long, n_shingles long, set_id long, group_id long, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_id long, signature array<long>, group_id long, prefix array<long>"
     indexed = cut_lineage(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_index_sets(common, width, percent), schema)
     )
@@ -270,32 +324,22 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         .select("group_id", "at", "token")
         .distinct()
     )
-    sets_of = cut_lineage(full.groupBy("set_id", "group_id").agg(F.first("n_shingles").alias("size")))
-    meeting = shared.withColumn("met", F.count("*").over(Window.partitionBy("group_id"))).join(sets_of, "group_id")
+    sets_of = cut_lineage(full.groupBy("set_id", "group_id").agg(F.first("n_shingles").alias("size"), F.first("signature").alias("signature")))
+    meeting = shared.withColumn("met", F.count("*").over(Window.partitionBy("group_id"))).join(sets_of.drop("signature"), "group_id")
     smallest = F.ceil(F.col("size") * percent / 100)
-    alike = sets_of.withColumn("sets", F.count("*").over(Window.partitionBy("group_id"))).filter("sets > 1")
+    alike = sets_of.drop("signature").withColumn("sets", F.count("*").over(Window.partitionBy("group_id"))).filter("sets > 1")
     # Sets that share enough also share one of the rarer shingles, which are fewer to pair up in.
     postings = cut_lineage(
         meeting.filter((F.col("met") >= 1 + F.floor(smallest / SHARED)) & (F.col("at") <= F.col("size") - smallest))
-        .select("token", "set_id", "size", "met")
-        .union(alike.select(F.col("group_id").alias("token"), "set_id", "size", "sets"))
+        .select("token", "set_id", "size", "at", "met")
+        .union(alike.select(F.col("group_id").alias("token"), "set_id", "size", F.lit(0), "sets"))
     )
 
-    wanted = cut_lineage(postings.select("set_id").distinct())
-    needed = spark.sparkContext.broadcast(_filter_of(wanted))
-    sets = docs.select("text").mapInArrow(_whole_sets(width, needed), "set_id long, shingles binary")
-    sets = cut_lineage(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
-
-    links = None
-    current = postings.withColumn("component", F.col("set_id"))
-    for turn in range(LEADERS + 1):
-        pairs = _leader_pairs(current, percent, turn) if turn < LEADERS else _remaining_pairs(current, percent)
-        found = _verify(pairs, sets, percent)
-        links = cut_lineage(found if links is None else links.union(found))
-        parts = cut_lineage(connected_components(links))
-        current = postings.join(parts, postings.set_id == parts.node, "left").select(
-            "token", "set_id", "size", "met", F.coalesce("component", "set_id").alias("component")
-        )
+    links = _verify(_similar(_leader_pairs(postings, percent), sets_of, percent), docs, width, percent)
+    parts = cut_lineage(connected_components(links))
+    joined = postings.join(parts, postings.set_id == parts.node, "left").withColumn("component", F.coalesce("component", "set_id"))
+    others = _verify(_similar(_remaining_pairs(joined, percent), sets_of, percent), docs, width, percent)
+    parts = cut_lineage(connected_components(links.union(others)))
     labelled = indexed.join(parts, indexed.set_id == parts.node, "left").select(
         "doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("component")
     )
