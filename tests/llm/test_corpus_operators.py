@@ -40,16 +40,21 @@ def test_near_duplicates_match_all_pairs(spark):
             for _ in range(rng.randint(0, 3)):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
+    base = prose(rng, 150, words).split()
+    for n in range(40):  # all alike, but only some similar enough to link
+        copy = list(base)
+        for k in range(n % 9):
+            copy[rng.randrange(len(copy))] = f"new{n}-{k}"
+        texts.append(" ".join(copy))
     sets = []
     for t in texts:
         w = (t or "").lower().split()
         sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} - {()})
     label = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     for _ in texts:  # spread the smallest id along links
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    label[i] = min(label[i], label[j])
+        for i, j in links:
+            label[i] = min(label[i], label[j])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
