@@ -5,13 +5,14 @@ escapes, Unicode escapes, base64, and gzip or zlib data inside base64) are
 then unwrapped and put on a worklist; every layer is scanned and unwrapped
 again until nothing new appears. Layers seen before are skipped, so encodings
 that lead back to themselves end. A secret found in a layer is reported at the
-stretch of the original text that it came from.
+stretch of the original text that it came from. Layers may hold any bytes:
+secrets and encodings are ASCII, so bytes are read as Latin-1, one character each.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,12 +31,15 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_PERCENT = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
-_ESCAPES = re.compile(r"[!-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
+_PERCENT = re.compile(r"(?<![!-~])[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
+_ESCAPES = re.compile(r"(?<![!-~])[!-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-#: Compressed data may unfold to at most this many bytes per stretch; longer output is scanned up to here.
-UNFOLDED_BYTES = 64 << 20
+_STANDARD = {ord("-"): "+", ord("_"): "/", ord("="): None}
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+#: Unfolded data is scanned in pieces of about this many bytes, each with the last half of the one before.
+PIECE_BYTES = 64 << 20
+_STEP = 1 << 16
 
 Span = tuple[int, int, str]
 
@@ -53,43 +57,67 @@ def _find(text: str) -> Iterator[Span]:
         yield m.start(), m.end(), "hex"
 
 
-def _inflate(data: bytes) -> bytes:
-    """``data`` without gzip or zlib compression, or unchanged if it isn't compressed."""
-    if data[:2] not in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-        return data
-    try:
-        return zlib.decompressobj(47).decompress(data, UNFOLDED_BYTES)
-    except zlib.error:
-        return data
+def _inflate(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
+    """What gzip or zlib data from ``at`` on unfolds to, in small parts.
 
-
-def _readable(data: bytes) -> str | None:
-    """Decoded bytes as text, if they are text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or not re.search(r"[\x00-\x08\x0E-\x1F]", text) else None
+    With each part come the place reached in ``data`` and whether the data is
+    complete there. Gzip members in a row are one text; damaged data is
+    unfolded up to the damage.
+    """
+    step, stream = _STEP, zlib.decompressobj(47)
+    while at < len(data):
+        fed, before = data[at : at + step], stream.copy()
+        try:
+            out = stream.decompress(fed, 16 * _STEP)
+        except zlib.error:
+            if step == 1:
+                return
+            stream, step = before, 1
+            continue
+        at += len(fed) - len(stream.unconsumed_tail) - len(stream.unused_data)
+        yield out, at, stream.eof
+        if stream.eof:
+            if data[at : at + 3] != b"\x1f\x8b\x08":
+                return
+            step, stream = _STEP, zlib.decompressobj(47)
+    yield stream.flush(), at, stream.eof
+
+
+def _pieces(data: bytes, at: int) -> Iterator[str]:
+    """All that the compressed data at ``at`` unfolds to, in overlapping pieces."""
+    held, fresh = bytearray(), False
+    for out, _, _ in _inflate(data, at):
+        held += out
+        fresh = fresh or bool(out)
+        if len(held) >= PIECE_BYTES:
+            yield held.decode("latin-1")
+            del held[: -(PIECE_BYTES // 2)]
+            fresh = False
+    if fresh:
+        yield held.decode("latin-1")
 
 
 def _unwrap(text: str) -> Iterator[tuple[int, int, str]]:
-    """Encoded stretches of ``text`` with what they stand for."""
+    """Encoded stretches of ``text`` with what they stand for, one piece at a time."""
     if "%" in text:
         for m in _PERCENT.finditer(text):
-            if (inner := _readable(unquote_to_bytes(m[0]))) is not None:
-                yield m.start(), m.end(), inner
+            yield m.start(), m.end(), unquote_to_bytes(m[0]).decode("latin-1")
     if "\\" in text:
         for m in _ESCAPES.finditer(text):
             inner = _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
             yield m.start(), m.end(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     for m in _BASE64.finditer(text):
-        body = m[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except (binascii.Error, ValueError):
-            continue
-        if (inner := _readable(_inflate(data))) is not None:
-            yield m.start(), m.end(), inner
+        body = m[0].translate(_STANDARD)
+        body = body[: len(body) - (len(body) % 4 == 1)]
+        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        yield m.start(), m.end(), data.decode("latin-1")
+        done = 0
+        for packed in _COMPRESSED.finditer(data):
+            if packed.start() >= done:
+                for _, end, complete in _inflate(data, packed.start()):
+                    done = end if complete else done
+                for inner in _pieces(data, packed.start()):
+                    yield m.start(), m.end(), inner
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -100,15 +128,19 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     kind has the same span.
     """
     plain = list(_find(text))
-    hidden, seen = set(), {text}
-    work = [(start, end, inner) for start, end, inner in _unwrap(text)]
+    hidden, seen = set(), set()
+    work = [(None, _unwrap(text))]
     while work:
-        start, end, layer = work.pop()
-        if (start, end, layer) in seen or layer == text[start:end]:
+        outer, layers = work[-1]
+        if (found := next(layers, None)) is None:
+            work.pop()
             continue
-        seen.add((start, end, layer))
-        hidden.update((start, end, kind) for _, _, kind in _find(layer))
-        work.extend((start, end, inner) for _, _, inner in _unwrap(layer))
+        span, layer = outer or found[:2], found[2]
+        mark = span, hashlib.blake2b(layer.encode("utf-8", "surrogatepass")).digest()
+        if mark not in seen:
+            seen.add(mark)
+            hidden.update((*span, kind) for _, _, kind in _find(layer))
+            work.append((span, _unwrap(layer)))
     order = lambda x: (x[0], KINDS.index(x[2]), x[1])
     return sorted(plain, key=order), sorted(hidden - set(plain), key=order)
 

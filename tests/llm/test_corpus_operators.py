@@ -137,6 +137,20 @@ def test_secrets_in_layers():
     assert {(text[a:b], k) for a, b, k in hidden} == {(packed, "assign"), (twice, "access"), ("token%3Dabcdefgh1", "assign")}
 
 
+def test_secrets_in_layers_that_are_not_clean_text(monkeypatch):
+    # The credentials below are made up for this test.
+    log = b"\x1b[31mfailed\x1b[0m \xe9 token=abcdefgh1 "
+    packed, coded = base64.b64encode(gzip.compress(log)).decode(), base64.b64encode(log).decode()
+    for stretch in (packed, coded, "/find?name=caf%E9&token%3Dabcdefgh1"):
+        text = f"see {stretch} there"
+        assert [(text[a:b], k) for a, b, k in secret_scan.find_secrets(text)[1]] == [(stretch, "assign")]
+    # Data that unfolds to many pieces is scanned to its end, also across their edges.
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 1 << 20)
+    for size in (3 << 20, (1 << 20) - 8):
+        long = base64.b64encode(gzip.compress("é".encode() * (size // 2) + b" token=abcdefgh1 " + b"\n" * (1 << 20))).decode()
+        assert secret_scan.find_secrets(long)[1] == [(0, len(long), "assign")]
+
+
 def test_redaction_keeps_other_columns(odd):
     assert secret_scan.redact_secrets(odd).columns == odd.columns
     assert secret_scan.redact_secrets(odd).count() == odd.count()
