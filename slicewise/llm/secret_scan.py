@@ -15,7 +15,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -34,14 +35,19 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PERCENT = re.compile(r"(?<![!-~])[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
 _ESCAPES = re.compile(r"(?<![!-~])[!-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Base64 characters of the shortest secret, ``token=`` and eight characters.
+SHORTEST = 19
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % SHORTEST)
 _STANDARD = {ord("-"): "+", ord("_"): "/", ord("="): None}
+_PART = re.compile(r"[A-Za-z0-9+]+|[/_-]")
+_CONTROLS = bytes({*range(32), 127} - {9, 10, 13})
 _COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: Unfolded data is scanned in pieces of about this many bytes, each with the last half of the one before.
 PIECE_BYTES = 64 << 20
 _STEP = 1 << 16
 
 Span = tuple[int, int, str]
+Place = Callable[[int, int], tuple[int, int]]
 
 
 def _find(text: str) -> Iterator[Span]:
@@ -97,27 +103,89 @@ def _pieces(data: bytes, at: int) -> Iterator[str]:
         yield held.decode("latin-1")
 
 
-def _unwrap(text: str) -> Iterator[tuple[int, int, str]]:
-    """Encoded stretches of ``text`` with what they stand for, one piece at a time."""
+def _is_text(data: bytes) -> bool:
+    """Whether ``data`` is mostly text, which characters decoded out of step are not."""
+    return 4 * len(data.decode("utf-8", "ignore").encode().translate(None, _CONTROLS)) >= 3 * len(data)
+
+
+def _around(run: re.Match, offset: int, data: bytes) -> Place:
+    """Maps ranges of ``data``, which is ``run`` decoded from its character ``offset`` on, to places in the text.
+
+    A place takes in its whole part of the run and the parts beside it that
+    decode to text too, but not others, such as the start of a path.
+    """
+    starts, places, last = [], [], (0, 0, 0, 0)
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        nonlocal last
+        if last[0] <= start and end <= last[1]:
+            return last[2:]
+        if not starts:
+            at = 0
+            for m in _PART.finditer(run[0]):
+                starts.append(at)
+                places.append(run.start() + m.start())
+                at += len(m[0])
+            starts.append(at)
+        count = len(places)
+        low, high = offset + start * 4 // 3, min(offset - (-end * 4 // 3), starts[-1])
+        k = own = bisect_right(starts, low) - 1
+        first, left = places[k] + low - starts[k], start
+        while k >= 0 and starts[k] >= offset:
+            byte = -((offset - starts[k]) * 3 // 4)
+            in_step = (starts[k] - offset) % 4 == 0
+            if k == own or left - byte >= 3 or starts[k] == offset:
+                if not (k == own and in_step or _is_text(data[byte:left])):
+                    break
+                if in_step:
+                    first, left = places[k], byte
+            k -= 1
+        k = own = bisect_right(starts, high - 1) - 1
+        final, right = places[k] + high - starts[k], end
+        while k < count:
+            byte = (starts[k + 1] - offset) * 3 // 4
+            if k == own or byte - right >= 3 or k == count - 1:
+                if k != own and not _is_text(data[right:byte]):
+                    break
+                final, right = places[k] + starts[k + 1] - starts[k], max(right, byte)
+                if k == count - 1:
+                    final = run.end()
+            k += 1
+        last = left, right, first, final
+        return first, final
+
+    return place
+
+
+def _unwrap(text: str) -> Iterator[tuple[int, int, str, Place | None]]:
+    """Encoded stretches of ``text`` with what they stand for, one piece at a time.
+
+    Where only a part of a stretch may be encoded, a function comes with it
+    that gives the place of any range of the decoded text.
+    """
     if "%" in text:
         for m in _PERCENT.finditer(text):
-            yield m.start(), m.end(), unquote_to_bytes(m[0]).decode("latin-1")
+            yield m.start(), m.end(), unquote_to_bytes(m[0]).decode("latin-1"), None
     if "\\" in text:
         for m in _ESCAPES.finditer(text):
             inner = _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
-            yield m.start(), m.end(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+            yield m.start(), m.end(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), None
     for m in _BASE64.finditer(text):
         body = m[0].translate(_STANDARD)
-        body = body[: len(body) - (len(body) % 4 == 1)]
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        yield m.start(), m.end(), data.decode("latin-1")
-        done = 0
-        for packed in _COMPRESSED.finditer(data):
-            if packed.start() >= done:
-                for _, end, complete in _inflate(data, packed.start()):
-                    done = end if complete else done
-                for inner in _pieces(data, packed.start()):
-                    yield m.start(), m.end(), inner
+        for offset in range(min(4, len(body) - SHORTEST + 1)):
+            size = len(body) - offset
+            size -= size % 4 == 1
+            data = base64.b64decode(body[offset : offset + size] + "=" * (-size % 4))
+            place = _around(m, offset, data)
+            yield m.start(), m.end(), data.decode("latin-1"), place
+            done = 0
+            for packed in _COMPRESSED.finditer(data):
+                if packed.start() >= done:
+                    end = packed.start()
+                    for _, end, complete in _inflate(data, packed.start()):
+                        done = end if complete else done
+                    for inner in _pieces(data, packed.start()):
+                        yield *place(packed.start(), end), inner, None
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -135,12 +203,15 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         if (found := next(layers, None)) is None:
             work.pop()
             continue
-        span, layer = outer or found[:2], found[2]
+        start, end, layer, place = found
+        span = outer(start, end) if outer else (start, end)
         mark = span, hashlib.blake2b(layer.encode("utf-8", "surrogatepass")).digest()
         if mark not in seen:
             seen.add(mark)
-            hidden.update((*span, kind) for _, _, kind in _find(layer))
-            work.append((span, _unwrap(layer)))
+            if outer or not place:
+                place = lambda *_, span=span: span
+            hidden.update((*place(start, end), kind) for start, end, kind in _find(layer))
+            work.append((place, _unwrap(layer)))
     order = lambda x: (x[0], KINDS.index(x[2]), x[1])
     return sorted(plain, key=order), sorted(hidden - set(plain), key=order)
 

@@ -151,6 +151,14 @@ def test_secrets_in_layers_that_are_not_clean_text(monkeypatch):
         assert secret_scan.find_secrets(long)[1] == [(0, len(long), "assign")]
 
 
+def test_secrets_encoded_inside_longer_runs():
+    # The credential below is made up for this test.
+    coded = base64.b64encode(b"token=abcdefgh").decode()
+    for before in ("", "/", "example/cfg/", "a_b-", "x", "xy", "xyz"):
+        text = f"see {before}{coded} there"
+        assert [(text[a:b], k) for a, b, k in secret_scan.find_secrets(text)[1]] == [(coded, "assign")]
+
+
 def test_redaction_keeps_other_columns(odd):
     assert secret_scan.redact_secrets(odd).columns == odd.columns
     assert secret_scan.redact_secrets(odd).count() == odd.count()
