@@ -37,8 +37,11 @@ _ESCAPES = re.compile(r"(?<![!-~])[!-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 #: Base64 characters of the shortest secret, ``token=`` and eight characters.
 SHORTEST = 19
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % SHORTEST)
-_STANDARD = {ord("-"): "+", ord("_"): "/", ord("="): None}
+#: Long runs of base64 characters, and those that go on over single line breaks, indented or not.
+_BASE64 = re.compile(
+    r"(?<![B])(?=[B]{%d}|[B]+\r?\n[\x20\t]*[B])[B]+(?:\r?\n[\x20\t]*[B]+)*={0,2}".replace("B", "A-Za-z0-9+/_-") % SHORTEST
+)
+_STANDARD = {ord("-"): "+", ord("_"): "/", **dict.fromkeys(map(ord, "=\r\n\x20\t"))}
 _PART = re.compile(r"[A-Za-z0-9+]+|[/_-]")
 _CONTROLS = bytes({*range(32), 127} - {9, 10, 13})
 _COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")

@@ -159,6 +159,21 @@ def test_secrets_encoded_inside_longer_runs():
         assert [(text[a:b], k) for a, b, k in secret_scan.find_secrets(text)[1]] == [(coded, "assign")]
 
 
+def test_secrets_in_wrapped_base64(spark):
+    # The credentials below are made up for this test.
+    rng = random.Random(6)
+    words = [prose(rng, 1, "abcdefgh") + str(i) for i in range(900)]
+    note = f"{prose(rng, 40, words)} password = {'z' * 12} {prose(rng, 400, words)} token={'y' * 12} {prose(rng, 9, words)}".encode()
+    for data in (note, gzip.compress(note)):
+        coded = base64.b64encode(data).decode()
+        for width, end in ((64, "\n"), (76, "\r\n"), (75, "\n"), (16, "\n  ")):
+            wrapped = end.join(coded[i : i + width] for i in range(0, len(coded), width))
+            text = f"note:\nbefore\n{wrapped}\n\nafter"
+            assert [(text[a:b], k) for a, b, k in secret_scan.find_secrets(text)[1]] == [(wrapped, "assign")]
+    clean = secret_scan.redact_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert clean == "note:\nbefore\n[assign removed]\n\nafter"
+
+
 def test_redaction_keeps_other_columns(odd):
     assert secret_scan.redact_secrets(odd).columns == odd.columns
     assert secret_scan.redact_secrets(odd).count() == odd.count()
