@@ -25,14 +25,16 @@ from slicewise.sources.store import cut_lineage
 UNKNOWN = "unknown"
 #: Short notices by which software and texts state their licence.
 NOTICES = {
-    "apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "SPDX-License-Identifier: MIT"],
-    "gpl": ["licensed under the GNU General Public License", "under the terms of the GNU General Public License as published by the Free Software Foundation", "SPDX-License-Identifier: GPL"],
+    "apache": ["Licensed under the Apache License, Version 2.0"],
+    "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "gpl": ["licensed under the GNU General Public License", "under the terms of the GNU General Public License as published by the Free Software Foundation"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "Licensed under the BSD License"],
     "cc-by-nc": ["Licensed under CC BY-NC", "licensed under a Creative Commons Attribution-NonCommercial License"],
-    "cc-by": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution License"],
+    "cc-by": ["Licensed under CC BY", "licensed under a Creative Commons Attribution License"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
 }
+#: The word before a licence's short name, which starts with its family: ``SPDX-License-Identifier: GPL-2.0-only``.
+TAG = "spdx-license-identifier"
 #: Paragraphs of the corpus, about, that the classifier is fitted on.
 TRAINING_PARAGRAPHS = 10_000
 FEATURES = 1 << 13
@@ -52,14 +54,21 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.withColumn("words", _words(F.col("text"))).filter(F.size("words") > 0)
 
 
+def tagged_family(words: Column) -> Column:
+    """The family that a licence tag in ``words`` names, or an empty text."""
+    families = "|".join(sorted(NOTICES, key=len, reverse=True))
+    return F.regexp_extract(F.array_join(words, " "), f"{TAG} ({families})", 1)
+
+
 def closest_notice(words: Column) -> Column:
-    """The family whose notice is covered best by ``words``, with the share covered."""
-    shares = []
+    """The family whose notice is covered best by ``words``, with the share covered; a tag counts as a whole notice."""
+    tag = tagged_family(words)
+    shares = [F.struct((tag != "").cast("double").alias("share"), F.lit(99).alias("length"), tag.alias("family"))]
     for family, notices in NOTICES.items():
         for notice in notices:
-            own = sorted(set(notice.lower().replace(",", " ").replace(":", " ").split()))
-            share = F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / len(own)
-            shares.append(F.struct(share.alias("share"), F.lit(len(own)).alias("length"), F.lit(family).alias("family")))
+            own = F.array_distinct(_words(F.lit(notice)))
+            share = F.size(F.array_intersect(words, own)) / F.size(own)
+            shares.append(F.struct(share.alias("share"), F.size(own).alias("length"), F.lit(family).alias("family")))
     return F.array_max(F.array(*shares))
 
 
@@ -68,7 +77,7 @@ def fit_licenses(lines: DataFrame, most: int = TRAINING_PARAGRAPHS) -> tuple[Pip
     chance = min(1.0, most / max(1, lines.count()))
     sampled = lines.filter(F.pmod(F.xxhash64("doc_id", "line"), F.lit(1 << 30)) < int(chance * (1 << 30)))
     spark = lines.sparkSession
-    known = spark.createDataFrame([(n,) for notices in NOTICES.values() for n in notices], "text string")
+    known = spark.createDataFrame([(n,) for family, notices in NOTICES.items() for n in [*notices, f"{TAG}: {family}"]], "text string")
     rows = sampled.select("words").union(known.select(_words(F.col("text"))))
     notice = closest_notice(F.col("words"))
     labelled = cut_lineage(
@@ -94,14 +103,15 @@ def _features(lines: DataFrame) -> DataFrame:
 
 
 def _classified(model: PipelineModel, lines: DataFrame) -> DataFrame:
-    """The paragraphs whose likeliest class is a licence family, with its likelihood."""
+    """The paragraphs whose likeliest class is a licence family, with its likelihood; a tag is certain."""
     names, classifier = model.stages[0].labels, model.stages[1]
-    scored = classifier.transform(_features(lines.drop("family"))).filter(F.col("prediction") != names.index(UNKNOWN))
+    tag = tagged_family(F.col("words"))
+    scored = classifier.transform(_features(lines.drop("family"))).filter((F.col("prediction") != names.index(UNKNOWN)) | (tag != ""))
     at = F.col("prediction").cast("int") + 1
     return scored.select(
         *[c for c in lines.columns if c != "family"],
-        F.element_at(F.array(*map(F.lit, names)), at).alias("family"),
-        F.element_at(vector_to_array("probability"), at).alias("likelihood"),
+        F.when(tag != "", tag).otherwise(F.element_at(F.array(*map(F.lit, names)), at)).alias("family"),
+        F.when(tag != "", 1.0).otherwise(F.element_at(vector_to_array("probability"), at)).alias("likelihood"),
     )
 
 

@@ -237,6 +237,14 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.line, r.family) for r in got} == {(i, 1, "mit") for i in range(0, 60, 5)}
 
 
+def test_license_tags(spark):
+    tags = {"Apache-2.0": "apache", "MIT": "mit", "GPL-2.0-only": "gpl", "BSD-3-Clause": "bsd", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-4.0": "cc-by", "MPL-2.0": "mpl"}
+    rows = [(i, f"Some line about the weather {i}") for i in range(40)]
+    rows += [(100 + i, f"first\n# SPDX-License-Identifier: {tag}\nlast") for i, tag in enumerate([*tags, "Zlib"])]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in got) == [(100 + i, 1, family) for i, family in enumerate(tags.values())]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     model = language_id.fit_languages(empty)
