@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 
 from slicewise.operators import catalog, cleaning, loyalty
@@ -44,8 +44,10 @@ def test_staging_tables_share_one_numbering(spark, odd_dir, scratch_dir):
     numbered = jobs.build_ingredient_staging(spark, t.customer_orders, t.pizza_recipes, t.pizza_toppings, scratch_dir)
     lines = {(r.order_id, r.pizza_num): r for r in numbered.collect()}
     assert len(lines) == t.customer_orders.count()
-    per_order = Counter(k[0] for k in lines)
-    assert all(sorted(n for (o, n) in lines if o == order) == list(range(1, c + 1)) for order, c in list(per_order.items())[:200])
+    per_order = defaultdict(list)
+    for order, number in lines:
+        per_order[order].append(number)
+    assert all(sorted(numbers) == list(range(1, len(numbers) + 1)) for numbers in per_order.values())
     excl = spark.read.parquet(os.path.join(scratch_dir, "line_exclusions")).collect()
     for r in excl:
         line = lines[(r.order_id, r.pizza_num)]
