@@ -3,7 +3,7 @@
     python -m slicewise REPORT DATA_DIR [--output PATH] [--show N] [--cores N]
 
 Without ``--output`` the first N rows are printed; with it the full result
-is written as Parquet to PATH (replacing it). ``python -m slicewise --list``
+is written as Parquet to PATH, which must not exist yet. ``python -m slicewise --list``
 prints the available reports.
 """
 
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = tune(active) if active else local_session(args.cores)
     result = reports_by_name[args.report](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -4,11 +4,10 @@ from slicewise.functions.delivery import (
     distance_value,
     duration_value,
     is_cancelled,
-    is_delivered,
     line_price,
     pickup_time_value,
 )
-from slicewise.functions.numeric import div_trunc, ratio_or_null, round_ratio_half_up, to_micros
+from slicewise.functions.numeric import div_trunc, round_ratio_half_up, to_micros
 from slicewise.functions.text import (
     blank_missing,
     distinct_id_list,
@@ -17,9 +16,10 @@ from slicewise.functions.text import (
     is_missing,
     list_tokens,
 )
-from slicewise.functions.timeutil import day_of, minutes_between
+from slicewise.functions.timeutil import at_micros, day_of, micros_of, minutes_between
 
 __all__ = [
+    "at_micros",
     "blank_missing",
     "day_of",
     "div_trunc",
@@ -29,13 +29,12 @@ __all__ = [
     "has_change",
     "id_list",
     "is_cancelled",
-    "is_delivered",
     "is_missing",
     "line_price",
     "list_tokens",
+    "micros_of",
     "minutes_between",
     "pickup_time_value",
-    "ratio_or_null",
     "round_ratio_half_up",
     "to_micros",
 ]

@@ -73,12 +73,6 @@ def is_cancelled(cancellation: Column | str) -> Column:
     return F.coalesce(F.lower(F.trim(c)).endswith("cancellation"), F.lit(False))
 
 
-def is_delivered(distance: Column | str, cancellation: Column | str) -> Column:
-    """A cleaned delivery row that reached the customer: a recorded distance and no cancellation."""
-    d = F.col(distance) if isinstance(distance, str) else distance
-    return (d != 0) & ~is_cancelled(cancellation)
-
-
 def line_price(pizza_id: Column | str, prices: dict[int, int] | None = None, default: int = 10) -> Column:
     """Fixed menu price of a pizza line: 12 for pizza 1, 10 for anything else.
 

@@ -43,11 +43,6 @@ def round_ratio_half_up(num: Column, den: Column, places: int = 2) -> Column:
     return F.when(d != 0, q.cast("double") / F.lit(float(scale)))
 
 
-def ratio_or_null(num: Column, den: Column) -> Column:
-    """``num / den`` as DOUBLE, NULL when ``den`` is 0."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
 def div_trunc(num: Column, den: Column) -> Column:
     """Integer division truncated toward zero, exact for any BIGINT operands (BIGINT result).
 

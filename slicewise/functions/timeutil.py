@@ -31,3 +31,17 @@ def day_of(ts: Column | str) -> Column:
     """Calendar date of a zone-less timestamp, as recorded."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return c.cast("date")
+
+
+def micros_of(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 to a zone-less timestamp, as BIGINT."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    seconds = F.unix_date(c.cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
+def at_micros(micros: Column | str) -> Column:
+    """The zone-less timestamp that :func:`micros_of` turned into ``micros``."""
+    c = F.col(micros) if isinstance(micros, str) else micros
+    seconds = (c.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -89,12 +89,6 @@ def quarantined_deliveries(runner_orders: DataFrame) -> DataFrame:
     return parse_deliveries(runner_orders).filter(~F.col("_parseable")).select(*DELIVERY_COLUMNS)
 
 
-def split_deliveries(runner_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` from one parse of the raw deliveries."""
-    parsed = parse_deliveries(runner_orders)
-    return _typed(parsed), parsed.filter(~F.col("_parseable")).select(*DELIVERY_COLUMNS)
-
-
 def distinct_deliveries(runner_orders: DataFrame) -> DataFrame:
     """Cleaned deliveries with exact repeats (re-sent copies) counted once."""
     return clean_deliveries(runner_orders).distinct()

@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slicewise.functions.delivery import is_cancelled, line_price
+from slicewise.functions.delivery import MISSING_PICKUP, is_cancelled, line_price
 from slicewise.functions.numeric import MICRO, div_trunc, round_ratio_half_up, to_micros
-from slicewise.functions.timeutil import minutes_between
-from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, clean_deliveries, distinct_deliveries
+from slicewise.functions.timeutil import at_micros, micros_of, minutes_between
+from slicewise.operators.cleaning import CLEAN_DELIVERIES_SQL, clean_deliveries, distinct_deliveries, parse_deliveries
+from slicewise.operators.running import max_before
 
 
 def _days_from(origin: str):
@@ -180,55 +181,143 @@ def runner_scorecard(
     """One row per runner (registered or assigned): registration, assignments, success rate,
     average pickup minutes, average speed, revenue and average valid rating.
 
-    Each measure is its own per-runner aggregate; they meet in left joins on
-    ``runner_id``, where every side holds one row per runner.
+    Each large table is read once and brought to one row per order, so one
+    join by order supplies all measures; runners that appear only in records
+    that don't parse are listed without any.
     """
-    d = distinct_deliveries(runner_orders)
-    ids = runners.select("runner_id").union(runner_orders.select("runner_id")).distinct()
-    reg = runners.groupBy("runner_id").agg(F.min("registration_date").alias("registration_date"))
-    moving = (F.col("duration") != 0) & (F.col("distance") != 0)
-    stats = d.groupBy("runner_id").agg(
-        F.count(F.lit(1)).alias("assigned_orders"),
-        F.count_if(F.col("distance") != 0).alias("delivered_orders"),
-        F.avg(F.when(moving, F.col("distance") / (F.col("duration") / 60))).alias("avg_speed_kmh"),
+    orders = customer_orders.groupBy("order_id").agg(
+        F.sum(line_price("pizza_id")).alias("_gross"), F.collect_set("order_time").alias("_ordered")
     )
-    pickup = avg_pickup_minutes(customer_orders, runner_orders).withColumnRenamed(
-        "average_pickup_minutes", "avg_pickup_minutes"
-    )
-    gross = customer_orders.groupBy("order_id").agg(F.sum(line_price("pizza_id")).cast("bigint").alias("_gross"))
-    revenue = (
-        d.filter(~is_cancelled("cancellation"))
-        .join(gross, "order_id")
-        .groupBy("runner_id")
-        .agg(F.sum("_gross").cast("bigint").alias("revenue"))
+    ratings = (
+        runner_ratings.distinct()
+        .filter(F.col("rating").between(1, 5))
+        .groupBy("order_id")
+        .agg(F.sum("rating").alias("_stars"), F.count(F.lit(1)).alias("_ratings"))
     )
-    delivered = d.filter(F.col("distance") != 0).select("runner_id", "order_id").distinct()
-    valid_ratings = runner_ratings.distinct().filter(F.col("rating").between(1, 5)).select("order_id", "rating")
-    rating = delivered.join(valid_ratings, "order_id").groupBy("runner_id").agg(
-        F.avg("rating").cast("double").alias("avg_rating")
+    parsed = parse_deliveries(runner_orders)
+    values = [F.when(F.col("_parseable"), F.col(f"_{c}")).alias(c) for c in ("pickup_time", "distance", "duration", "cancellation")]
+    records = parsed.select("order_id", "runner_id", "_parseable", *values).distinct()
+    travelled = F.col("distance") != 0
+    speed = F.when(travelled & (F.col("duration") != 0), F.col("distance") / (F.col("duration") / 60))
+    per_order = (
+        records.groupBy("order_id", "runner_id")
+        .agg(
+            F.count_if("_parseable").alias("_assigned"),
+            F.count_if(travelled).alias("_delivered"),
+            F.count_if(F.col("_parseable") & ~is_cancelled("cancellation")).alias("_paid"),
+            F.sum(speed).alias("_speeds"),
+            F.count(speed).alias("_timed"),
+            F.collect_set(F.when(travelled, F.col("pickup_time"))).alias("_picked_up"),
+        )
+        .join(orders, "order_id", "left")
+        .join(ratings, "order_id", "left")
     )
-    j = (
-        ids.join(reg, "runner_id", "left")
-        .join(stats, "runner_id", "left")
-        .join(pickup, "runner_id", "left")
-        .join(revenue, "runner_id", "left")
-        .join(rating, "runner_id", "left")
+    # An order has one order time and one pickup time, save for conflicting records.
+    waits = F.flatten(F.transform("_picked_up", lambda p: F.transform("_ordered", lambda o: minutes_between(o, p))))
+    rated = F.col("_delivered") > 0
+    totals = per_order.withColumn("_waits", waits).groupBy("runner_id").agg(
+        F.sum("_assigned").alias("assigned_orders"),
+        F.sum("_delivered").alias("delivered_orders"),
+        div_trunc(
+            F.sum(F.aggregate("_waits", F.lit(0).cast("bigint"), lambda a, b: a + b)), F.sum(F.greatest(F.size("_waits"), F.lit(0)))
+        ).alias("avg_pickup_minutes"),
+        (F.sum("_speeds") / F.sum("_timed")).alias("avg_speed_kmh"),
+        F.sum(F.col("_gross") * F.col("_paid")).alias("revenue"),
+        (F.sum(F.when(rated, F.col("_stars"))) / F.sum(F.when(rated, F.col("_ratings")))).alias("avg_rating"),
     )
-    assigned = F.coalesce(F.col("assigned_orders"), F.lit(0))
-    delivered_n = F.coalesce(F.col("delivered_orders"), F.lit(0))
-    return j.select(
+    registered = runners.groupBy("runner_id").agg(F.min("registration_date").alias("registration_date"))
+    assigned = F.coalesce("assigned_orders", F.lit(0))
+    delivered = F.coalesce("delivered_orders", F.lit(0))
+    return registered.join(totals, "runner_id", "full").select(
         "runner_id",
         "registration_date",
         assigned.cast("bigint").alias("assigned_orders"),
-        delivered_n.cast("bigint").alias("delivered_orders"),
-        F.when(assigned > 0, delivered_n * F.lit(100.0) / assigned).cast("double").alias("success_pct"),
+        delivered.cast("bigint").alias("delivered_orders"),
+        F.when(assigned > 0, delivered * F.lit(100.0) / assigned).cast("double").alias("success_pct"),
         "avg_pickup_minutes",
         "avg_speed_kmh",
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
+        F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue"),
         "avg_rating",
     )
 
 
+def under_way(runner_orders: DataFrame) -> DataFrame:
+    """When each delivery is under way: ``runner_id, start, end`` (microseconds, end excluded) and ``km``.
+
+    Counted are deliveries with a pickup time and a duration that were not
+    cancelled, re-sent copies once.
+    """
+    counted = distinct_deliveries(runner_orders).filter(
+        (F.col("pickup_time") != F.lit(MISSING_PICKUP).cast("timestamp_ntz"))
+        & (F.col("duration") > 0)
+        & ~is_cancelled("cancellation")
+    )
+    start = micros_of("pickup_time")
+    return counted.select(
+        "runner_id", start.alias("start"), (start + F.greatest(to_micros("duration") * 60, F.lit(1))).alias("end"),
+        to_micros("distance").alias("km"),
+    )
+
+
+def peak_concurrent_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """Per day, the largest number of deliveries under way at once and the first moment it is reached.
+
+    A delivery that runs past midnight counts on both days, on the second from
+    00:00:00. Each day is swept by itself over the net change per moment, so
+    its window holds at most one row per moment at which something changes.
+    """
+    day = 86_400_000_000
+    days = F.sequence(F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))
+    daily = under_way(runner_orders).withColumn("day", F.explode(days))
+    begins = F.greatest(F.col("start"), F.col("day") * day)
+    changes = F.array(
+        F.struct(begins.alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    )
+    moments = (
+        daily.select("day", F.inline(changes))
+        .filter(F.col("at") < (F.col("day") + 1) * day)
+        .groupBy("day", "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    # The most deliveries, and of those moments the earliest.
+    peak = moments.withColumn("running", running).groupBy("day").agg(F.max(F.struct("running", (-F.col("at")).alias("before"))).alias("peak"))
+    return peak.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("delivery_day"),
+        F.col("peak.running").alias("peak_deliveries"),
+        at_micros(-F.col("peak.before")).alias("peak_time"),
+    )
+
+
+def runner_shifts(runner_orders: DataFrame, break_minutes: int = 120) -> DataFrame:
+    """Each runner's shifts: start, end, deliveries, busy minutes and km.
+
+    A shift ends when none of the runner's deliveries is under way for more
+    than ``break_minutes``. Time in which deliveries overlap is busy once.
+    Histories are swept in slices of a week, so that even a runner with a large
+    share of all deliveries is spread over tasks.
+    """
+    week = 7 * 86_400_000_000
+    starts = under_way(runner_orders).groupBy("runner_id", "start").agg(
+        F.max("end").alias("end"), F.count(F.lit(1)).alias("n"), F.sum("km").alias("km")
+    )
+    swept = max_before(starts, "end", "runner_id", "start", week, "busy_until")
+    first = F.col("busy_until").isNull() | (F.col("start") - F.col("busy_until") > break_minutes * 60_000_000)
+    opened = max_before(swept.withColumn("opening", F.when(first, F.col("start"))), "opening", "runner_id", "start", week, "opened")
+    busy = F.greatest(F.col("end") - F.greatest(F.col("start"), F.coalesce("busy_until", "start")), F.lit(0))
+    shifts = opened.groupBy("runner_id", F.coalesce("opening", "opened").alias("shift")).agg(
+        F.max("end").alias("end"), F.sum("n").alias("n"), F.sum(busy).alias("busy"), F.sum("km").alias("km")
+    )
+    return shifts.select(
+        "runner_id",
+        at_micros("shift").alias("shift_start"),
+        at_micros("end").alias("shift_end"),
+        F.col("n").cast("bigint").alias("deliveries"),
+        (F.col("busy") / F.lit(60_000_000.0)).alias("busy_minutes"),
+        (F.col("km") / F.lit(float(MICRO))).alias("total_km"),
+    )
+
+
 def runner_daily_load(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per runner and order day: assigned and delivered orders, delivered km and busy minutes.
 
@@ -393,3 +482,30 @@ SELECT d.runner_id, o.order_day,
 FROM d JOIN o ON d.order_id = o.order_id
 GROUP BY d.runner_id, o.order_day
 """
+
+_UNDER_WAY = f"""
+SELECT runner_id, pickup_time AS s, pickup_time + to_microseconds(CAST(round(duration * 60000000) AS BIGINT)) AS e, distance
+FROM ({_DISTINCT}) d
+WHERE pickup_time <> TIMESTAMP '1900-01-01 00:00:00' AND duration > 0 AND NOT (lower(trim(cancellation)) LIKE '%cancellation')
+"""
+
+PEAK_CONCURRENT_DELIVERIES_SQL = f"""
+WITH u AS ({_UNDER_WAY}),
+     d AS (SELECT s, e, CAST(unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND),
+                                                    INTERVAL 1 DAY)) AS TIMESTAMP) AS day FROM u),
+     m AS (SELECT DISTINCT day, greatest(s, day) AS t FROM d),
+     c AS (SELECT m.day, m.t, count(*) AS n FROM m JOIN u ON u.s <= m.t AND u.e > m.t GROUP BY m.day, m.t)
+SELECT CAST(day AS DATE) AS delivery_day, max(n) AS peak_deliveries, arg_max(t, (n, -epoch_us(t))) AS peak_time
+FROM c GROUP BY day
+"""
+
+RUNNER_SHIFTS_SQL = f"""
+WITH u AS (SELECT *, max(e) OVER (PARTITION BY runner_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS b
+           FROM ({_UNDER_WAY}) x),
+     n AS (SELECT *, sum(CASE WHEN b IS NULL OR s - b > INTERVAL 120 MINUTE THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY runner_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS shift FROM u)
+SELECT runner_id, min(s) AS shift_start, max(e) AS shift_end, count(*) AS deliveries,
+       sum(greatest(epoch_us(e) - greatest(epoch_us(s), coalesce(epoch_us(b), epoch_us(s))), 0)) / 60000000.0 AS busy_minutes,
+       CAST(sum(CAST(distance AS DECIMAL(24,6))) AS DOUBLE) AS total_km
+FROM n GROUP BY runner_id, shift
+"""

@@ -1,8 +1,8 @@
 """Ingredient analytics: recipes, per-line exclusions and extras, labels and usage.
 
 Topping lists are text (``'2, 6'``); :func:`slicewise.functions.id_list`
-parses them. The catalogue tables (names, recipes, toppings) are tiny and
-broadcast after a size check.
+parses them. The catalogue tables (names, recipes, toppings) are tiny; Spark
+broadcasts them by its own size check.
 
 Scale: everything a line's label or ingredient list depends on is its
 ``(pizza_id, exclusions, extras)`` text. The heavy work (splitting lists,

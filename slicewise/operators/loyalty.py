@@ -3,7 +3,7 @@
 Purchases are a bag: identical rows are separate items and always count.
 A customer's join date is the earliest non-null ``join_date`` among their
 enrolment rows (some customers enrolled twice). The menu is a small fixed
-catalogue and is broadcast after a size check.
+catalogue that Spark broadcasts by its own size check.
 
 Skew: one loyalty card may hold a large share of all purchases. Per-customer
 results are therefore built from aggregations (which combine map-side

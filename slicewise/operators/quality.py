@@ -1,4 +1,4 @@
-"""Data-quality report over the raw free-text columns of orders and deliveries.
+"""Data quality of orders: the format of raw text columns, and records that don't fit together.
 
 Every value of the checked columns gets exactly one status:
 
@@ -15,11 +15,20 @@ aggregation, so the report costs one scan per table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicewise.functions.delivery import distance_value, duration_value, pickup_time_value
-from slicewise.operators.cleaning import DISTANCE_UNIT_SQL, DURATION_UNIT_SQL, number_sql, pickup_sql
+from slicewise.functions.delivery import distance_value, duration_value, is_cancelled, pickup_time_value
+from slicewise.operators.cleaning import (
+    CLEAN_DELIVERIES_SQL,
+    DISTANCE_UNIT_SQL,
+    DURATION_UNIT_SQL,
+    number_sql,
+    parse_deliveries,
+    pickup_sql,
+)
 
 # A list of whole numbers separated by commas, blanks allowed around them.
 ID_LIST_PATTERN = r"^[ ]*[0-9]+[ ]*(,[ ]*[0-9]+[ ]*)*$"
@@ -76,6 +85,67 @@ def order_data_quality_report(customer_orders: DataFrame, runner_orders: DataFra
     )
 
 
+def order_issues(customer_orders: DataFrame, runner_orders: DataFrame, runner_ratings: DataFrame) -> DataFrame:
+    """One row per order and issue: where an order's lines, delivery records and ratings don't fit together.
+
+    ``no_delivery``, ``no_lines``: the other side has no row.
+    ``rating_without_delivery``: rated, but without an uncancelled delivery record.
+    ``conflicting_lines``: several customers or order times.
+    ``conflicting_deliveries``: parseable records with different values; the
+    spelling of the cancellation doesn't matter.
+
+    What each table says about an order is reduced to marks, minima and maxima
+    of plain numbers, so a single hash aggregation over all three judges it.
+    """
+    parsed = parse_deliveries(runner_orders)
+    # Only the few records of one order are compared by this hash.
+    content = F.xxhash64(
+        F.col("runner_id").isNull(), "runner_id", "_pickup_time", "_distance", "_duration", F.lower(F.trim("_cancellation"))
+    )
+    evidence = [
+        customer_orders.select("order_id", F.lit(1).alias("lines"), "customer_id", "order_time"),
+        parsed.select(
+            "order_id",
+            F.lit(1).alias("deliveries"),
+            F.when(~is_cancelled("cancellation"), 1).alias("uncancelled"),
+            F.when(F.col("_parseable"), content).alias("content"),
+        ),
+        runner_ratings.select("order_id", F.lit(1).alias("ratings")),
+    ]
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), evidence)
+    marks = ["lines", "deliveries", "uncancelled", "ratings"]
+    compared = ["customer_id", "order_time", "content"]
+    orders = united.groupBy("order_id").agg(
+        *[F.max(m).isNotNull().alias(m) for m in marks],
+        *[F.coalesce(F.min(c) != F.max(c), F.lit(False)).alias(f"differs_{c}") for c in compared],
+    )
+    issues = {
+        "no_delivery": F.col("lines") & ~F.col("deliveries"),
+        "no_lines": F.col("deliveries") & ~F.col("lines"),
+        "rating_without_delivery": F.col("ratings") & ~F.col("uncancelled"),
+        "conflicting_lines": F.col("differs_customer_id") | F.col("differs_order_time"),
+        "conflicting_deliveries": F.col("differs_content"),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in issues.items()]))
+    return orders.select("order_id", F.explode(found).alias("issue"))
+
+
+ORDER_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT order_id, min(customer_id) <> max(customer_id) OR min(order_time) <> max(order_time) AS differs
+           FROM customer_orders GROUP BY order_id),
+     r AS (SELECT order_id, bool_or(cancellation IS NULL OR NOT (lower(trim(cancellation)) LIKE '%cancellation')) AS uncancelled
+           FROM runner_orders GROUP BY order_id),
+     c AS (SELECT order_id FROM (SELECT DISTINCT order_id, runner_id, pickup_time, distance, duration, lower(trim(cancellation))
+                                 FROM ({CLEAN_DELIVERIES_SQL}) x) y GROUP BY order_id HAVING count(*) > 1)
+SELECT order_id, 'no_delivery' AS issue FROM l WHERE order_id NOT IN (SELECT order_id FROM r)
+UNION ALL SELECT order_id, 'no_lines' FROM r WHERE order_id NOT IN (SELECT order_id FROM l)
+UNION ALL SELECT DISTINCT order_id, 'rating_without_delivery' FROM runner_ratings
+          WHERE order_id NOT IN (SELECT order_id FROM r WHERE uncancelled)
+UNION ALL SELECT order_id, 'conflicting_lines' FROM l WHERE differs
+UNION ALL SELECT order_id, 'conflicting_deliveries' FROM c
+"""
+
+
 # Reference SQL (DuckDB) of the report.
 def _status_sql(col: str, valid: str) -> str:
     return (

@@ -1,8 +1,8 @@
 """Jobs that write tables: cleaning, staging, ratings load, catalogue upsert, nightly report.
 
-Every job takes input DataFrames and output paths, writes with
-replace-on-rerun semantics (a rerun leaves one complete table, never two
-copies) and returns what it wrote, read back from storage. When a job's
+Every job takes input DataFrames and output paths, writes a new version of
+each table (a rerun leaves one complete current version, never two copies)
+and returns what it wrote, read back from storage. When a job's
 later steps depend on an earlier table, they read the written table, which
 both cuts the plan's lineage and guarantees that all tables share the same
 values (for example one line numbering for every staging table).
@@ -16,11 +16,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.operators import catalog, cleaning, ingredients, pricing
-from slicewise.sources.schemas import CLEAN_DELIVERIES_SCHEMA, CLEAN_ORDER_LINES_SCHEMA, RAW_SCHEMAS
-from slicewise.sources.store import cut_lineage, read_table, replace_table
+from slicewise.operators import catalog, cleaning, ingredients, pricing, quality
+from slicewise.sources.store import new_version, replace_table
 
-RATINGS_SCHEMA = RAW_SCHEMAS["runner_ratings"]
 # How browsable CSV files spell NULL.
 NULL_MARKER = "\\N"
 
@@ -38,8 +36,7 @@ def run_together(*steps: Callable[[], object]) -> list[object]:
 
 def write_clean_order_lines(spark: SparkSession, customer_orders: DataFrame, path: str) -> DataFrame:
     """Clean raw order lines and replace the table at ``path``; returns the stored rows."""
-    replace_table(cleaning.clean_order_lines(customer_orders), path)
-    return read_table(spark, path, CLEAN_ORDER_LINES_SCHEMA)
+    return replace_table(cleaning.clean_order_lines(customer_orders), path)
 
 
 def write_clean_deliveries(
@@ -48,24 +45,13 @@ def write_clean_deliveries(
     """Parse raw deliveries into the table at ``path``; unparseable rows go, unchanged,
     to ``quarantine_path``. Both tables are replaced; returns the stored clean rows.
 
-    The parse runs once: its result is cached for the two writes, which run
-    as concurrent jobs.
+    The writes run as concurrent jobs that each parse the rows as they read them.
     """
-    parsed = cleaning.parse_deliveries(runner_orders).persist()
-    try:
-        clean = parsed.filter("_parseable").select(
-            "order_id",
-            "runner_id",
-            parsed["_pickup_time"].alias("pickup_time"),
-            parsed["_distance"].alias("distance"),
-            parsed["_duration"].alias("duration"),
-            parsed["_cancellation"].alias("cancellation"),
-        )
-        bad = parsed.filter(~parsed["_parseable"]).select(*cleaning.DELIVERY_COLUMNS)
-        run_together(lambda: replace_table(clean, path), lambda: replace_table(bad, quarantine_path))
-    finally:
-        parsed.unpersist()
-    return read_table(spark, path, CLEAN_DELIVERIES_SCHEMA)
+    clean, _ = run_together(
+        lambda: replace_table(cleaning.clean_deliveries(runner_orders), path),
+        lambda: replace_table(cleaning.quarantined_deliveries(runner_orders), quarantine_path),
+    )
+    return clean
 
 
 def build_ingredient_staging(
@@ -83,12 +69,10 @@ def build_ingredient_staging(
     copy, so all of them share one line numbering; those five tables are
     written as concurrent jobs.
     """
-    numbered_path = os.path.join(out_dir, "numbered_lines")
     numbered = cleaning.number_order_lines(cleaning.clean_order_lines(customer_orders)).select(
         *cleaning.NUMBERED_LINE_COLUMNS
     )
-    replace_table(numbered, numbered_path)
-    stored = spark.read.parquet(numbered_path)
+    stored = replace_table(numbered, os.path.join(out_dir, "numbered_lines"))
     tables = {
         "recipe_ingredients": ingredients.recipe_ingredients(pizza_recipes, pizza_toppings),
         "line_exclusions": ingredients.line_exclusions(stored, pizza_toppings),
@@ -110,8 +94,7 @@ def load_runner_ratings(spark: SparkSession, runner_ratings: DataFrame, path: st
     typed = runner_ratings.selectExpr(
         "CAST(order_id AS BIGINT) AS order_id", "CAST(rating AS INT) AS rating", "CAST(review AS STRING) AS review"
     )
-    replace_table(typed, path)
-    return read_table(spark, path, RATINGS_SCHEMA)
+    return replace_table(typed, path)
 
 
 def upsert_catalog_item(
@@ -126,23 +109,16 @@ def upsert_catalog_item(
     """Replace or insert pizza ``new_id`` whose recipe lists every topping of the other recipes.
 
     The stored names and recipes tables at the two paths are replaced by the
-    updated catalogue; the inputs may be those very tables, so the updated
-    rows are checkpointed before the overwrite. Returns the joined catalogue
-    read back from storage.
+    updated catalogue; the inputs may be those very tables. Returns the joined
+    catalogue read back from storage.
     """
     names, recipes = catalog.upsert_all_toppings_item(pizza_names, pizza_recipes, new_id, new_name)
-    names, recipes = cut_lineage(names), cut_lineage(recipes)
-    replace_table(names, names_path)
-    replace_table(recipes, recipes_path)
-    return catalog.catalogue(
-        read_table(spark, names_path, RAW_SCHEMAS["pizza_names"]),
-        read_table(spark, recipes_path, RAW_SCHEMAS["pizza_recipes"]),
-    )
+    return catalog.catalogue(replace_table(names, names_path), replace_table(recipes, recipes_path))
 
 
 def publish_browsable(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
-    """Write ``df`` as CSV with a header at ``path`` (replacing it) for spreadsheet users,
-    and return the rows read back with ``schema``.
+    """Write ``df`` as CSV with a header into a new folder under ``path`` for spreadsheet users,
+    and return the rows read back with ``schema``. The newest folder sorts last.
 
     Blanks around values are kept exactly. NULL is written as ``\\N`` (the
     usual marker of bulk loaders) so that it stays distinct from ''.
@@ -153,8 +129,9 @@ def publish_browsable(spark: SparkSession, df: DataFrame, path: str, schema: str
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": NULL_MARKER,
     }
-    df.write.mode("overwrite").options(**options).csv(path)
-    return spark.read.schema(schema).options(**options).csv(path)
+    folder = os.path.join(path, new_version())
+    df.write.options(**options).csv(folder)
+    return spark.read.schema(schema).options(**options).csv(folder)
 
 
 def delivery_report_refresh(
@@ -181,9 +158,14 @@ def delivery_report_refresh(
         ),
     )
     report = pricing.report_from_clean(lines, deliveries, runner_ratings)
-    report_path = os.path.join(out_dir, "delivery_report")
-    replace_table(report, report_path)
-    return spark.read.parquet(report_path)
+    return replace_table(report, os.path.join(out_dir, "delivery_report"))
+
+
+def reconcile_orders(
+    customer_orders: DataFrame, runner_orders: DataFrame, runner_ratings: DataFrame, path: str
+) -> DataFrame:
+    """Replace the table at ``path`` with every order whose records don't fit together; returns the stored rows."""
+    return replace_table(quality.order_issues(customer_orders, runner_orders, runner_ratings), path)
 
 
 # ---------------------------------------------------------------------------

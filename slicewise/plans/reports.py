@@ -19,18 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators import (
     approx,
+    arrivals,
+    baskets,
     cleaning,
     deliveries,
     ingredients,
     loyalty,
     orders,
     pricing,
+    programme,
     quality,
     trends,
 )
 from slicewise.plans import jobs
 from slicewise.sources.schemas import CLEAN_DELIVERIES_SCHEMA, CLEAN_ORDER_LINES_SCHEMA
-from slicewise.sources.store import read_merged, source_tag, table_location
+from slicewise.sources.store import read_current, source_tag, table_location
 from slicewise.sources.tables import RawTables, read_raw_stream
 from slicewise.streaming import jobs as streams
 
@@ -434,6 +437,41 @@ def top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.top_exclusion(t.customer_orders, t.pizza_toppings)
 
 
+# --- planning -----------------------------------------------------------------
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source table and event day: rows, rows that came after later events, and the largest lateness."""
+    return arrivals.late_arrival_report(RawTables(spark, data_dir).arrivals)
+
+
+def peak_concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most deliveries under way at once and when that number was first reached."""
+    return deliveries.peak_concurrent_deliveries(RawTables(spark, data_dir).runner_orders)
+
+
+def runner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each runner's deliveries grouped into shifts that long breaks separate."""
+    return deliveries.runner_shifts(RawTables(spark, data_dir).runner_orders)
+
+
+def dishes_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of dishes bought on the same visit, and how much more often than by chance."""
+    t = RawTables(spark, data_dir)
+    return baskets.dishes_bought_together(t.purchases, t.menu)
+
+
+def loyalty_programme_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' visits and spending in the 90 days before and after joining, per join month."""
+    t = RawTables(spark, data_dir)
+    return programme.loyalty_programme_effect(t.purchases, t.members, t.menu)
+
+
+def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, dish and membership, with every subtotal and the grand total."""
+    t = RawTables(spark, data_dir)
+    return programme.sales_rollup(t.purchases, t.members, t.menu)
+
+
 # --- data quality, approximations and trend models ---------------------------
 
 def order_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,10 +586,19 @@ def delivery_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of orders whose lines, deliveries and ratings don't fit together, one row per issue."""
+    t = RawTables(spark, data_dir)
+    return jobs.reconcile_orders(
+        t.customer_orders, t.runner_orders, t.runner_ratings, table_location(spark, "order_issues")
+    )
+
+
 # --- streaming jobs, run until caught up with the data folder -------------------
 
-def _stream_dir(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
-    return table_location(spark, "streams", name, source_tag(os.path.join(data_dir, f"{table}.parquet")))
+def _stream_dir(spark: SparkSession, name: str, data_dir: str, *tables: str) -> str:
+    tags = [source_tag(spark, os.path.join(data_dir, f"{table}.parquet")) for table in tables]
+    return table_location(spark, "streams", name, "-".join(tags))
 
 
 def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -581,7 +628,7 @@ def merge_delivery_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )
     streams.run_to_end(*qs)
-    return read_merged(spark, f"{base}/table").select(*cleaning.DELIVERY_COLUMNS)
+    return read_current(spark, f"{base}/table", ["order_id"]).select(*cleaning.DELIVERY_COLUMNS)
 
 
 def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -591,7 +638,7 @@ def stream_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
         read_raw_stream(spark, data_dir, "purchases"), RawTables(spark, data_dir).menu, f"{base}/table", f"{base}/checkpoint"
     )
     streams.run_to_end(q)
-    return read_merged(spark, f"{base}/table").select("customer_id", "total_points")
+    return read_current(spark, f"{base}/table", ["customer_id"]).select("customer_id", "total_points")
 
 
 def stream_runner_delivery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,14 +648,29 @@ def stream_runner_delivery_totals(spark: SparkSession, data_dir: str) -> DataFra
         read_raw_stream(spark, data_dir, "runner_orders"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )
     streams.run_to_end(*qs)
-    return read_merged(spark, f"{base}/table").select("runner_id", "assigned_orders", "delivered_orders", "total_km")
+    totals = read_current(spark, f"{base}/table", ["runner_id"])
+    return totals.select("runner_id", "assigned_orders", "delivered_orders", "total_km")
 
 
 def stream_hourly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pizzas and distinct orders per one-hour window of order time, late lines included."""
     base = _stream_dir(spark, "hourly_order_counts", data_dir, "customer_orders")
-    q = streams.stream_hourly_order_counts(
+    qs = streams.stream_hourly_order_counts(
         read_raw_stream(spark, data_dir, "customer_orders"), f"{base}/table", f"{base}/checkpoint"
     )
-    streams.run_to_end(q)
+    streams.run_to_end(*qs)
     return streams.read_hourly_order_counts(spark, f"{base}/table")
+
+
+def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live pizza count, order time and status of every order, whichever of its records comes first."""
+    base = _stream_dir(spark, "order_status", data_dir, "customer_orders", "runner_orders")
+    qs = streams.stream_order_status(
+        read_raw_stream(spark, data_dir, "customer_orders"),
+        read_raw_stream(spark, data_dir, "runner_orders"),
+        f"{base}/table",
+        f"{base}/quarantine",
+        f"{base}/checkpoint",
+    )
+    streams.run_to_end(*qs)
+    return read_current(spark, f"{base}/table", ["order_id"]).select("order_id", "pizza_count", "order_time", "status")

@@ -30,6 +30,8 @@ RAW_SCHEMAS: dict[str, str] = {
     "pizza_recipes": "pizza_id BIGINT, toppings STRING",
     "pizza_toppings": "topping_id BIGINT, topping_name STRING",
     "runner_ratings": "order_id BIGINT, rating INT, review STRING",
+    # log of rows received into the tables above
+    "arrivals": "source_table STRING, event_time TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ",
 }
 
 # Output schemas of the cleaned tables written by the cleaning jobs.

@@ -7,12 +7,13 @@ nor repeats a row:
 
 * append-only outputs use the Parquet file sink, which commits each
   micro-batch exactly once;
-* keyed tables are updated in ``foreachBatch`` with
-  :func:`slicewise.sources.store.merge_into`, an idempotent upsert, so a
-  micro-batch replayed after a failure rewrites the same rows.
+* keyed tables get each micro-batch's changed rows in ``foreachBatch`` with
+  :func:`slicewise.sources.store.append_changes`, where a batch that is
+  repeated after a failure takes the place of its first try. Read them with
+  :func:`slicewise.sources.store.read_current`.
 
 Rows are never dropped for arriving late: no job uses a watermark to discard
-data. Deduplication of re-sent rows therefore keeps its keys in the state
+data. Running totals and the keys of re-sent rows therefore stay in the state
 store for the life of the query (use the RocksDB state store provider on a
 cluster).
 
@@ -33,7 +34,7 @@ from slicewise.functions.delivery import is_cancelled
 from slicewise.functions.numeric import MICRO, to_micros
 from slicewise.operators import cleaning
 from slicewise.operators.loyalty import purchase_points
-from slicewise.sources.store import merge_into
+from slicewise.sources.store import append_changes, read_current
 
 
 def _start(writer, available_now: bool, interval: str) -> StreamingQuery:
@@ -59,17 +60,16 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, i
     return _start(writer, available_now, interval)
 
 
-def _merging(fn):
-    """Wrap a per-batch function so the batch is computed once even if used several times."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fn(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
+def _keyed_table(
+    changed: DataFrame, path: str, keys: list[str], checkpoint: str, available_now: bool, interval: str
+) -> StreamingQuery:
+    """Keep the rows of ``changed``, an aggregation by ``keys``, as the keyed table at ``path``."""
+    writer = (
+        changed.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: append_changes(batch, path, batch_id, keys))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _start(writer, available_now, interval)
 
 
 def stream_clean_order_lines(
@@ -105,12 +105,17 @@ def stream_clean_deliveries(
     return [clean, bad]
 
 
+def _quarantine(deliveries: DataFrame, path: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Append the deliveries that don't parse, unchanged, to the table at ``path``."""
+    bad = cleaning.quarantined_deliveries(deliveries)
+    return _file_sink(bad, path, os.path.join(checkpoint_dir, "quarantine"), available_now, interval)
+
+
 def merge_delivery_updates(
     deliveries: DataFrame,
     table_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    buckets: int = 32,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
@@ -125,23 +130,16 @@ def merge_delivery_updates(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("order_id").agg(F.max(F.struct(*value_cols)).alias("_v"))
         rows = latest.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-        merge_into(rows, table_path, ["order_id"], buckets)
+        append_changes(rows, table_path, batch_id, ["order_id"])
 
     merge = _start(
         cleaning.clean_deliveries(deliveries)
-        .writeStream.foreachBatch(_merging(upsert))
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", os.path.join(checkpoint_dir, "merge")),
         available_now,
         interval,
     )
-    bad = _file_sink(
-        cleaning.quarantined_deliveries(deliveries),
-        quarantine_path,
-        os.path.join(checkpoint_dir, "quarantine"),
-        available_now,
-        interval,
-    )
-    return [merge, bad]
+    return [merge, _quarantine(deliveries, quarantine_path, checkpoint_dir, available_now, interval)]
 
 
 def stream_loyalty_points(
@@ -152,15 +150,14 @@ def stream_loyalty_points(
     rate: int = 10,
     bonus_ids: tuple[int, ...] = (1,),
     multiplier: int = 2,
-    buckets: int = 32,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep a running points balance per customer as purchases arrive.
 
     The menu is a static lookup joined to each micro-batch; running sums live
-    in the query's state store and each batch's changed balances are merged
-    into ``table_path`` by ``customer_id``.
+    in the query's state store and each batch's changed balances go to the
+    table at ``table_path``, keyed by ``customer_id``.
     """
     priced = purchases.join(menu.select("product_id", "price"), "product_id")
     totals = priced.groupBy("customer_id").agg(
@@ -168,16 +165,7 @@ def stream_loyalty_points(
             "total_points"
         )
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, table_path, ["customer_id"], buckets)
-
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_merging(upsert))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, available_now, interval)
+    return _keyed_table(totals, table_path, ["customer_id"], checkpoint, available_now, interval)
 
 
 def stream_runner_delivery_totals(
@@ -185,7 +173,6 @@ def stream_runner_delivery_totals(
     table_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    buckets: int = 32,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
@@ -193,102 +180,93 @@ def stream_runner_delivery_totals(
 
     Cleaned rows are deduplicated on all their values in the state store (a
     copy arriving days later is still recognised), then summed per runner;
-    changed totals are merged into ``table_path``. Unparseable rows go to
-    ``quarantine_path``.
+    changed totals go to the table at ``table_path``, keyed by ``runner_id``.
+    Unparseable rows go to ``quarantine_path``.
     """
     clean = cleaning.clean_deliveries(deliveries).dropDuplicates(cleaning.DELIVERY_COLUMNS)
     delivered = (F.col("distance") != 0) & ~is_cancelled("cancellation")
+    km = F.sum(F.when(delivered, to_micros("distance")))
     totals = clean.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("assigned_orders"),
         F.count_if(delivered).alias("delivered_orders"),
-        F.sum(F.when(delivered, to_micros("distance"))).alias("_km_micros"),
+        (F.coalesce(km, F.lit(0)).cast("double") / F.lit(float(MICRO))).alias("total_km"),
     )
+    table = _keyed_table(totals, table_path, ["runner_id"], os.path.join(checkpoint_dir, "totals"), available_now, interval)
+    return [table, _quarantine(deliveries, quarantine_path, checkpoint_dir, available_now, interval)]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "runner_id",
-            "assigned_orders",
-            "delivered_orders",
-            (F.coalesce(F.col("_km_micros"), F.lit(0)).cast("double") / F.lit(float(MICRO))).alias("total_km"),
-        )
-        merge_into(rows, table_path, ["runner_id"], buckets)
 
-    merge = _start(
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_merging(upsert))
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "totals")),
-        available_now,
-        interval,
+def stream_order_status(
+    order_lines: DataFrame,
+    deliveries: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> list[StreamingQuery]:
+    """Live pizza count, order time and status of every order, from order lines and delivery records.
+
+    Both streams feed one running aggregation by ``order_id``, so either may
+    come first and be as late as it likes. An order is ``placed`` until it
+    has a delivery record, then ``assigned``; ``cancelled`` outranks that, and
+    ``delivered`` outranks all. Only the highest rank is kept, so a delivery
+    record that is sent again changes nothing. Changed orders go to the table
+    at ``table_path``, keyed by ``order_id``; deliveries that don't parse go to
+    ``quarantine_path`` and don't count.
+    """
+    placed = order_lines.select("order_id", F.lit(1).alias("pizzas"), "order_time", F.lit(0).alias("rank"))
+    cancelled = is_cancelled("cancellation")
+    rank = F.when(~cancelled & (F.col("distance") != 0), 3).when(cancelled, 2).otherwise(1)
+    handed = cleaning.clean_deliveries(deliveries).select(
+        "order_id", F.lit(0).alias("pizzas"), F.lit(None).cast("timestamp_ntz").alias("order_time"), rank.alias("rank")
     )
-    bad = _file_sink(
-        cleaning.quarantined_deliveries(deliveries),
-        quarantine_path,
-        os.path.join(checkpoint_dir, "quarantine"),
-        available_now,
-        interval,
+    names = F.array(*[F.lit(s) for s in ("placed", "assigned", "cancelled", "delivered")])
+    status = placed.union(handed).groupBy("order_id").agg(
+        F.sum("pizzas").cast("bigint").alias("pizza_count"),
+        F.min("order_time").alias("order_time"),
+        F.element_at(names, F.max("rank") + 1).alias("status"),
     )
-    return [merge, bad]
+    table = _keyed_table(status, table_path, ["order_id"], os.path.join(checkpoint_dir, "status"), available_now, interval)
+    return [table, _quarantine(deliveries, quarantine_path, checkpoint_dir, available_now, interval)]
 
 
 def stream_hourly_order_counts(
     order_lines: DataFrame,
     table_dir: str,
-    checkpoint: str,
+    checkpoint_dir: str,
     available_now: bool = True,
     interval: str = "1 minute",
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Pizzas and distinct orders per one-hour window of order time, late lines included.
 
-    Each micro-batch stores its partial counts per (window, order) under
-    ``<table_dir>/partials/batch_id=<n>/order_month=<m>`` (a replay
-    overwrites the same folder), then recomputes the windows of just the
-    months it touched from all partials of those months and overwrites those
-    month partitions of ``<table_dir>/windows``. Months keep the number of
-    files per batch small while still bounding how much a late row rewrites.
+    One query counts lines, the other the orders that are new in their window
+    (known by the keys in its state store). Each keeps a small table with one
+    row per window, and a late line changes just its own window's rows;
+    :func:`read_hourly_order_counts` puts the two together.
     """
-    partials_path = os.path.join(table_dir, "partials")
-    windows_path = os.path.join(table_dir, "windows")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        w = F.window("order_time", "1 hour")
-        partial = batch.groupBy(
-            F.trunc(F.col("order_time").cast("date"), "month").alias("order_month"),
-            w.start.alias("window_start"),
-            "order_id",
-        ).agg(F.count(F.lit(1)).alias("lines"))
-        partial.repartition("order_month").write.mode("overwrite").partitionBy("order_month").parquet(
-            os.path.join(partials_path, f"batch_id={batch_id}")
+    windowed = order_lines.select(F.window("order_time", "1 hour").start.alias("window_start"), "order_id")
+    counts = {"pizza_count": windowed, "order_count": windowed.dropDuplicates(["window_start", "order_id"])}
+    return [
+        _keyed_table(
+            rows.groupBy("window_start").agg(F.count(F.lit(1)).alias(name)),
+            os.path.join(table_dir, name),
+            ["window_start"],
+            os.path.join(checkpoint_dir, name),
+            available_now,
+            interval,
         )
-        # the months a batch touches are bounded by the calendar, not by the data volume
-        months = [r.order_month for r in partial.select("order_month").distinct().collect()]
-        if not months:
-            return
-        touched = spark.read.parquet(partials_path).filter(F.col("order_month").isin(months))
-        windows = touched.groupBy("order_month", "window_start").agg(
-            F.sum("lines").cast("bigint").alias("pizza_count"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
-        (
-            windows.repartition("order_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month")
-            .parquet(windows_path)
-        )
-
-    writer = order_lines.writeStream.foreachBatch(_merging(update)).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, interval)
+        for name, rows in counts.items()
+    ]
 
 
 def read_hourly_order_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The window table maintained by :func:`stream_hourly_order_counts`."""
-    windows = spark.read.parquet(os.path.join(table_dir, "windows"))
-    return windows.select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        (F.col("window_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "pizza_count",
-        "order_count",
+    """The windows that :func:`stream_hourly_order_counts` keeps; a count not written yet is 0."""
+    pizzas, orders = (read_current(spark, os.path.join(table_dir, n), ["window_start"]) for n in ("pizza_count", "order_count"))
+    return pizzas.join(orders, "window_start", "full").select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        F.coalesce("pizza_count", F.lit(0)).alias("pizza_count"),
+        F.coalesce("order_count", F.lit(0)).alias("order_count"),
     )
 
 
@@ -323,3 +301,14 @@ SELECT runner_id, count(*) AS assigned_orders,
        coalesce(CAST(sum(CASE WHEN delivered THEN CAST(distance AS DECIMAL(24,6)) END) AS DOUBLE), 0.0) AS total_km
 FROM f GROUP BY runner_id
 """
+
+STREAM_ORDER_STATUS_SQL = f"""
+WITH l AS (SELECT order_id, count(*) AS n, min(order_time) AS t FROM customer_orders GROUP BY order_id),
+     c AS (SELECT *, lower(trim(cancellation)) LIKE '%cancellation' AS cancelled FROM ({cleaning.CLEAN_DELIVERIES_SQL}) x),
+     d AS (SELECT order_id, bool_or(distance <> 0 AND NOT cancelled) AS delivered, bool_or(cancelled) AS cancelled
+           FROM c GROUP BY order_id)
+SELECT coalesce(l.order_id, d.order_id) AS order_id, coalesce(l.n, 0) AS pizza_count, l.t AS order_time,
+       CASE WHEN d.delivered THEN 'delivered' WHEN d.cancelled THEN 'cancelled'
+            WHEN d.order_id IS NOT NULL THEN 'assigned' ELSE 'placed' END AS status
+FROM l FULL JOIN d ON l.order_id = d.order_id
+"""

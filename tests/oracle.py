@@ -12,7 +12,7 @@ import duckdb
 
 RAW_TABLES = [
     "purchases", "menu", "members", "runners", "customer_orders", "runner_orders",
-    "pizza_names", "pizza_recipes", "pizza_toppings", "runner_ratings",
+    "pizza_names", "pizza_recipes", "pizza_toppings", "runner_ratings", "arrivals",
 ]
 
 

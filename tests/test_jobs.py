@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 from slicewise.operators import catalog, cleaning, loyalty
 from slicewise.plans import jobs, reports
+from slicewise.sources.store import read_table
 from slicewise.sources.tables import RawTables
 
 
@@ -32,7 +33,7 @@ def test_clean_deliveries_accounts_for_every_row(spark, odd_dir, scratch_dir):
     clean_path, bad_path = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "bad")
     for _ in range(2):
         clean = jobs.write_clean_deliveries(spark, raw, clean_path, bad_path)
-    quarantine = spark.read.parquet(bad_path)
+    quarantine = read_table(spark, bad_path)
     assert clean.count() + quarantine.count() == raw.count()
     assert quarantine.count() > 0
     # quarantined rows are the raw rows, unchanged
@@ -48,13 +49,13 @@ def test_staging_tables_share_one_numbering(spark, odd_dir, scratch_dir):
     for order, number in lines:
         per_order[order].append(number)
     assert all(sorted(numbers) == list(range(1, len(numbers) + 1)) for numbers in per_order.values())
-    excl = spark.read.parquet(os.path.join(scratch_dir, "line_exclusions")).collect()
+    excl = read_table(spark, os.path.join(scratch_dir, "line_exclusions")).collect()
     for r in excl:
         line = lines[(r.order_id, r.pizza_num)]
         assert str(r.exclusion_id) in [x.strip() for x in line.exclusions.split(",")]
-    extra_list = spark.read.parquet(os.path.join(scratch_dir, "line_extra_list")).collect()
+    extra_list = read_table(spark, os.path.join(scratch_dir, "line_extra_list")).collect()
     assert {(r.order_id, r.pizza_num) for r in extra_list} == set(lines)
-    excl_list = spark.read.parquet(os.path.join(scratch_dir, "line_exclusion_list")).collect()
+    excl_list = read_table(spark, os.path.join(scratch_dir, "line_exclusion_list")).collect()
     assert len(excl_list) == len(lines)
 
 
@@ -70,14 +71,14 @@ def test_catalogue_upsert_is_idempotent(spark, odd_dir, scratch_dir):
     t = RawTables(spark, odd_dir)
     names_path, recipes_path = os.path.join(scratch_dir, "names"), os.path.join(scratch_dir, "recipes")
     first = bag(jobs.upsert_catalog_item(spark, t.pizza_names, t.pizza_recipes, names_path, recipes_path))
-    names_1, recipes_1 = bag(spark.read.parquet(names_path)), bag(spark.read.parquet(recipes_path))
+    names_1, recipes_1 = bag(read_table(spark, names_path)), bag(read_table(spark, recipes_path))
     # run on its own stored tables
     again = jobs.upsert_catalog_item(
-        spark, spark.read.parquet(names_path), spark.read.parquet(recipes_path), names_path, recipes_path
+        spark, read_table(spark, names_path), read_table(spark, recipes_path), names_path, recipes_path
     )
     assert bag(again) == first
-    assert bag(spark.read.parquet(names_path)) == names_1
-    assert bag(spark.read.parquet(recipes_path)) == recipes_1
+    assert bag(read_table(spark, names_path)) == names_1
+    assert bag(read_table(spark, recipes_path)) == recipes_1
     new = [k for k in first if k[0] == 3]
     assert len(new) == 1 and new[0][1] == "Supreme"
     ids = [int(x) for x in new[0][2].split(", ")]
@@ -112,3 +113,10 @@ def test_browsable_keeps_blanks_and_nulls(spark, scratch_dir):
 def test_nightly_refresh_matches_report(spark, odd_dir):
     assert bag(reports.delivery_report_refresh(spark, odd_dir)) == bag(reports.delivery_report(spark, odd_dir))
     assert bag(reports.delivery_report_refresh(spark, odd_dir)) == bag(reports.delivery_report(spark, odd_dir))
+
+
+def test_results_of_two_folders_can_both_be_read(spark, odd_dir, tiny_dir):
+    odd, tiny = (reports.order_reconciliation(spark, folder) for folder in (odd_dir, tiny_dir))
+    assert odd.count() != tiny.count()
+    lines = [reports.clean_order_lines(spark, folder) for folder in (odd_dir, tiny_dir)]
+    assert [df.count() for df in lines] == [RawTables(spark, folder).customer_orders.count() for folder in (odd_dir, tiny_dir)]

@@ -23,6 +23,9 @@ SQL_MODULES = [
     "slicewise.operators.ingredients",
     "slicewise.operators.quality",
     "slicewise.operators.trends",
+    "slicewise.operators.arrivals",
+    "slicewise.operators.baskets",
+    "slicewise.operators.programme",
     "slicewise.operators.catalog",
     "slicewise.plans.jobs",
     "slicewise.streaming.jobs",

@@ -1,34 +1,86 @@
-"""The keyed merge used by the streaming jobs: upserts, NULL keys, replays."""
+"""Versioned and keyed tables: replacing, upserts, NULL keys, repeated batches and crashes half-way."""
 
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 
-from slicewise.sources.store import merge_into, read_merged
+import pytest
+
+from slicewise.sources import store
+
+SCHEMA = "k STRING, v BIGINT"
 
 
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_merge_inserts_replaces_and_replays(spark, scratch_dir):
+def test_newest_row_per_key_counts(spark, scratch_dir):
     path = os.path.join(scratch_dir, "table")
-    schema = "k STRING, v BIGINT"
-    merge_into(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema), path, ["k"], buckets=4)
-    update = spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], schema)
-    merge_into(update, path, ["k"], buckets=4)
+    store.append_changes(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], SCHEMA), path, 0, ["k"])
+    update = spark.createDataFrame([("b", 20), (None, 30), ("c", 4)], SCHEMA)
+    store.append_changes(update, path, 1, ["k"])
     expected = Counter({("a", 1): 1, ("b", 20): 1, (None, 30): 1, ("c", 4): 1})
-    assert bag(read_merged(spark, path)) == expected
-    # a replayed batch leaves the table as it was
-    merge_into(update, path, ["k"], buckets=4)
-    assert bag(read_merged(spark, path)) == expected
+    assert bag(store.read_current(spark, path, ["k"])) == expected
+    # a repeated batch leaves the table as it was
+    store.append_changes(update, path, 1, ["k"])
+    assert bag(store.read_current(spark, path, ["k"])) == expected
+
+
+def test_full_copies_keep_every_row(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    expected = {}
+    for batch in range(7):
+        rows = [(str(k), batch) for k in range(batch, batch + 4)]
+        expected.update(rows)
+        for _ in range(1 + batch % 2):  # every other batch is repeated, once right after a full copy
+            store.append_changes(spark.createDataFrame(rows, SCHEMA), path, batch, ["k"], compact_every=3)
+    assert len(os.listdir(os.path.join(path, "full"))) > 2
+    assert dict(tuple(r) for r in store.read_current(spark, path, ["k"]).collect()) == expected
+
 
+def test_stop_before_a_batch_is_entered_changes_nothing(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "table")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA)
+    store.append_changes(rows, path, 0, ["k"])
+    store.replace_table(rows, os.path.join(scratch_dir, "plain"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_enter", stop)
+        with pytest.raises(RuntimeError):
+            store.append_changes(spark.createDataFrame([("a", 10)], SCHEMA), path, 1, ["k"])
+        with pytest.raises(RuntimeError):
+            store.replace_table(rows.limit(1), os.path.join(scratch_dir, "plain"))
+    assert bag(store.read_current(spark, path, ["k"])) == bag(rows)
+    assert bag(store.read_table(spark, os.path.join(scratch_dir, "plain"))) == bag(rows)
+    store.append_changes(spark.createDataFrame([("a", 10)], SCHEMA), path, 1, ["k"])
+    assert bag(store.read_current(spark, path, ["k"])) == Counter({("a", 10): 1, ("b", 2): 1})
 
-def test_merge_keeps_untouched_buckets(spark, scratch_dir):
+
+def test_earlier_results_stay_readable(spark, scratch_dir):
     path = os.path.join(scratch_dir, "table")
-    rows = [(i, i * 10) for i in range(200)]
-    merge_into(spark.createDataFrame(rows, "k BIGINT, v BIGINT"), path, ["k"], buckets=16)
-    merge_into(spark.createDataFrame([(5, -1)], "k BIGINT, v BIGINT"), path, ["k"], buckets=16)
-    got = dict(tuple(r) for r in read_merged(spark, path).collect())
-    assert len(got) == 200 and got[5] == -1 and got[6] == 60
+    first = store.replace_table(spark.createDataFrame([("a", 1)], SCHEMA), path)
+    second = store.replace_table(first.selectExpr("k", "v + 1 AS v"), path)
+    assert [bag(first), bag(second)] == [Counter({("a", 1): 1}), Counter({("a", 2): 1})]
+    assert bag(store.read_table(spark, path)) == bag(second)
+
+
+def test_replaced_file_starts_a_new_stream(spark, tiny_dir, odd_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "menu.parquet")
+    shutil.copy(os.path.join(tiny_dir, "members.parquet"), path)
+    tags = [store.source_tag(spark, f"file://{path}")]
+    tags.append(store.source_tag(spark, f"file://{path}"))
+    shutil.copy(os.path.join(odd_dir, "members.parquet"), path)
+    tags.append(store.source_tag(spark, f"file://{path}"))
+    assert tags[0] == tags[1] != tags[2]
+    folder = os.path.join(scratch_dir, "orders.parquet")
+    os.makedirs(folder)
+    shutil.copy(path, os.path.join(folder, "part-0.parquet"))
+    before = store.source_tag(spark, folder)
+    shutil.copy(path, os.path.join(folder, "part-1.parquet"))
+    assert store.source_tag(spark, folder) == before

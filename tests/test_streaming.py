@@ -6,11 +6,12 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from oracle import assert_same
 from slicewise.operators import cleaning, loyalty
 from slicewise.sources.tables import RawTables, read_raw_stream
-from slicewise.sources.store import read_merged
+from slicewise.sources.store import read_current
 from slicewise.streaming import jobs as streams
 
 
@@ -69,8 +70,8 @@ def test_clean_deliveries_stream(spark, odd_dir, scratch_dir):
 def test_merge_delivery_updates_stream(spark, odd_dir, scratch_dir):
     source = PartSource(scratch_dir, odd_dir, "runner_orders")
     table, bad, ckpt = (os.path.join(scratch_dir, x) for x in ("table", "bad", "ckpt"))
-    run_in_stages(spark, source, lambda s: streams.merge_delivery_updates(s, table, bad, ckpt, buckets=8))
-    merged = read_merged(spark, table).select(*cleaning.DELIVERY_COLUMNS).collect()
+    run_in_stages(spark, source, lambda s: streams.merge_delivery_updates(s, table, bad, ckpt))
+    merged = read_current(spark, table, ["order_id"]).select(*cleaning.DELIVERY_COLUMNS).collect()
     clean = cleaning.clean_deliveries(RawTables(spark, odd_dir).runner_orders).collect()
     by_order = {}
     for r in clean:
@@ -84,9 +85,9 @@ def test_loyalty_points_stream(spark, odd_dir, scratch_dir):
     source = PartSource(scratch_dir, odd_dir, "purchases")
     table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
     menu = RawTables(spark, odd_dir).menu
-    run_in_stages(spark, source, lambda s: [streams.stream_loyalty_points(s, menu, table, ckpt, buckets=8)])
+    run_in_stages(spark, source, lambda s: [streams.stream_loyalty_points(s, menu, table, ckpt)])
     t = RawTables(spark, odd_dir)
-    assert bag(read_merged(spark, table).select("customer_id", "total_points")) == bag(
+    assert bag(read_current(spark, table, ["customer_id"]).select("customer_id", "total_points")) == bag(
         loyalty.loyalty_points(t.purchases, t.menu)
     )
 
@@ -94,13 +95,27 @@ def test_loyalty_points_stream(spark, odd_dir, scratch_dir):
 def test_runner_totals_stream(spark, odd_dir, scratch_dir):
     source = PartSource(scratch_dir, odd_dir, "runner_orders")
     table, bad, ckpt = (os.path.join(scratch_dir, x) for x in ("table", "bad", "ckpt"))
-    run_in_stages(spark, source, lambda s: streams.stream_runner_delivery_totals(s, table, bad, ckpt, buckets=8))
-    got = read_merged(spark, table).select("runner_id", "assigned_orders", "delivered_orders", "total_km")
+    run_in_stages(spark, source, lambda s: streams.stream_runner_delivery_totals(s, table, bad, ckpt))
+    got = read_current(spark, table, ["runner_id"]).select("runner_id", "assigned_orders", "delivered_orders", "total_km")
     assert_same(got, odd_dir, streams.STREAM_RUNNER_DELIVERY_TOTALS_SQL)
 
 
 def test_hourly_counts_stream(spark, odd_dir, scratch_dir):
     source = PartSource(scratch_dir, odd_dir, "customer_orders")
     table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
-    run_in_stages(spark, source, lambda s: [streams.stream_hourly_order_counts(s, table, ckpt)])
+    run_in_stages(spark, source, lambda s: streams.stream_hourly_order_counts(s, table, ckpt))
     assert_same(streams.read_hourly_order_counts(spark, table), odd_dir, streams.STREAM_HOURLY_ORDER_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("first", ["customer_orders", "runner_orders"])
+def test_order_status_whichever_comes_first(spark, odd_dir, scratch_dir, first):
+    names = ("customer_orders", "runner_orders")
+    sources = {name: PartSource(os.path.join(scratch_dir, name), odd_dir, name) for name in names}
+    table, bad, ckpt = (os.path.join(scratch_dir, x) for x in ("table", "bad", "ckpt"))
+    second = next(name for name in names if name != first)
+    for name, parts in ((first, 3), (second, 4), (first, 1), (second, 0)):  # a restart after each
+        sources[name].send(parts)
+        streams.run_to_end(*streams.stream_order_status(*[sources[n].stream(spark) for n in names], table, bad, ckpt))
+    got = read_current(spark, table, ["order_id"]).select("order_id", "pizza_count", "order_time", "status")
+    assert_same(got, odd_dir, streams.STREAM_ORDER_STATUS_SQL)
+    assert bag(spark.read.parquet(bad)) == bag(cleaning.quarantined_deliveries(RawTables(spark, odd_dir).runner_orders))
