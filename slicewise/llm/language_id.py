@@ -24,9 +24,16 @@ from slicewise.llm.sampling import fold, per_label_sample
 TRAINING_DOCUMENTS = 500
 LONGEST_GROUP = 5
 CACHED_WORDS = 500_000
+#: Words and letter groups count if the sample holds them at least this often; rarer ones tell little and fill the model.
+LEAST_COUNT = 4
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _has_letter(word: str) -> bool:
+    """False for words of numeric signs alone, such as ½."""
+    return word.isalpha() or any(map(str.isalpha, word))
+
+
 def _groups(word: str, size: int) -> list[str]:
     """Letter groups of a word; single letters leave the word ends out."""
     marked = word if size == 1 else f"^{word}$"
@@ -39,8 +46,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
             counts.setdefault(lang, Counter()).update(_WORD.findall((text or "").lower()))
         for lang, words in counts.items():
-            own = counts[lang] = Counter({f"w{word}": n for word, n in words.items()})
-            for word, n in words.items():
+            own = counts[lang] = Counter({f"w{word}": n for word, n in words.items() if _has_letter(word)})
+            for word, n in words.items() if own else ():
                 for size in range(1, LONGEST_GROUP + 1):
                     for group in _groups(word, size):
                         own[group] += n
@@ -56,6 +63,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], parts: dict[str, tuple[float, ...]]):
         self.languages, self.parts = languages, parts
         self.rows: dict[str, int] = {}
+        self.signs: set[str] = set()
         self.scores = np.zeros((0, len(languages)), np.float32)
 
     def score(self, word: str) -> tuple[float, ...]:
@@ -74,10 +82,13 @@ class LanguageModel:
         if len(self.rows) + len(new) > CACHED_WORDS:
             self.rows, self.scores, new = {}, self.scores[:0], {w for own in words for w in own}
         if new:
+            self.signs.update(w for w in new if not _has_letter(w))
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
             self.scores = np.concatenate((self.scores, np.array([self.score(w) for w in new], np.float32)))
         out = []
         for own in words:
+            if not self.signs.isdisjoint(own):
+                own = [w for w in own if w not in self.signs]
             if not own or not self.languages:
                 out.append(("und", 0.0))
                 continue
@@ -94,7 +105,7 @@ def fit_languages(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Langua
         sample.select("text", "lang").mapInArrow(_count, "lang string, part string, n long")
         .groupBy("part", "lang").agg(F.sum("n").alias("n"))
         .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("all"))
-        .filter("all > 3")
+        .filter(F.col("all") >= LEAST_COUNT)
         .select("part", "n").toArrow().to_pydict()
     )
     languages = sorted({lang for entry in counts["n"] for lang, _ in entry})

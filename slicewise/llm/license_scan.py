@@ -12,6 +12,9 @@ All steps are DataFrame and Spark ML operations inside the JVM.
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, StringIndexer
@@ -35,54 +38,80 @@ NOTICES = {
 }
 #: The word before a licence's short name, which starts with its family: ``SPDX-License-Identifier: GPL-2.0-only``.
 TAG = "spdx-license-identifier"
-#: Paragraphs of the corpus, about, that the classifier is fitted on.
-TRAINING_PARAGRAPHS = 10_000
+#: Documents of the corpus, about, whose paragraphs the classifier is fitted on.
+TRAINING_DOCUMENTS = 1_000
 FEATURES = 1 << 13
-#: Share of a notice's words that a paragraph must hold.
+#: Share of a notice's word pairs that a paragraph must hold.
 CONFIRMED = 0.8
 #: Share of unknown paragraphs that may look like a licence to the classifier alone.
 FALSE_ALARMS = 0.001
+#: Lines behind which a new paragraph begins: blank ones, and those that end a sentence. Others are wrapped.
+LAST_LINE = r"[.!?:][\x20\t\r]*$|^[\x20\t\r]*$"
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}-]+"), "")
+    """Lower-case words; a licence tag is cut down to the family that its short name starts with."""
+    families = "|".join(sorted(NOTICES, key=len, reverse=True))
+    plain = F.regexp_replace(F.lower(text), rf"{TAG}:\s*({families})\S*", f"{TAG} $1")
+    return F.array_remove(F.split(plain, r"[^\p{L}\p{N}-]+"), "")
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """Non-blank lines of every row of ``docs``: ``doc_id, line`` (from 0), ``text, words``."""
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.withColumn("words", _words(F.col("text"))).filter(F.size("words") > 0)
+    """Paragraphs with a word of every row of ``docs``: ``doc_id, line`` (their first, from 0), ``lines, words``."""
+    starts = F.transform("lines", lambda _, i: F.when((i == 0) | F.get("lines", i - 1).rlike(LAST_LINE), i))
+    parts = F.transform("starts", lambda at, k: F.struct(
+        at.alias("line"),
+        F.slice("lines", at + 1, F.coalesce(F.get("starts", k + 1), F.size("lines")) - at).alias("lines"),
+    ))
+    worded = F.transform(parts, lambda p: F.struct(p["line"], p["lines"], _words(F.array_join(p["lines"], "\n")).alias("words")))
+    return (
+        docs.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"))
+        .withColumn("starts", F.array_compact(starts))
+        .select("doc_id", F.inline(F.filter(worded, lambda p: F.size(p["words"]) > 0)))
+    )
 
 
-def tagged_family(words: Column) -> Column:
-    """The family that a licence tag in ``words`` names, or an empty text."""
-    families = "|".join(sorted(NOTICES, key=len, reverse=True))
-    return F.regexp_extract(F.array_join(words, " "), f"{TAG} ({families})", 1)
+def _notice_pairs() -> list[tuple[str, str, list[str]]]:
+    """Family, first word and word pairs of every notice, tags included."""
+    out = []
+    for family, notices in NOTICES.items():
+        for notice in [*notices, f"{TAG} {family}"]:
+            words = re.findall(r"[^\W_](?:[^\W_]|-)*", notice.lower())
+            out.append((family, words[0], sorted({f"{a} {b}" for a, b in pairwise(words)})))
+    return out
+
+
+def closest_notice(pairs: Column) -> Column:
+    """The notice that word ``pairs`` cover best: ``share`` covered, ``length, family`` and ``first`` word."""
+    return F.array_max(F.array(*[
+        F.struct(
+            (F.size(F.array_intersect(pairs, F.array(*map(F.lit, own)))) / len(own)).alias("share"),
+            F.lit(len(own)).alias("length"), F.lit(family).alias("family"), F.lit(first).alias("first"),
+        )
+        for family, first, own in _notice_pairs()
+    ]))
 
 
-def closest_notice(words: Column) -> Column:
-    """The family whose notice is covered best by ``words``, with the share covered; a tag counts as a whole notice."""
-    tag = tagged_family(words)
-    shares = [F.struct((tag != "").cast("double").alias("share"), F.lit(99).alias("length"), tag.alias("family"))]
-    for family, notices in NOTICES.items():
-        for notice in notices:
-            own = F.array_distinct(_words(F.lit(notice)))
-            share = F.size(F.array_intersect(words, own)) / F.size(own)
-            shares.append(F.struct(share.alias("share"), F.size(own).alias("length"), F.lit(family).alias("family")))
-    return F.array_max(F.array(*shares))
-
-
-def fit_licenses(lines: DataFrame, most: int = TRAINING_PARAGRAPHS) -> tuple[PipelineModel, float]:
-    """The fitted classifier and the likelihood from which a family counts."""
-    chance = min(1.0, most / max(1, lines.count()))
-    sampled = lines.filter(F.pmod(F.xxhash64("doc_id", "line"), F.lit(1 << 30)) < int(chance * (1 << 30)))
-    spark = lines.sparkSession
-    known = spark.createDataFrame([(n,) for family, notices in NOTICES.items() for n in [*notices, f"{TAG}: {family}"]], "text string")
-    rows = sampled.select("words").union(known.select(_words(F.col("text"))))
-    notice = closest_notice(F.col("words"))
+def _paired(rows: DataFrame) -> DataFrame:
+    return NGram(n=2, inputCol="words", outputCol="pairs").transform(rows)
+
+
+def _features(rows: DataFrame) -> DataFrame:
+    """``rows`` with hashed words and word pairs."""
+    grams = rows.withColumn("grams", F.concat("words", "pairs"))
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams).drop("grams")
+
+
+def fit_licenses(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[PipelineModel, float]:
+    """The fitted classifier and the likelihood from which a family counts; known notices and one other sentence take part."""
+    chance = min(1.0, most / max(1, docs.count()))
+    sampled = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(chance * (1 << 30)))
+    texts = [n for family, notices in NOTICES.items() for n in [*notices, f"{TAG}: {family}"]]
+    known = docs.sparkSession.createDataFrame([(t,) for t in [*texts, "A sentence about something else"]], "text string")
+    rows = _paired(paragraphs(sampled).select("words").union(known.select(_words(F.col("text")))))
     labelled = cut_lineage(
-        rows.withColumn("notice", notice).select(
-            "words", F.when(F.col("notice.share") >= CONFIRMED, F.col("notice.family")).otherwise(UNKNOWN).alias("family")
+        rows.withColumn("notice", closest_notice(F.col("pairs"))).select(
+            "words", "pairs", F.when(F.col("notice.share") >= CONFIRMED, F.col("notice.family")).otherwise(UNKNOWN).alias("family")
         )
     )
     model = Pipeline(stages=[
@@ -90,46 +119,44 @@ def fit_licenses(lines: DataFrame, most: int = TRAINING_PARAGRAPHS) -> tuple[Pip
         LogisticRegression(maxIter=20, regParam=1e-4, family="multinomial"),
     ]).fit(_features(labelled))
     # Calibrate on what is no notice: at most this many of those paragraphs may pass.
-    unknown = labelled.filter(F.col("family") == UNKNOWN)
+    unknown = labelled.filter(F.col("family") == UNKNOWN).drop("family")
     allowed = int(FALSE_ALARMS * unknown.count())
     wrong = [row[0] for row in _classified(model, unknown).orderBy(F.desc("likelihood")).select("likelihood").head(allowed + 1)]
     return model, max(0.5, wrong[-1]) if len(wrong) > allowed else 0.5
 
 
-def _features(lines: DataFrame) -> DataFrame:
-    """``lines`` with hashed words and word pairs."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(lines).withColumn("grams", F.concat("words", "pairs"))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(paired).drop("pairs", "grams")
-
-
-def _classified(model: PipelineModel, lines: DataFrame) -> DataFrame:
-    """The paragraphs whose likeliest class is a licence family, with its likelihood; a tag is certain."""
+def _classified(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The paragraphs whose likeliest class is a licence family, with ``family`` and its ``likelihood``."""
     names, classifier = model.stages[0].labels, model.stages[1]
-    tag = tagged_family(F.col("words"))
-    scored = classifier.transform(_features(lines.drop("family"))).filter((F.col("prediction") != names.index(UNKNOWN)) | (tag != ""))
     at = F.col("prediction").cast("int") + 1
-    return scored.select(
-        *[c for c in lines.columns if c != "family"],
-        F.when(tag != "", tag).otherwise(F.element_at(F.array(*map(F.lit, names)), at)).alias("family"),
-        F.when(tag != "", 1.0).otherwise(F.element_at(vector_to_array("probability"), at)).alias("likelihood"),
+    found = F.struct(
+        *rows.columns, F.element_at(F.array(*map(F.lit, names)), at).alias("family"),
+        F.element_at(vector_to_array("probability"), at).alias("likelihood"),
+    )
+    # Later steps on the few rows that remain can't be moved ahead of an inline.
+    return classifier.transform(_features(rows)).select(
+        F.inline(F.when(F.col("prediction") != names.index(UNKNOWN), F.array(found)))
     )
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """Licence notices in every row of ``docs`` (``doc_id``, ``text``).
+    """Licence notices in every row of ``docs`` (``doc_id``, ``text``), also when they are wrapped over lines.
 
-    Returns one row per notice: ``doc_id, line`` (from 0), ``family,
-    likelihood, share`` (of the closest notice's words) and ``text``. Null and
-    empty texts have none; repeated rows repeat theirs. Other columns are not
-    read.
+    Returns one row per paragraph with a notice: ``doc_id, line`` (from 0, where
+    the notice's first word stands), ``family, likelihood, share`` (of the closest
+    notice's word pairs) and ``text``. Null and empty texts have none; repeated
+    rows repeat theirs. Other columns are not read.
     """
-    lines = paragraphs(docs)
-    model, limit = fit_licenses(lines)
-    likely = _classified(model, lines).filter(F.col("likelihood") >= limit)
+    model, limit = fit_licenses(docs)
+    likely = _classified(model, _paired(paragraphs(docs))).filter(F.col("likelihood") >= limit)
+    first = F.array_position(F.transform("lines", lambda x: F.contains(F.lower(x), F.col("notice.first"))), True)
     return (
-        likely.withColumn("notice", closest_notice(F.col("words")))
+        likely.withColumn("notice", closest_notice(F.col("pairs")))
         .filter((F.col("notice.share") >= CONFIRMED) & (F.col("notice.family") == F.col("family")))
-        .select("doc_id", "line", "family", "likelihood", F.col("notice.share").alias("share"), "text")
+        .select(
+            "doc_id", (F.col("line") + F.greatest(first, F.lit(1)) - 1).cast("int").alias("line"), "family", "likelihood",
+            F.col("notice.share").alias("share"), F.array_join("lines", "\n").alias("text"),
+        )
     )
 
 

@@ -208,7 +208,8 @@ def check_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
         return F.when(F.size(hashes) > 1, digest(F.array_join(hashes, ""))).otherwise(F.get(hashes, 0))
 
     leaves = both.groupBy("source", "doc_id").agg(joined(F.col("own")).alias("leaf"), joined(~F.col("own")).alias("copied"))
-    manifest = build_manifest(leaves.filter(F.col("leaf").isNotNull()))
+    # Several steps read the leaves; the texts are hashed once.
+    manifest = build_manifest(cut_lineage(leaves.filter(F.col("leaf").isNotNull())))
     checked = manifest.withColumn("folded_root", fold(F.col("copied"), F.col("siblings"))).drop("copied")
     return checked.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 

@@ -112,7 +112,8 @@ class PieceEncoder:
             return np.array(self.library.encode(text), np.int32)
         if not text:
             return np.zeros(0, np.int32)
-        words = re.findall(" +[^ ]*", " " + text)
+        # The library doesn't tell the mark from the blank that it stands for.
+        words = re.findall(" +[^ ]*", " " + text.replace(MARK, " "))
         new = [w for w in set(words) if w not in self.words]
         if new:
             if len(self.words) + len(new) > CACHED_WORDS:
@@ -123,7 +124,7 @@ class PieceEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``, each with its leading blanks."""
-        odd = [w for w in words if w[1:2] in ("", " ") or MARK in w]
+        odd = [w for w in words if w[1:2] in ("", " ")]
         for word in odd:
             ids = self.library.encode(word[1:]) if word != " " else [self.library.piece_to_id(MARK)]
             self.words[word] = np.array(ids, np.int32).tobytes()

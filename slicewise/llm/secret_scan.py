@@ -5,7 +5,7 @@ escapes, Unicode escapes, base64, and gzip or zlib data inside base64) are
 then unwrapped and put on a worklist; every layer is scanned and unwrapped
 again until nothing new appears. Layers seen before are skipped, so encodings
 that lead back to themselves end. A secret found in a layer is reported at the
-stretch of the original text that it came from. Layers may hold any bytes:
+place in the original text that it came from. Layers may hold any bytes:
 secrets and encodings are ASCII, so bytes are read as Latin-1, one character each.
 """
 
@@ -15,7 +15,7 @@ import base64
 import hashlib
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -33,6 +33,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _PERCENT = re.compile(r"(?<![!-~])[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
+_PERCENT_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 _ESCAPES = re.compile(r"(?<![!-~])[!-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*")
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 #: Base64 characters of the shortest secret, ``token=`` and eight characters.
@@ -160,19 +161,28 @@ def _around(run: re.Match, offset: int, data: bytes) -> Place:
     return place
 
 
+def _between(run: re.Match, escapes: re.Pattern) -> Place:
+    """Maps ranges of ``run`` with each of its ``escapes`` as one character to places in the text."""
+    decoded, longer = [], [0]
+    for m in escapes.finditer(run[0]):
+        decoded.append(m.start() - longer[-1])
+        longer.append(longer[-1] + len(m[0]) - 1)
+    source = lambda at: run.start() + at + longer[bisect_left(decoded, at)]
+    return lambda start, end: (source(start), source(end))
+
+
 def _unwrap(text: str) -> Iterator[tuple[int, int, str, Place | None]]:
     """Encoded stretches of ``text`` with what they stand for, one piece at a time.
 
-    Where only a part of a stretch may be encoded, a function comes with it
-    that gives the place of any range of the decoded text.
+    With a stretch comes a function that gives the place of any range of the
+    decoded text, or none where the stretch can only be taken as a whole.
     """
     if "%" in text:
         for m in _PERCENT.finditer(text):
-            yield m.start(), m.end(), unquote_to_bytes(m[0]).decode("latin-1"), None
+            yield m.start(), m.end(), unquote_to_bytes(m[0]).decode("latin-1"), _between(m, _PERCENT_ESCAPE)
     if "\\" in text:
         for m in _ESCAPES.finditer(text):
-            inner = _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
-            yield m.start(), m.end(), inner.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), None
+            yield m.start(), m.end(), _ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0]), _between(m, _ESCAPE)
     for m in _BASE64.finditer(text):
         body = m[0].translate(_STANDARD)
         for offset in range(min(4, len(body) - SHORTEST + 1)):
@@ -194,9 +204,9 @@ def _unwrap(text: str) -> Iterator[tuple[int, int, str, Place | None]]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of secrets in ``text``: those written plainly, and those found in decoded layers.
 
-    A decoded secret's span is the outermost encoded stretch around it; one
-    kind is reported once per stretch, and not where a plain secret of that
-    kind has the same span.
+    A decoded secret's span is what encodes it in ``text``: the same characters
+    with their escapes, or the whole part of a base64 stretch. Each kind is
+    reported once per span, and not where a plain secret of it has that span.
     """
     plain = list(_find(text))
     hidden, seen = set(), set()
@@ -211,8 +221,10 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         mark = span, hashlib.blake2b(layer.encode("utf-8", "surrogatepass")).digest()
         if mark not in seen:
             seen.add(mark)
-            if outer or not place:
+            if not place:
                 place = lambda *_, span=span: span
+            elif outer:
+                place = lambda a, b, inner=place, outer=outer: outer(*inner(a, b))
             hidden.update((*place(start, end), kind) for start, end, kind in _find(layer))
             work.append((place, _unwrap(layer)))
     order = lambda x: (x[0], KINDS.index(x[2]), x[1])

@@ -16,10 +16,13 @@ that is lost and repeated leaves one copy.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +33,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from slicewise.llm.batches import long_lists, read_documents, text_slices
-from slicewise.sources.store import table_location
+from slicewise.sources.store import new_version, table_location
 
 SHARD_TOKENS = 1 << 20
 END_ID = 1
-CACHED_WORDS = 800_000
+CACHED_WORDS, CACHED_PIECES = 400_000, 800_000
+#: Words of Latin letters and ASCII signs, and the pieces that the tokenizer's own rule cuts them into once in lower case.
+_LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_SIMPLE = re.compile(rf"[\t-\r\x20-~{_LATIN}]*")
+_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s0-9{_LATIN}]+")
+_CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Ones are counted up to every 512th bit.
 STEP = 512
 
@@ -125,25 +133,45 @@ class WaveletMatrix:
 
 
 class WordEncoder:
-    """A tokenizer that drops white space, and so encodes each word by itself."""
+    """A tokenizer that drops white space, and so encodes each word by itself.
+
+    Words are remembered as they stand. Where the tokenizer cuts words by the
+    usual rule after putting them in lower case, their pieces are remembered
+    too, so that ``Word.`` costs nothing new after ``word``.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.stop = max(self.library.get_added_tokens_decoder())
         self.mark = self.library.id_to_token(self.stop)
+        rule = json.loads(definition)
+        steps = [*(rule["normalizer"] or {}).get("normalizers", ()), *(rule["pre_tokenizer"] or {}).get("pretokenizers", ())]
+        patterns = [step["pattern"].get("Regex") for step in steps if "pattern" in step]
+        self.cuts = {"type": "Lowercase"} in steps and _CUT in patterns
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, of the simple ones through their pieces."""
+        simple = {w: _PIECE.findall(w.lower()) for w in words if self.cuts and "<|" not in w and _SIMPLE.fullmatch(w)}
+        pieces = set(chain.from_iterable(simple.values()))
+        if len(self.pieces) + len(pieces) > CACHED_PIECES:
+            self.pieces.clear()
+        self._encode([p for p in pieces if p not in self.pieces], self.pieces)
+        self._encode([w for w in words if w not in simple], self.words)
+        self.words.update((w, b"".join(map(self.pieces.__getitem__, own))) for w, own in simple.items())
+
+    def _encode(self, words: list[str], into: dict[str, bytes]) -> None:
         # One call for many words, with a special token between them to tell them apart.
         plain = [w for w in words if self.mark not in w]
         for part in (plain[i : i + 500] for i in range(0, len(plain), 500)):
             ids = np.array(self.library.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(np.concatenate(([True], ids == self.stop, [True])))
             data = ids.tobytes()
-            self.words.update((w, data[4 * a : 4 * (b - 1)]) for w, a, b in zip(part, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+            into.update((w, data[4 * a : 4 * (b - 1)]) for w, a, b in zip(part, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
         for word in set(words).difference(plain):
-            self.words[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            into[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
@@ -225,8 +253,7 @@ def write_tokens(
         rows.repartitionByRange(*order[:2])
         .sortWithinPartitions(*order)
         .mapInArrow(_shards(shared, end_id, shard_tokens), _SHARD)
-        .write.mode("overwrite")
-        .option("compression", "zstd")
+        .write.option("compression", "zstd")
         .parquet(path)
     )
 
@@ -287,6 +314,6 @@ def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
 
 def indexed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token files of the whole ``documents`` table, and describe each document from them."""
-    path = table_location(spark, "token_index")
+    path = table_location(spark, "token_index", new_version())
     write_tokens(read_documents(spark, data_dir), path)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from slicewise.llm.sampling import fold, per_label_sample
 
 #: Labelled documents of each class that the model is fitted on.
 TRAINING_DOCUMENTS = 3_000
-#: Words and stems count if at least this many training documents hold them.
+#: Longer documents, in characters, are scored but not used for fitting, which bounds what the driver holds.
+LONGEST_TRAINED = 50_000
+#: Words and stems count if at least this many training documents hold them; rarer ones can't be told from chance.
 LEAST_DOCUMENTS = 5
 #: A word also counts by its first letters, so that inflected forms are learned together.
 STEMS = (5, 6, 7)
@@ -77,51 +80,81 @@ def _known_features(place):
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = place.value
         for batch in text_slices(batches):
-            found = [[[of[f] for f in s if f in of] for s in _features_of(t)] or [[]] for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(found, pa.list_(pa.list_(pa.int32())))], ["toxic", "sentences"]
-            )
+            words, sizes = [], []
+            for text in batch.column("text").to_pylist():
+                found = [[of[f] for f in s if f in of] for s in _features_of(text)] or [[]]
+                words.append(np.array([f for s in found for f in s], np.int32).tobytes())
+                sizes.append(np.array([len(s) for s in found], np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(words), pa.array(sizes)], ["toxic", "words", "sizes"])
 
     return known
 
 
+@dataclass
+class _Block:
+    """Some training documents: the features of their sentences, and which sentence and document they belong to."""
+
+    toxic: np.ndarray
+    word: np.ndarray
+    sentence: np.ndarray
+    document: np.ndarray
+
+
+def _blocks(rows: pa.Table, documents: int = 500) -> list[_Block]:
+    """Training documents in small blocks, so that each step of the fit needs little memory."""
+    out = []
+    for start in range(0, rows.num_rows, documents):
+        part = rows.slice(start, documents)
+        sizes = [np.frombuffer(s, np.int32) for s in part.column("sizes").to_pylist()]
+        every = np.concatenate(sizes)
+        out.append(
+            _Block(
+                part.column("toxic").to_numpy(),
+                np.frombuffer(b"".join(part.column("words").to_pylist()), np.int32),
+                np.repeat(np.arange(len(every), dtype=np.int32), every),
+                np.repeat(np.arange(len(sizes)), [len(s) for s in sizes]),
+            )
+        )
+    return out
+
+
 def fit_toxicity(labelled: DataFrame, rounds: int = 300, rate: float = 0.1, penalty: float = 2e-4) -> SentenceModel:
     """Fit sentence weights on ``labelled`` (``toxic`` 0 or 1, ``text``), a bounded sample.
 
     Only what several documents hold is sent to the driver. Without rows the
     model finds nothing toxic.
     """
-    sample = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
+    sample = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter(
+        F.coalesce(F.length("text") <= LONGEST_TRAINED, F.lit(True))
+    )
     common = (
         sample.mapInArrow(_document_features, "feature string").groupBy("feature").count()
         .filter(F.col("count") >= LEAST_DOCUMENTS).toArrow().column("feature").to_pylist()
     )
     place = {w: i for i, w in enumerate(sorted(common))}
     shared = labelled.sparkSession.sparkContext.broadcast(place)
-    truth, document_of, sentence_of, word_of = [], [], [], []
-    for toxic, sentences in sample.mapInArrow(_known_features(shared), "toxic int, sentences array<array<int>>").collect():
-        for known in sentences:
-            sentence_of += [len(document_of)] * len(known)
-            word_of += known
-            document_of.append(len(truth))
-        truth.append(toxic)
-    if not truth:
+    blocks = _blocks(sample.mapInArrow(_known_features(shared), "toxic int, words binary, sizes binary").toArrow())
+    if not blocks:
         return SentenceModel({}, -10.0)
-    y, document, sentence, word = (np.array(x, np.int64) for x in (truth, document_of, sentence_of, word_of))
+    count = sum(len(b.toxic) for b in blocks)
     # Adam on the noisy-or likelihood; the last weight is the bias.
     weights = np.zeros(len(place) + 1)
     weights[-1] = -4.0
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, rounds + 1):
-        chance = _sigmoid(np.bincount(sentence, weights[word], len(document)) + weights[-1])
-        clean = np.exp(np.bincount(document, np.log1p(-np.minimum(chance, 1 - 1e-9)), len(y)))
-        # Derivative of the log-likelihood with respect to a sentence's log-odds.
-        blame = np.where(y == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[document] * chance
-        slope = np.append(np.bincount(word, blame[sentence], len(place)), blame.sum()) / len(y)
+        slope = np.zeros_like(weights)
+        for b in blocks:
+            chance = _sigmoid(np.bincount(b.sentence, weights[b.word], len(b.document)) + weights[-1])
+            clean = np.exp(np.bincount(b.document, np.log1p(-np.minimum(chance, 1 - 1e-9)), len(b.toxic)))
+            # Derivative of the log-likelihood with respect to a sentence's log-odds.
+            blame = np.where(b.toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[b.document] * chance
+            slope[:-1] += np.bincount(b.word, blame[b.sentence], len(place))
+            slope[-1] += blame.sum()
+        slope /= count
         slope[:-1] -= penalty * np.sign(weights[:-1])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         weights += rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return SentenceModel({w: float(weights[i]) for w, i in place.items() if abs(weights[i]) > 0.2}, float(weights[-1]))
+    return SentenceModel(dict(zip(place, weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
 
 def _score(model):

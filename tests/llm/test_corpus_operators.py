@@ -141,9 +141,10 @@ def test_secrets_in_layers_that_are_not_clean_text(monkeypatch):
     # The credentials below are made up for this test.
     log = b"\x1b[31mfailed\x1b[0m \xe9 token=abcdefgh1 "
     packed, coded = base64.b64encode(gzip.compress(log)).decode(), base64.b64encode(log).decode()
-    for stretch in (packed, coded, "/find?name=caf%E9&token%3Dabcdefgh1"):
+    url = "/find?name=caf%E9&token%3Dabcdefgh1"
+    for stretch, secret in ((packed, packed), (coded, coded), (url, "token%3Dabcdefgh1")):
         text = f"see {stretch} there"
-        assert [(text[a:b], k) for a, b, k in secret_scan.find_secrets(text)[1]] == [(stretch, "assign")]
+        assert [(text[a:b], k) for a, b, k in secret_scan.find_secrets(text)[1]] == [(secret, "assign")]
     # Data that unfolds to many pieces is scanned to its end, also across their edges.
     monkeypatch.setattr(secret_scan, "PIECE_BYTES", 1 << 20)
     for size in (3 << 20, (1 << 20) - 8):
@@ -151,6 +152,19 @@ def test_secrets_in_layers_that_are_not_clean_text(monkeypatch):
         assert secret_scan.find_secrets(long)[1] == [(0, len(long), "assign")]
 
 
+def test_escaped_secrets_leave_the_rest(spark):
+    # The credentials below are made up for this test.
+    inner = base64.b64encode(b"the token=abcdefgh1 here").decode()
+    cases = {
+        "see https://x.org/long/path?a=%20b&token%3dabcdefgh1&c=%20d ok": "see https://x.org/long/path?a=%20b&[assign removed]&c=%20d ok",
+        r'{"name":"caf\u00e9","token":"abcd\u0065fgh1","emoji":"\ud83d\ude00"}': r'{"name":"caf\u00e9","[assign removed]","emoji":"\ud83d\ude00"}',
+        "x=%2525&token%253Dabcdefgh1&y=1": "x=%2525&[assign removed]&y=1",
+        f"q=%20a&data%3D{inner}%26z=1": "q=%20a&data%3D[assign removed]%26z=1",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [r.text for r in secret_scan.redact_secrets(rows).orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_secrets_encoded_inside_longer_runs():
     # The credential below is made up for this test.
     coded = base64.b64encode(b"token=abcdefgh").decode()
@@ -189,6 +203,7 @@ def test_languages_held_out(spark, odd):
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: lang for i, _, lang in rows[100:]}
     got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(odd, model).collect()}
     assert got[0] == got[1] == got[2] == "und"
+    assert [lang for lang, _ in model.predict(["½ ²² 12", "½ kato", "kato²"])] == ["und", "xa", "xa"]
 
 
 def test_toxic_sentence_is_found(spark, odd):
@@ -245,6 +260,38 @@ def test_license_tags(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in got) == [(100 + i, 1, family) for i, family in enumerate(tags.values())]
 
 
+def test_wrapped_license_notices(spark):
+    header = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following\nconditions are met:"
+    rows = [(i, f"Some line about the weather {i}.\nAnother one, without a stop\nthat goes on.") for i in range(40)]
+    rows += [(100, f"Copyright of someone.\nAll rights reserved.\n\n{header}\n1. One.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = license_scan.find_licenses(docs).collect()
+    assert [(r.doc_id, r.line, r.family, r.text) for r in got] == [(100, 3, "bsd", header)]
+    assert license_scan.find_licenses(docs.limit(0)).count() == 0
+    notices = spark.createDataFrame([(i, "Released under the MIT License.") for i in range(5)], "doc_id long, text string")
+    assert license_scan.find_licenses(notices).count() == 5
+
+
+def test_pieces_of_random_texts(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("▁▁  ab\n.é日") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: list(r.ids) for r in pieces.encode_pieces(docs).select("doc_id", "ids").collect()}
+    assert got == {i: library.encode(t, add_eos=True) for i, t in enumerate(texts)}
+
+
+def test_token_ids_of_random_texts():
+    definition = token_index.load_tokenizer()
+    encoder, library = token_index.WordEncoder(definition), Tokenizer.from_str(definition)
+    assert encoder.cuts
+    rng = random.Random(9)
+    parts = ["word", "Word", "İ", "ŉ", "'s", "'S", "it's", ".", ",", '."', "12", "½", "é", "e\u0301", "ß", "×", "<|endoftext|>", "<|", "日本", " ", "\n", "\u00a0", "\x1c", "ǅ"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 8)))
+        assert list(np.frombuffer(encoder.encode(text), np.uint32)) == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     model = language_id.fit_languages(empty)
