@@ -4,25 +4,27 @@ Distinct vectors are dealt to shards of a few thousand. Each shard gets its
 own layered graph: every layer holds a fraction of the nodes of the one
 below, links point to near nodes in different directions, and a search walks
 down from the top layer, keeping the best nodes seen. Links are stored as
-flat arrays with a fixed number of places per node. Queries, in blocks,
-search every shard, and the shards' results are merged.
+flat arrays with a fixed number of places per node. Queries are
+sent to every shard, and the shards' results are merged.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from slicewise.sources.store import cut_lineage
 
 SHARD_VECTORS = 4_000
-QUERY_BLOCK = 500
+#: Queries that search a graph side by side, and that follow one copy of it in a task.
+QUERY_BLOCK, LANE_QUERIES = 500, 50_000
 #: Links a new node makes per layer; a node holds up to twice as many.
 LINKS = 16
 #: Nodes looked at while linking, and kept while searching.
@@ -161,21 +163,32 @@ def _build(table: pa.Table) -> pa.Table:
 
 
 def _search(most: int):
+    """Searches graphs that are each followed by their queries, as :func:`nearest` sorts them."""
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = graph = nodes = vectors = None
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                vectors = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["size"])
-                layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in row["layers"]]
-                queries = np.array([q["vector"] for q in row["queries"]], np.float64)
-                near = SmallWorld(vectors, layers).search(queries, most)
-                gaps = np.sqrt(_distances(vectors[near], queries[:, None]))
-                which, at = np.nonzero(near >= 0)
-                ids = np.array([q["query_id"] for q in row["queries"]], np.int64)
-                nodes = np.frombuffer(row["nodes"], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[which]), pa.array(nodes[near[which, at]]), pa.array(gaps[which, at])], ["query_id", "node", "score"]
-                )
+            rows = batch.to_pylist()
+            for own, group in groupby(rows, lambda r: (r["shard"], r["lane"])):
+                group = list(group)
+                if own != key:
+                    key, first = own, group[0]
+                    graph = None
+                    if first["nodes"] is not None:
+                        vectors = np.frombuffer(first["vectors"], np.float64).reshape(-1, first["size"])
+                        nodes = np.frombuffer(first["nodes"], np.int64)
+                        graph = SmallWorld(vectors, [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in first["layers"]])
+                        group = group[1:]
+                for start in range(0, len(group) if graph else 0, QUERY_BLOCK):
+                    asked = group[start : start + QUERY_BLOCK]
+                    queries = np.array([q["query"] for q in asked], np.float64)
+                    near = graph.search(queries, most)
+                    gaps = np.sqrt(_distances(vectors[near], queries[:, None]))
+                    which, at = np.nonzero(near >= 0)
+                    ids = np.array([q["query_id"] for q in asked], np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[which]), pa.array(nodes[near[which, at]]), pa.array(gaps[which, at])], ["query_id", "node", "score"]
+                    )
 
     return found
 
@@ -189,8 +202,13 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_graphs(vectors: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """Graphs per shard, and the ids behind each of their nodes.
+def _shard(size: Column, number: Column) -> Column:
+    """Vectors of different lengths aren't comparable and never share a shard."""
+    return size * F.lit(1 << 32) + number
+
+
+def build_graphs(vectors: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int]:
+    """Graphs per shard, the ids behind each of their nodes, and the number of shards per vector length.
 
     Equal vectors are one node, named by its smallest id; of its ids the
     smallest ``most + 1`` are listed, as further ones can't be among the
@@ -202,10 +220,9 @@ def build_graphs(vectors: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     nodes = listed.filter("vec_id = node").select("node", "vector")
     shards = max(1, -(-nodes.count() // SHARD_VECTORS))
     place = F.xxhash64("node")
-    # Vectors of different lengths aren't comparable and never share a shard.
-    dealt = nodes.select("node", "vector", place.alias("place"), (F.size("vector") * F.lit(1 << 32) + F.pmod(place, F.lit(shards))).alias("shard"))
+    dealt = nodes.select("node", "vector", place.alias("place"), _shard(F.size("vector"), F.pmod(place, F.lit(shards))).alias("shard"))
     graphs = dealt.groupBy("shard").applyInArrow(_build, "shard long, size int, nodes binary, vectors binary, layers array<binary>")
-    return cut_lineage(graphs), listed.select("node", "vec_id")
+    return cut_lineage(graphs), listed.select("node", "vec_id"), shards
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10) -> DataFrame:
@@ -215,14 +232,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, most: int = 10) -> DataFrame
     query never finds its own id; ties go to the smaller id. Results are
     approximate in which vectors are found; distances are exact.
     """
-    graphs, ids = build_graphs(vectors, most)
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // QUERY_BLOCK))))
-    blocks = queries.distinct().groupBy(F.size("vector").alias("size"), block.alias("block")).agg(
-        F.collect_list(F.struct(F.col("vec_id").alias("query_id"), "vector")).alias("queries")
+    graphs, ids, shards = build_graphs(vectors, most)
+    # Every query visits every shard. A lane is a share of the queries: each graph is loaded once per lane.
+    lanes = max(1, -(-queries.count() // LANE_QUERIES))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    asked = queries.distinct().select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), every(shards).alias("number"),
+        F.pmod(F.xxhash64("vec_id"), F.lit(lanes)).cast("int").alias("lane"),
+    )
+    asked = asked.withColumn("shard", _shard(F.size("query"), F.col("number"))).drop("number")
+    both = graphs.withColumn("lane", every(lanes)).unionByName(asked, allowMissingColumns=True)
+    found = (
+        both.repartition("shard", "lane")
+        .sortWithinPartitions("shard", "lane", F.col("query_id").asc_nulls_first())
+        .mapInArrow(_search(most + 1), "query_id long, node long, score double")
     )
-    found = blocks.join(graphs, "size").select("queries", "size", "nodes", "vectors", "layers").repartition(
-        F.xxhash64("nodes", "queries")
-    ).mapInArrow(_search(most + 1), "query_id long, node long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     # Nodes first, so that few are expanded to their ids.
     best = found.withColumn("n", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "node"))).filter(F.col("n") <= most + 1)

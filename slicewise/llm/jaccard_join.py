@@ -317,13 +317,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     full = indexed.filter("n_shingles > 0")
 
     index = full.select("group_id", F.posexplode("prefix").alias("at", "token"))
-    posting = Window.partitionBy("token")
-    shared = (
-        index.withColumns({"low": F.min("group_id").over(posting), "high": F.max("group_id").over(posting)})
-        .filter("low != high")
-        .select("group_id", "at", "token")
-        .distinct()
-    )
+    # Minimum and maximum are combined before the shuffle, so a shingle that very many groups share is no burden.
+    several = index.groupBy("token").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).filter("low != high")
+    shared = index.join(several.select("token"), "token").select("group_id", "at", "token").distinct()
     sets_of = cut_lineage(full.groupBy("set_id", "group_id").agg(F.first("n_shingles").alias("size"), F.first("signature").alias("signature")))
     meeting = shared.withColumn("met", F.count("*").over(Window.partitionBy("group_id"))).join(sets_of.drop("signature"), "group_id")
     smallest = F.ceil(F.col("size") * percent / 100)

@@ -225,7 +225,9 @@ def test_toxic_sentence_is_found(spark, odd):
     assert all(0 <= r.score < 0.5 for r in toxicity.score_toxicity(odd, model).collect())
 
 
-def test_graph_search_recall(spark):
+def test_graph_search_recall(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "SHARD_VECTORS", 400)
+    monkeypatch.setattr(graph_search, "LANE_QUERIES", 20)
     x = np.random.default_rng(4).normal(size=(1500, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(5000 + i, x[7].tolist()) for i in range(30)]
     rows += [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (None, x[0].tolist())]
@@ -242,6 +244,7 @@ def test_graph_search_recall(spark):
         assert own["rank"].tolist() == list(range(1, 11))
         hits += len(set(best) & set(own.vec_id))
     assert hits >= 0.9 * len(got)
+    assert graph_search.nearest(usable.limit(0), usable.limit(0)).count() == 0
 
 
 def test_license_notices(spark):
