@@ -22,7 +22,6 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +36,11 @@ from slicewise.sources.store import new_version, table_location
 
 SHARD_TOKENS = 1 << 20
 END_ID = 1
-CACHED_WORDS, CACHED_PIECES = 400_000, 800_000
-#: Words of Latin letters and ASCII signs, and the pieces that the tokenizer's own rule cuts them into once in lower case.
+CACHED_WORDS = 1_000_000
+#: Texts of Latin letters and usual signs, and the words that the tokenizer's own rule cuts them into once in lower case.
 _LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-_SIMPLE = re.compile(rf"[\t-\r\x20-~{_LATIN}]*")
-_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s0-9{_LATIN}]+")
+_SIMPLE = re.compile(rf"[\t-\r\x20-~\u2010-\u2027\u2030-\u205e€{_LATIN}]*")
+_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN}]+|[0-9]|[^\s0-9{_LATIN}]+")
 _CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Ones are counted up to every 512th bit.
 STEP = 512
@@ -135,9 +134,9 @@ class WaveletMatrix:
 class WordEncoder:
     """A tokenizer that drops white space, and so encodes each word by itself.
 
-    Words are remembered as they stand. Where the tokenizer cuts words by the
-    usual rule after putting them in lower case, their pieces are remembered
-    too, so that ``Word.`` costs nothing new after ``word``.
+    The ids of words are remembered. Where the tokenizer cuts words by the
+    usual rule after putting them in lower case, so does this class, and
+    ``Word.`` costs nothing new after ``word`` and the full stop.
     """
 
     def __init__(self, definition: str):
@@ -148,41 +147,43 @@ class WordEncoder:
         rule = json.loads(definition)
         steps = [*(rule["normalizer"] or {}).get("normalizers", ()), *(rule["pre_tokenizer"] or {}).get("pretokenizers", ())]
         patterns = [step["pattern"].get("Regex") for step in steps if "pattern" in step]
-        self.cuts = {"type": "Lowercase"} in steps and _CUT in patterns
+        self.cuts = {"type": "Lowercase"} in steps and _CUT in patterns and bool(rule["model"].get("end_of_word_suffix"))
+        if self.cuts:
+            names = self.library.get_vocab()
+            self.ends = np.zeros(max(names.values()) + 1, bool)
+            self.ends[[i for name, i in names.items() if name.endswith(rule["model"]["end_of_word_suffix"])]] = True
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``, of the simple ones through their pieces."""
-        simple = {w: _PIECE.findall(w.lower()) for w in words if self.cuts and "<|" not in w and _SIMPLE.fullmatch(w)}
-        pieces = set(chain.from_iterable(simple.values()))
-        if len(self.pieces) + len(pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        self._encode([p for p in pieces if p not in self.pieces], self.pieces)
-        self._encode([w for w in words if w not in simple], self.words)
-        self.words.update((w, b"".join(map(self.pieces.__getitem__, own))) for w, own in simple.items())
-
-    def _encode(self, words: list[str], into: dict[str, bytes]) -> None:
+        self.parts: dict[str, bytes] = {}
+
+    def _learn_words(self, words: list[str]) -> None:
+        # One call for many words; each ends with the only id that ends a word.
+        ids = np.array(self.library.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        stops, data = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+        self.words.update((w, data[a:b]) for w, a, b in zip(words, [0, *stops[:-1]], stops, strict=True))
+
+    def _learn_parts(self, words: list[str]) -> None:
         # One call for many words, with a special token between them to tell them apart.
         plain = [w for w in words if self.mark not in w]
         for part in (plain[i : i + 500] for i in range(0, len(plain), 500)):
             ids = np.array(self.library.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(np.concatenate(([True], ids == self.stop, [True])))
             data = ids.tobytes()
-            into.update((w, data[4 * a : 4 * (b - 1)]) for w, a, b in zip(part, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+            self.parts.update((w, data[4 * a : 4 * (b - 1)]) for w, a, b in zip(part, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
         for word in set(words).difference(plain):
-            into[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            self.parts[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
-        words = text.split(" ")
-        new = [w for w in set(words) if w not in self.words]
-        if new:
-            if len(self.words) + len(new) > CACHED_WORDS:
-                self.words.clear()
-                new = list(set(words))
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+        if self.cuts and "<|" not in text and _SIMPLE.fullmatch(text):
+            words, known, learn = _WORD.findall(text.lower()), self.words, self._learn_words
+        else:
+            words, known, learn = text.split(" "), self.parts, self._learn_parts
+        if new := set(words).difference(known):
+            if len(known) + len(new) > CACHED_WORDS:
+                known.clear()
+                new = set(words)
+            learn(list(new))
+        return b"".join(map(known.__getitem__, words))
 
 
 @cache
