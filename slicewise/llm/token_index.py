@@ -172,18 +172,23 @@ class WordEncoder:
         for word in set(words).difference(plain):
             self.parts[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit numbers."""
-        if self.cuts and "<|" not in text and _SIMPLE.fullmatch(text):
-            words, known, learn = _WORD.findall(text.lower()), self.words, self._learn_words
-        else:
-            words, known, learn = text.split(" "), self.parts, self._learn_parts
-        if new := set(words).difference(known):
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = set(words)
-            learn(list(new))
-        return b"".join(map(known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text as little-endian 32-bit numbers.
+
+        What the texts have in common is looked up once, and new words are learned together.
+        """
+        simple = [self.cuts and "<|" not in t and _SIMPLE.fullmatch(t) is not None for t in texts]
+        words = [_WORD.findall(t.lower()) if plain else t.split(" ") for t, plain in zip(texts, simple, strict=True)]
+        ids = {}
+        for kind, known, learn in ((True, self.words, self._learn_words), (False, self.parts, self._learn_parts)):
+            every = set().union(*(own for own, plain in zip(words, simple, strict=True) if plain == kind))
+            if new := every.difference(known):
+                if len(known) + len(new) > CACHED_WORDS:
+                    known.clear()
+                    new = every
+                learn(list(new))
+            ids[kind] = {w: known[w] for w in every}
+        return [b"".join(map(ids[plain].__getitem__, own)) for own, plain in zip(words, simple, strict=True)]
 
 
 @cache
@@ -223,9 +228,10 @@ def _shards(definition, end_id: int, shard_tokens: int):
 
         doc_ids, texts, size = [], [], 0
         for batch in text_slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text or "") + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= shard_tokens:
                     yield shard(doc_ids, texts)

@@ -290,9 +290,9 @@ def test_token_ids_of_random_texts():
     assert encoder.cuts
     rng = random.Random(9)
     parts = ["word", "Word", "İ", "ŉ", "'s", "'S", "it's", ".", ",", '."', "12", "½", "é", "e\u0301", "ß", "×", "<|endoftext|>", "<|", "日本", " ", "\n", "\u00a0", "\x1c", "ǅ"]
-    for _ in range(5000):
-        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 8)))
-        assert list(np.frombuffer(encoder.encode(text), np.uint32)) == library.encode(text, add_special_tokens=False).ids, text
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 8))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert list(np.frombuffer(ids, np.uint32)) == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_empty_tables(spark):
