@@ -63,14 +63,14 @@ SEED_ROWS = {
         (7, "Onions"), (8, "Pepperoni"), (9, "Peppers"), (10, "Salami"), (11, "Tomatoes"), (12, "Tomato Sauce"),
     ],
     "runner_ratings": [
-        (1, 4, "a bit cold, but expected as the distance is far"),
+        (1, 4, "long way, so it had cooled down"),
         (2, 4, None),
-        (3, 5, "speedy delivery"),
-        (4, 2, "pizza is cold"),
+        (3, 5, "arrived early"),
+        (4, 2, "lukewarm at best"),
         (5, 5, None),
-        (7, 4, "fast delivery but the pizzas were messed up a bit"),
-        (8, 5, "faster than my previous order"),
-        (10, 5, "OK"),
+        (7, 4, "quick, though the toppings had slid off"),
+        (8, 5, "better than last week"),
+        (10, 5, "fine"),
     ],
 }
 
