@@ -135,12 +135,17 @@ def order_line_labels(numbered: DataFrame, pizza_toppings: DataFrame, pizza_name
     )
 
 
+def label_lines(named: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Lines that carry a ``pizza_name``, their change lists as names, and ``order_name`` made of all three."""
+    topped = named.withColumn("_topping", _topping_names(pizza_toppings))
+    lists = topped.withColumns({"exclusions": _name_list("exclusions"), "extras": _name_list("extras")}).drop("_topping")
+    return lists.withColumn("order_name", _label(F.col("pizza_name"), F.col("exclusions"), F.col("extras")))
+
+
 def merged_order_line_labels(numbered: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """One label per named line listing all its known exclusions and all its known extras."""
-    named = _with_names(numbered, pizza_names).withColumn("_topping", _topping_names(pizza_toppings))
-    lists = named.select(*LINE_KEY, "pizza_name", _name_list("exclusions").alias("exclusions"), _name_list("extras").alias("extras"))
-    return lists.select(
-        *LINE_KEY, "exclusions", "extras", _label(F.col("pizza_name"), F.col("exclusions"), F.col("extras")).alias("order_name")
+    return label_lines(_with_names(numbered, pizza_names), pizza_toppings).select(
+        *LINE_KEY, "exclusions", "extras", "order_name"
     )
 
 
@@ -387,8 +392,11 @@ LEFT JOIN l ON n.order_id = l.order_id AND n.pizza_num = l.pizza_num
 LEFT JOIN x ON n.order_id = x.order_id AND n.pizza_num = x.pizza_num
 """
 
+# Names of the numbered lines' exclusions and extras, for reports that join them to other tables.
+CHANGE_LISTS_SQL = f"n AS ({NUMBERED_LINES_SQL}), l AS ({_EXCL_LIST}), x AS ({_EXTRA_LIST})"
+
 MERGED_ORDER_LINE_LABELS_SQL = f"""
-WITH n AS ({NUMBERED_LINES_SQL}), l AS ({_EXCL_LIST}), x AS ({_EXTRA_LIST})
+WITH {CHANGE_LISTS_SQL}
 SELECT n.order_id, n.pizza_id, n.pizza_num, l.names AS exclusions, x.names AS extras,
        nm.pizza_name || coalesce(' - Exclude ' || l.names, '') || coalesce(' - Extra ' || x.names, '')
          AS order_name

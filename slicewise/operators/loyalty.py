@@ -176,6 +176,15 @@ def loyalty_points(
     )
 
 
+def _promo_points(promo_days: int, rate: int, bonus_ids: Sequence[int], multiplier: int) -> Column:
+    """Points of one purchase joined with its price and the customer's join date, promotion included."""
+    base = purchase_points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
+    promo = F.col("join_date").isNotNull() & F.col("order_date").between(
+        F.col("join_date"), F.date_add("join_date", promo_days)
+    )
+    return F.when(promo, F.col("price").cast("bigint") * F.lit(rate * multiplier)).otherwise(base)
+
+
 def loyalty_points_with_promo(
     purchases: DataFrame,
     members: DataFrame,
@@ -190,11 +199,7 @@ def loyalty_points_with_promo(
     Both ends are inclusive, so the default promotion spans eight days; the
     bonus-dish multiplier does not stack on it. Non-members earn the base rate.
     """
-    base = purchase_points(F.col("price"), F.col("product_id"), rate, bonus_ids, multiplier)
-    promo = F.col("join_date").isNotNull() & F.col("order_date").between(
-        F.col("join_date"), F.date_add("join_date", promo_days)
-    )
-    pts = F.when(promo, F.col("price").cast("bigint") * F.lit(rate * multiplier)).otherwise(base)
+    pts = _promo_points(promo_days, rate, bonus_ids, multiplier)
     return (
         daily_items(purchases)
         .join(_prices(menu), "product_id")
@@ -204,6 +209,37 @@ def loyalty_points_with_promo(
     )
 
 
+def loyalty_statements(
+    purchases: DataFrame,
+    members: DataFrame,
+    menu: DataFrame,
+    promo_days: int = 7,
+    rate: int = 10,
+    bonus_ids: Sequence[int] = (1,),
+    multiplier: int = 2,
+) -> DataFrame:
+    """Each member's opening balance, earned points and closing balance, per month with purchases from joining on.
+
+    Points are those of :func:`loyalty_points_with_promo`. What was earned
+    before the month of joining opens the first statement. Balances run over
+    one row per member and month.
+    """
+    monthly = (
+        daily_items(purchases)
+        .join(_prices(menu), "product_id")
+        .join(member_join_dates(members), "customer_id")
+        .groupBy("customer_id", "join_date", F.trunc("order_date", "month").alias("month_start"))
+        .agg(F.sum(_promo_points(promo_days, rate, bonus_ids, multiplier) * F.col("_n")).alias("earned_points"))
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.col("closing_points")
+    return (
+        monthly.withColumn("closing_points", F.sum("earned_points").over(so_far))
+        .filter(F.col("month_start") >= F.trunc("join_date", "month"))
+        .select("customer_id", "month_start", (closing - F.col("earned_points")).alias("opening_points"), "earned_points", closing)
+    )
+
+
 def member_points_at_cutoff(
     purchases: DataFrame,
     members: DataFrame,
@@ -463,6 +499,21 @@ LEFT JOIN md ON p.customer_id = md.customer_id
 GROUP BY p.customer_id
 """
 
+LOYALTY_STATEMENTS_SQL = f"""
+WITH md AS ({_MEMBER_DATES}),
+     p AS (SELECT p.customer_id, md.join_date, CAST(date_trunc('month', p.order_date) AS DATE) AS month_start,
+                  m.price * CASE WHEN p.product_id = 1 OR p.order_date BETWEEN md.join_date AND md.join_date + 7
+                                 THEN 20 ELSE 10 END AS points
+           FROM purchases p JOIN menu m ON p.product_id = m.product_id JOIN md ON p.customer_id = md.customer_id),
+     s AS (SELECT DISTINCT customer_id, month_start FROM p WHERE month_start >= date_trunc('month', join_date))
+SELECT s.customer_id, s.month_start,
+       CAST(coalesce(sum(points) FILTER (WHERE p.month_start < s.month_start), 0) AS BIGINT) AS opening_points,
+       CAST(sum(points) FILTER (WHERE p.month_start = s.month_start) AS BIGINT) AS earned_points,
+       CAST(sum(points) AS BIGINT) AS closing_points
+FROM s JOIN p ON p.customer_id = s.customer_id AND p.month_start <= s.month_start
+GROUP BY 1, 2
+"""
+
 MEMBER_POINTS_AT_CUTOFF_SQL = f"""
 WITH md AS ({_MEMBER_DATES})
 SELECT p.customer_id,

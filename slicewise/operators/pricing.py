@@ -72,6 +72,12 @@ def revenue_with_extras(
     return t.select("runner_id", F.concat(F.lit("$"), F.col("_total").cast("string")).alias("earnings"))
 
 
+def price_with_extras(extra_fee: int = 1, prices: Mapping[int, int] | None = None, default_price: int = 10) -> Column:
+    """Price of an order line with ``extra_fee`` for every non-empty token of its extras."""
+    n_extras = F.when(is_missing("extras"), F.lit(0)).otherwise(F.size(list_tokens("extras")))
+    return line_price("pizza_id", prices, default_price) + n_extras * F.lit(extra_fee)
+
+
 def revenue_per_extra(
     customer_orders: DataFrame,
     runner_orders: DataFrame,
@@ -80,9 +86,7 @@ def revenue_per_extra(
     default_price: int = 10,
 ) -> DataFrame:
     """Runner revenue with ``extra_fee`` per listed extra (every non-empty token counts), as numbers."""
-    n_extras = F.when(is_missing("extras"), F.lit(0)).otherwise(F.size(list_tokens("extras")))
-    amount = line_price("pizza_id", prices, default_price) + n_extras * F.lit(extra_fee)
-    t = _runner_totals(customer_orders, runner_orders, amount)
+    t = _runner_totals(customer_orders, runner_orders, price_with_extras(extra_fee, prices, default_price))
     return t.select("runner_id", F.col("_total").alias("earnings"))
 
 

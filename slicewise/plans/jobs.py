@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slicewise.operators import catalog, cleaning, ingredients, pricing, quality
+from slicewise.operators import activity, catalog, cleaning, ingredients, loyalty, pricing, quality, receipts
 from slicewise.sources.store import new_version, replace_table
 
 # How browsable CSV files spell NULL.
@@ -168,6 +168,26 @@ def reconcile_orders(
     return replace_table(quality.order_issues(customer_orders, runner_orders, runner_ratings), path)
 
 
+def count_active_customers(purchases: DataFrame, path: str) -> DataFrame:
+    """Replace the table of visits at ``path`` and return the active customers per period, counted from it.
+
+    ``activity.active_customers_between`` counts any other range of dates from the same table.
+    """
+    return activity.active_customers_by_period(replace_table(activity.visit_gaps(purchases), path))
+
+
+def write_loyalty_statements(purchases: DataFrame, members: DataFrame, menu: DataFrame, path: str) -> DataFrame:
+    """Replace all members' statements at ``path``, so that late purchases correct every month they touch."""
+    return replace_table(loyalty.loyalty_statements(purchases, members, menu), path)
+
+
+def write_order_receipts(
+    customer_orders: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame, path: str
+) -> DataFrame:
+    """Replace the receipts at ``path`` by those of all charged orders; returns the stored rows."""
+    return replace_table(receipts.order_receipts(customer_orders, runner_orders, pizza_names, pizza_toppings), path)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of what each job returns, over the raw tables.
 # ---------------------------------------------------------------------------

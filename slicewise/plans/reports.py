@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from slicewise.operators import (
+    activity,
     approx,
     arrivals,
     baskets,
@@ -130,6 +131,29 @@ def customer_retention_by_join_month(spark: SparkSession, data_dir: str) -> Data
     return loyalty.customer_retention_by_join_month(t.purchases, t.members)
 
 
+def loyalty_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each member's monthly points statements: opening balance, points earned, closing balance."""
+    t = RawTables(spark, data_dir)
+    return jobs.write_loyalty_statements(t.purchases, t.members, t.menu, table_location(spark, "loyalty_statements"))
+
+
+def active_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of different customers in the day, week, month and year up to each date."""
+    return jobs.count_active_customers(RawTables(spark, data_dir).purchases, table_location(spark, "visit_gaps"))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they bought."""
+    t = RawTables(spark, data_dir)
+    return activity.customer_rfm_scores(t.purchases, t.menu)
+
+
+def dish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, the three dishes they never bought that are most like those they buy."""
+    t = RawTables(spark, data_dir)
+    return baskets.dish_recommendations(t.purchases, t.menu)
+
+
 # --- order metrics --------------------------------------------------------
 
 def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -594,6 +618,14 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write an itemised receipt for every order with a delivery that wasn't cancelled."""
+    t = RawTables(spark, data_dir)
+    return jobs.write_order_receipts(
+        t.customer_orders, t.runner_orders, t.pizza_names, t.pizza_toppings, table_location(spark, "order_receipts")
+    )
+
+
 # --- streaming jobs, run until caught up with the data folder -------------------
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str, *tables: str) -> str:

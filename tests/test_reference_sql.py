@@ -23,9 +23,11 @@ SQL_MODULES = [
     "slicewise.operators.ingredients",
     "slicewise.operators.quality",
     "slicewise.operators.trends",
+    "slicewise.operators.activity",
     "slicewise.operators.arrivals",
     "slicewise.operators.baskets",
     "slicewise.operators.programme",
+    "slicewise.operators.receipts",
     "slicewise.operators.catalog",
     "slicewise.plans.jobs",
     "slicewise.streaming.jobs",
