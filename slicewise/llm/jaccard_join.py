@@ -115,7 +115,7 @@ def _least(size, percent: int):
 
 
 def _index_sets(common, width: int, percent: int):
-    """Per document its set size, set hash, signature, group and the prefix that is indexed.
+    """Per document its set size, set hash, signature, group, the prefix that is indexed and how many rare shingles begin it.
 
     A task gives the prefix of each group once, so copies are combined before the shuffle.
     """
@@ -126,20 +126,21 @@ def _index_sets(common, width: int, percent: int):
         values = last[by_value]
         seen: set[int] = set()
         for batch in text_slices(batches):
-            sizes, sets, signatures, groups, prefixes = [], [], [], [], []
+            sizes, sets, signatures, groups, prefixes, n_rare = [], [], [], [], [], []
             for own in shingle_sets(batch.column("text"), width):
                 n = len(own)
                 sizes.append(n)
                 sets.append(_set_hash(own))
                 signatures.append(_signature(own))
                 keep = n - _least(n, percent) + 1 + n // SHARED if n else 0
-                head = own[:keep]
+                head = rare = own[:keep]
                 if len(values) and n:
                     at = np.minimum(np.searchsorted(values, own), len(values) - 1)
                     is_common = values[at] == own
                     rare = own[~is_common][:keep]
                     late = own[is_common][np.argsort(by_value[at[is_common]])][: keep - len(rare)]
                     head = np.concatenate([rare, late])
+                n_rare.append(len(rare))
                 groups.append(_set_hash(head + np.uint64(n)))
                 prefixes.append(head[:0] if int(groups[-1]) in seen else head)
                 seen.add(int(groups[-1]))
@@ -154,8 +155,9 @@ def _index_sets(common, width: int, percent: int):
                     long_lists(np.concatenate(signatures), np.full(len(sets), SIGNATURE_BITS // 64)),
                     pa.array(np.array(groups, np.uint64).view(np.int64)),
                     long_lists(np.concatenate(prefixes).view(np.int64), lengths),
+                    pa.array(np.array(n_rare, np.int64)),
                 ],
-                ["doc_id", "n_shingles", "set_id", "signature", "group_id", "prefix"],
+                ["doc_id", "n_shingles", "set_id", "signature", "group_id", "prefix", "n_rare"],
             )
 
     return indexed
@@ -245,6 +247,23 @@ def _may_link(percent: int):
     )
 
 
+def _shared_postings(index: DataFrame) -> DataFrame:
+    """The rows of ``index`` whose shingle several groups hold: ``group_id, at, token``.
+
+    Most rows are of rare shingles. Each of these has few groups, so one pass
+    over them by shingle does. Any number of groups may hold a common one, so
+    its smallest and largest group are combined before the shuffle; there are
+    at most ``COMMON_SHINGLES`` of them.
+    """
+    low_high = F.min("group_id"), F.max("group_id")
+    of_token = Window.partitionBy("token")
+    rare = index.filter("at < n_rare").withColumns({"low": low_high[0].over(of_token), "high": low_high[1].over(of_token)})
+    common = index.filter("at >= n_rare")
+    several = common.groupBy("token").agg(low_high[0].alias("low"), low_high[1].alias("high")).filter("low != high")
+    columns = ["group_id", "at", "token"]
+    return rare.filter("low != high").select(columns).union(common.join(several, "token", "left_semi").select(columns))
+
+
 def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Every member of a posting with each of its leaders.
 
@@ -310,16 +329,13 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     common = spark.sparkContext.broadcast(common_shingles(docs, width))
-    schema = "doc_id long, n_shingles long, set_id long, signature array<long>, group_id long, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_id long, signature array<long>, group_id long, prefix array<long>, n_rare long"
     indexed = cut_lineage(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_index_sets(common, width, percent), schema)
     )
     full = indexed.filter("n_shingles > 0")
 
-    index = full.select("group_id", F.posexplode("prefix").alias("at", "token"))
-    # Minimum and maximum are combined before the shuffle, so a shingle that very many groups share is no burden.
-    several = index.groupBy("token").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).filter("low != high")
-    shared = index.join(several.select("token"), "token").select("group_id", "at", "token").distinct()
+    shared = _shared_postings(full.select("group_id", "n_rare", F.posexplode("prefix").alias("at", "token"))).distinct()
     sets_of = cut_lineage(full.groupBy("set_id", "group_id").agg(F.first("n_shingles").alias("size"), F.first("signature").alias("signature")))
     meeting = shared.withColumn("met", F.count("*").over(Window.partitionBy("group_id"))).join(sets_of.drop("signature"), "group_id")
     smallest = F.ceil(F.col("size") * percent / 100)
