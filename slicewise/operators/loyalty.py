@@ -7,8 +7,8 @@ catalogue that Spark broadcasts by its own size check.
 
 Skew: one loyalty card may hold a large share of all purchases. Per-customer
 results are therefore built from aggregations (which combine map-side
-before the shuffle) rather than windows over raw purchases; the only
-windows run over already-aggregated rows (per customer and product, or per
+before or right after the shuffle) rather than windows over raw purchases; the
+only windows run over already-aggregated rows (per customer and product, or per
 customer and day). Reports that only need totals count purchases per
 customer, day and product before joining the members; the row-level
 datasets (flagged and ranked purchases) rely on adaptive execution's
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Purchases that one task counts, on average: some tens of MB of memory for each of its steps.
+ROWS_PER_PARTITION = 500_000
 
 
 def member_join_dates(members: DataFrame) -> DataFrame:
@@ -34,13 +36,23 @@ def member_join_dates(members: DataFrame) -> DataFrame:
 
 
 def daily_items(purchases: DataFrame) -> DataFrame:
-    """Purchases counted per customer, day and product (``_n``), combined map-side.
+    """Purchases counted per customer, day and product (``_n``), each customer's rows in one partition.
 
     Reports that only need totals join this to the members instead of the raw
     purchases, so even the busiest loyalty card brings at most one row per day
-    and product into the join.
+    and product into the join. Few rows are alike, so counting them where they
+    are read would hold nearly all of a task's rows in memory. They are dealt
+    out by customer and day first, and the counts by customer, over partitions
+    whose number follows the number of purchases. Joins and groupings by
+    customer then need no further shuffle.
     """
-    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+    parts = 1 + purchases.count() // ROWS_PER_PARTITION
+    counted = (
+        purchases.repartition(parts, "customer_id", "order_date")
+        .groupBy("customer_id", "order_date", "product_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return counted.repartition(parts, "customer_id")
 
 
 def _prices(menu: DataFrame) -> DataFrame:
@@ -71,15 +83,15 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _pick_item(purchases: DataFrame, latest: bool = False) -> DataFrame:
+def _pick_item(items: DataFrame, latest: bool = False) -> DataFrame:
     """One product per customer: the earliest (or latest) day, then the smallest id, NULL last.
 
-    Two hash aggregations with fixed-width buffers, both combined map-side:
-    the smallest product id per customer and day (NULL only when all are
-    NULL), then ``min_by``/``max_by`` over the days. Returns
+    Takes :func:`daily_items` or rows of it. Two hash aggregations with
+    fixed-width buffers: the smallest product id per customer and day (NULL
+    only when all are NULL), then ``min_by``/``max_by`` over the days. Returns
     ``customer_id, product_id``.
     """
-    daily = purchases.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("_pid"))
+    daily = items.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("_pid"))
     pick = F.max_by if latest else F.min_by
     return daily.groupBy("customer_id").agg(pick("_pid", "order_date").alias("product_id"))
 

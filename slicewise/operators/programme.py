@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicewise.operators.loyalty import daily_items, member_join_dates
@@ -49,7 +49,8 @@ def sales_rollup(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> D
     A column that a subtotal leaves out is NULL. Purchases of dishes missing
     from the menu are ignored; a purchase is a member's ('Y') from the join day
     on. Purchases are counted per customer, month and dish before the eight
-    levels are formed.
+    levels are formed. In each group of a level, a customer counts on the first
+    of their rows, so no group's customers are ever held in memory.
     """
     joined = daily_items(purchases).join(menu.select("product_id", "price"), "product_id").join(
         member_join_dates(members), "customer_id", "left"
@@ -58,10 +59,21 @@ def sales_rollup(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> D
     monthly = joined.groupBy(
         "customer_id", F.trunc("order_date", "month").alias("month_start"), "product_id", member.alias("member")
     ).agg(F.sum("_n").alias("items"), F.sum(F.col("price").cast("bigint") * F.col("_n")).alias("revenue"))
-    levels = monthly.cube("month_start", "product_id", "member").agg(
+    columns = ["month_start", "product_id", "member"]
+    known = F.col("customer_id").isNotNull()
+    first = {0: known}  # by grouping id, which has a bit for each column left out
+    for start in range(3):
+        order = columns[start:] + columns[:start]  # the windows of one order share a sort
+        for kept in range(1 if start else 0, 3):
+            row = F.row_number().over(Window.partitionBy("customer_id", *order[:kept]).orderBy(*order[kept:]))
+            level = sum(4 >> columns.index(c) for c in order[kept:])
+            monthly = monthly.withColumn(f"_first_{level}", (row == 1) & known)
+            first[level] = F.col(f"_first_{level}")
+    customers = F.array(*[F.count_if(first[level]) for level in range(8)])
+    levels = monthly.cube(*columns).agg(
         F.sum("items").cast("bigint").alias("items"),
         F.sum("revenue").cast("bigint").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.get(customers, F.grouping_id().cast("int")).alias("customers"),
     )
     return levels.join(menu.select("product_id", "product_name"), "product_id", "left").select(
         "month_start", "product_id", "product_name", "member", "items", "revenue", "customers"
