@@ -21,6 +21,7 @@ def seed_dir(spark, tmp_path_factory):
     "name",
     [
         "sales_rollup",
+        "customer_rfm_scores",
     ],
 )
 def test_tasks_follow_the_number_of_purchases(spark, seed_dir, monkeypatch, capsys, name):
