@@ -102,7 +102,7 @@ def customer_first_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     The pick happens before the menu lookup, so a customer whose pick is not on
     the menu is absent.
     """
-    return _pick_item(purchases).join(_prices(menu), "product_id").select("customer_id", "product_name")
+    return _pick_item(daily_items(purchases)).join(_prices(menu), "product_id").select("customer_id", "product_name")
 
 
 def top_selling_item(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:

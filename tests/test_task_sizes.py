@@ -24,6 +24,7 @@ def seed_dir(spark, tmp_path_factory):
         "customer_rfm_scores",
         "monthly_member_sales",
         "loyalty_programme_effect",
+        "customer_first_item",
     ],
 )
 def test_tasks_follow_the_number_of_purchases(spark, seed_dir, monkeypatch, capsys, name):
