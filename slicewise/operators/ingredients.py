@@ -236,23 +236,35 @@ def order_line_ingredients(
 def order_line_ingredients_applied(
     numbered: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, pizza_names: DataFrame
 ) -> DataFrame:
-    """Per named line: 'Name: 2xBacon, Beef, ...' after removing exclusions and adding extras."""
+    """Per named line: 'Name: 2xBacon, Beef, ...' after removing exclusions and adding extras.
+
+    How often a recipe lists each topping is counted once per pizza, and so is
+    the text of a line without changes; only other lines are worked out one by one.
+    """
     recipe = recipe_ingredients(pizza_recipes, pizza_toppings).groupBy("pizza_id").agg(F.collect_list("topping_id").alias("_recipe"))
     every = F.collect_set(F.struct(F.lower("topping_name").alias("key"), F.col("topping_name").alias("name"), F.col("topping_id").alias("id")))
-    lines = _with_names(numbered, pizza_names).join(recipe, "pizza_id", "left").select(
-        *LINE_KEY, "pizza_name", F.coalesce("_recipe", F.array().cast("array<bigint>")).alias("_recipe"),
-        F.coalesce(distinct_id_list("exclusions"), F.array().cast("array<bigint>")).alias("_out"),
-        F.coalesce(distinct_id_list("extras"), F.array().cast("array<bigint>")).alias("_in"),
-        pizza_toppings.agg(F.sort_array(every)).scalar().alias("_toppings"),
-    )
-
-    def counted(t: Column) -> Column:
-        listed = F.when(F.array_contains("_out", t["id"]), 0).otherwise(F.size(F.filter("_recipe", lambda i: i == t["id"])))
-        return F.struct(t["name"].alias("name"), (listed + F.array_contains("_in", t["id"]).cast("int")).alias("n"))
-
-    used = F.filter(F.transform("_toppings", counted), lambda t: t["n"] > 0)
-    items = F.array_join(F.transform(used, lambda t: _entry(t["n"], t["name"])), ", ")
-    return lines.select(*LINE_KEY, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
+    none = F.array().cast("array<bigint>")
+
+    def listed(t: Column) -> Column:
+        n = F.size(F.filter(F.coalesce("_recipe", none), lambda i: i == t["id"]))
+        return F.struct(t["name"].alias("name"), t["id"].alias("id"), n.alias("n"))
+
+    def text(counted: Column) -> Column:
+        used = F.filter(counted, lambda t: t["n"] > 0)
+        return F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(F.transform(used, lambda t: _entry(t["n"], t["name"])), ", "))
+
+    def changed(t: Column) -> Column:
+        n = F.when(F.array_contains("_out", t["id"]), 0).otherwise(t["n"]) + F.array_contains("_in", t["id"]).cast("int")
+        return F.struct(t["name"].alias("name"), n.alias("n"))
+
+    pizzas = _names(pizza_names).join(recipe, "pizza_id", "left").withColumn("_toppings", pizza_toppings.agg(F.sort_array(every)).scalar())
+    pizzas = pizzas.select("pizza_id", "pizza_name", F.transform("_toppings", listed).alias("_listed"))
+    pizzas = F.broadcast(pizzas.withColumn("_plain", text(F.col("_listed"))))  # one row per pizza of the catalogue
+    ids = {name: F.when(F.col(column) != "", distinct_id_list(column)).otherwise(none) for name, column in (("_out", "exclusions"), ("_in", "extras"))}
+    lines = numbered.join(pizzas, "pizza_id").select(*LINE_KEY, "pizza_name", "_listed", "_plain", *[c.alias(name) for name, c in ids.items()])
+    plain = (F.size("_out") == 0) & (F.size("_in") == 0)
+    made = F.when(plain, F.col("_plain")).otherwise(text(F.transform("_listed", changed)))
+    return lines.select(*LINE_KEY, made.alias("ingredient_list"))
 
 
 def ingredient_usage(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:

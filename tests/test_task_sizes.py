@@ -55,3 +55,9 @@ def test_rollup_counts_customers_once_per_group(spark):
         ]
         assert (items, customers) == (len(group), len({*group} - {None}))
     assert len(found) == len(rows) == 24
+
+
+def test_recipes_are_read_once_per_pizza(spark, seed_dir, capsys):
+    reports.order_line_ingredients_applied(spark, seed_dir).explain()
+    above_the_join = capsys.readouterr().out.split("BroadcastHashJoin")[0]
+    assert "_plain" in above_the_join and "_recipe" not in above_the_join
