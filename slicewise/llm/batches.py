@@ -20,7 +20,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about 4 MB of text, or one longer text.
 
-    Working memory then follows the longest text, not the batch setting.
+    Working memory then follows the longest text, not the batch setting. What
+    Arrow no longer uses is given back at the end, as idle workers would keep it.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -33,6 +34,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def long_lists(flat: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

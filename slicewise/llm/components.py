@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), turned)))  # a union would read the links twice
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         upward = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = ordered(upward.union(low.select("a", F.col("low").alias("b"))))

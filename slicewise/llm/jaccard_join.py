@@ -351,7 +351,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     parts = cut_lineage(connected_components(links))
     joined = postings.join(parts, postings.set_id == parts.node, "left").withColumn("component", F.coalesce("component", "set_id"))
     others = _verify(_similar(_remaining_pairs(joined, percent), sets_of, percent), docs, width, percent)
-    parts = cut_lineage(connected_components(links.union(others)))
+    # The components found so far stand for their links: one edge per node, which takes fewer rounds.
+    parts = cut_lineage(connected_components(others.union(parts.select("node", "component"))))
     labelled = indexed.join(parts, indexed.set_id == parts.node, "left").select(
         "doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("component")
     )

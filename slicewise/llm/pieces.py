@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from slicewise.llm.batches import long_lists, read_documents, text_slices
 
 MARK = "▁"
-CACHED_WORDS = 800_000
+#: Words that an encoder remembers: the frequent ones, in some 20 MB of each worker process, which outlives its tasks.
+CACHED_WORDS = 100_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

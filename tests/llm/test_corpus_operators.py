@@ -6,6 +6,7 @@ import base64
 import gzip
 import os
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -275,6 +276,15 @@ def test_wrapped_license_notices(spark):
     assert license_scan.find_licenses(notices).count() == 5
 
 
+def test_encoder_remembers_words_in_little_memory():
+    encoder = pieces.PieceEncoder(pieces.load_model())
+    for start in range(0, 200_000, 10_000):  # made-up words, none of them twice
+        text = " ".join(f"w{n}" for n in range(start, start + 10_000))
+        assert encoder.encode(text).tolist() == encoder.library.encode(text)
+    held = sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in encoder.words.items())
+    assert held + sys.getsizeof(encoder.words) < 20e6
+
+
 def test_pieces_of_random_texts(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choice("▁▁  ab\n.é日") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
